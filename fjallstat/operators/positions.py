@@ -61,9 +61,12 @@ def _cells(points: DataFrame, side: float) -> DataFrame:
     )
 
 
-def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float) -> DataFrame:
+def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_self: bool = False) -> DataFrame:
     """Every (probe station, build station) pair of distinct stations within ``radius_km``.
 
+    With ``include_self`` a probe point also pairs with the build point of
+    the same station id.
+
     Both inputs have station, latitude, longitude.  Columns: station,
     neighbor, km.  The probe side is expanded to its 27 neighbouring cells
     and equi-joined on the cell with the build side.
@@ -96,7 +99,9 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float) -> DataFr
         F.col("_cy").alias("_ky"),
         F.col("_cz").alias("_kz"),
     )
-    joined = p.join(b, on=["_kx", "_ky", "_kz"], how="inner").where(F.col("station") != F.col("neighbor"))
+    joined = p.join(b, on=["_kx", "_ky", "_kz"], how="inner")
+    if not include_self:
+        joined = joined.where(F.col("station") != F.col("neighbor"))
     km = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_blat"), F.col("_blon"))
     return joined.select("station", "neighbor", km.alias("km")).where(F.col("km") <= F.lit(float(radius_km)))
 
