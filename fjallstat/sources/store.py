@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjallstat.session import work_root
@@ -23,15 +24,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, schema: T.StructType) -> int:
+def append_new(
+    spark: SparkSession, rows: DataFrame, path: str, key: str, schema: T.StructType, key_floor=None
+) -> int:
     """Appends the rows whose ``key`` the table does not hold yet; returns how many.
 
     Rerunning with the same rows appends nothing, so a retried load never
     duplicates.  The rows to add are checkpointed first so the count and
     the write see the same data and the write never reads its own output.
+    With ``key_floor`` (the smallest key among ``rows``) only stored keys
+    from the floor up are compared, which Parquet statistics turn into
+    skipped files when keys grow with delivery order.
     """
     work_root(spark)
     existing = read_or_empty(spark, path, schema).select(key)
+    if key_floor is not None:
+        existing = existing.where(F.col(key) >= F.lit(key_floor))
     new = rows.select(*schema.fieldNames()).join(existing, key, "left_anti").checkpoint()
     n = new.count()
     if n or not path_exists(spark, path):
