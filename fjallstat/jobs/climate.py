@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fjallstat.jobs.common import export_text
 from fjallstat.plans import climate
 from fjallstat.plans.regions import clean_region_lists
+from fjallstat.session import new_folder
+from fjallstat.sources.sinks import read_text_result, write_text
 from fjallstat.sources.tables import Tables
 
 
@@ -183,3 +185,32 @@ def export_results_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the monthly station means as ordered text part files and reads them back."""
     df = climate.monthly_mean_temperature(Tables(spark, data_dir).temperature, 1960, 2014)
     return export_text(spark, df, "export", [F.desc("avg_temp"), "year", "month", "station"])
+
+
+def run_climate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the five climate questions and writes each result to its own new folder.
+
+    The questions: annual extremes (with the stations holding them), warm
+    readings and warm stations per month, monthly station means, the heat
+    and rain screen, and the regional monthly precipitation.  Returns one
+    row per written result: question, name, folder, n_rows.
+    """
+    t = Tables(spark, data_dir)
+    temps, precip = t.temperature, t.precipitation
+    results = [
+        (1, "annual_temperature_extremes", climate.annual_extremes(temps), [F.desc("max_temp"), "year"]),
+        (1, "annual_max_temperature_stations", climate.annual_extreme_stations(temps, "max"), [F.desc("value"), "year", "station"]),
+        (1, "annual_min_temperature_stations", climate.annual_extreme_stations(temps, "min"), [F.desc("value"), "year", "station"]),
+        (2, "monthly_warm_reading_counts", climate.monthly_exceedances(temps), [F.desc("n_readings"), "year", "month"]),
+        (2, "monthly_warm_station_counts", climate.monthly_exceeding_stations(temps), [F.desc("n_stations"), "year", "month"]),
+        (3, "monthly_station_mean_temperature", climate.monthly_mean_temperature(temps), [F.desc("avg_temp"), "year", "month", "station"]),
+        (4, "screen_stations_heat_and_rain", climate.screen_stations(temps, precip), [F.desc("station")]),
+        (5, "regional_monthly_precipitation", climate.regional_monthly_precipitation(precip, t.region_stations), [F.desc("year"), F.desc("month")]),
+    ]
+    base = new_folder(spark, "climate_questions")
+    rows = []
+    for number, name, df, order in results:
+        path = f"{base}/{name}"
+        write_text(df, path)
+        rows.append((number, name, path, read_text_result(spark, path, df.schema).count()))
+    return spark.createDataFrame(rows, "question int, name string, folder string, n_rows bigint")
