@@ -25,28 +25,35 @@ def is_valid_time(c: str | Column) -> Column:
     return F.coalesce(_col(c).rlike(TIME_PATTERN), F.lit(False))
 
 
+def _parts(t: Column) -> tuple[Column, Column, Column]:
+    """Hour, minute and second text of a time already known to be valid.
+
+    The hour is everything before the first ':', and minute and second are
+    the two-digit fields at fixed offsets from the end, so no regular
+    expression runs beyond the single validity match.
+    """
+    n = F.length(t)
+    return F.substring_index(t, ":", 1), F.substring(t, n - 4, 2), F.substring(t, n - 1, 2)
+
+
 def normalized_time(c: str | Column) -> Column:
     """The time rewritten as ``HH:mm:ss``; null when it is not a valid time."""
     t = _col(c)
-    hh = F.lpad(F.regexp_extract(t, TIME_PATTERN, 1), 2, "0")
-    mm = F.regexp_extract(t, TIME_PATTERN, 2)
-    ss = F.regexp_extract(t, TIME_PATTERN, 3)
-    return F.when(is_valid_time(t), F.concat_ws(":", hh, mm, ss))
+    hh, mm, ss = _parts(t)
+    return F.when(is_valid_time(t), F.concat_ws(":", F.lpad(hh, 2, "0"), mm, ss))
 
 
 def seconds_of_day(c: str | Column) -> Column:
     """Seconds since midnight of a valid time, as int; null otherwise."""
     t = _col(c)
-    h = F.regexp_extract(t, TIME_PATTERN, 1).cast("int")
-    m = F.regexp_extract(t, TIME_PATTERN, 2).cast("int")
-    s = F.regexp_extract(t, TIME_PATTERN, 3).cast("int")
-    return F.when(is_valid_time(t), h * 3600 + m * 60 + s)
+    hh, mm, ss = _parts(t)
+    return F.when(is_valid_time(t), hh.cast("int") * 3600 + mm.cast("int") * 60 + ss.cast("int"))
 
 
 def hour_of_day(c: str | Column) -> Column:
     """Hour part (0-23) of a valid time; null otherwise."""
     t = _col(c)
-    return F.when(is_valid_time(t), F.regexp_extract(t, TIME_PATTERN, 1).cast("int"))
+    return F.when(is_valid_time(t), F.substring_index(t, ":", 1).cast("int"))
 
 
 def in_years(first: int, last: int, c: str | Column = "date") -> Column:

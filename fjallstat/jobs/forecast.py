@@ -42,8 +42,8 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecast(spark: SparkSession, data_dir: str, same_day: bool, fraction: float = 1.0) -> DataFrame:
     t = Tables(spark, data_dir)
-    feats = fc.forecast_features(t.temperature, t.stations, include_target_day=same_day, fraction=fraction)
-    return fc.kernel_forecasts(feats, fc.Widths(), fc.DEFAULT_HOURS, include_target_day=same_day)
+    sums = fc.time_of_day_sums(t.temperature, t.stations, include_target_day=same_day, fraction=fraction)
+    return fc.forecasts_from_sums(sums, fc.Widths(), fc.DEFAULT_HOURS)
 
 
 def kernel_forecast_sum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fjallstat.functions.geo import haversine_km
 from fjallstat.functions.kernels import gaussian
-from fjallstat.functions.timeparse import date_lit, seconds_of_day
+from fjallstat.functions.timeparse import date_lit, is_valid_time, seconds_of_day
 from fjallstat.operators.positions import pairs_within, positioned_stations
 from fjallstat.operators.sampling import sample_by_key
+from fjallstat.session import work_root
 
 # Forecast hours: 00:00, then 04:00 to 22:00 every two hours.
 DEFAULT_HOURS = (0, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22)
@@ -59,9 +59,8 @@ def usable_readings(temps: DataFrame, positions: DataFrame) -> DataFrame:
     positions side has one row per station and is small, so adaptive
     execution broadcasts it and the readings are never shuffled for the join.
     """
-    secs = seconds_of_day("time")
-    r = temps.where(F.col("value").isNotNull() & secs.isNotNull()).select(
-        "station", "date", secs.alias("seconds"), "value"
+    r = temps.where(F.col("value").isNotNull() & is_valid_time("time")).select(
+        "station", "date", seconds_of_day("time").alias("seconds"), "value"
     )
     return r.join(positions, "station", "inner")
 
@@ -71,8 +70,7 @@ def unpositioned_counts(temps: DataFrame, stations: DataFrame, target_date: dt.d
 
     Columns: station, n_rows.
     """
-    secs = seconds_of_day("time")
-    r = temps.where(F.col("value").isNotNull() & secs.isNotNull() & (F.col("date") < date_lit(target_date)))
+    r = temps.where(F.col("value").isNotNull() & is_valid_time("time") & (F.col("date") < date_lit(target_date)))
     return (
         r.join(positioned_stations(stations).select("station"), "station", "left_anti")
         .groupBy("station")
@@ -107,9 +105,9 @@ def forecast_features(
     )
     d = date_lit(target_date)
     keep = F.col("date") <= d if include_target_day else F.col("date") < d
-    secs = seconds_of_day("time")
-    r = temps.where(F.col("value").isNotNull() & secs.isNotNull() & keep).select(
-        "station", "date", secs.alias("seconds"), "value"
+    r = (
+        temps.where(F.col("value").isNotNull() & keep & is_valid_time("time"))
+        .select("station", "date", seconds_of_day("time").alias("seconds"), "value")
     )
     return r.join(positions, "station", "inner").select(
         "station", "date", "seconds", "value", "km", F.datediff(d, F.col("date")).alias("days")
@@ -121,32 +119,15 @@ def _hours_array(hours) -> Column:
 
 
 def _hour_grid(df: DataFrame, hours) -> DataFrame:
-    """One row per hour, built from an existing session with no input data."""
-    spark = df.sparkSession
-    return spark.createDataFrame([(int(h),) for h in hours], T.StructType([T.StructField("hour", T.IntegerType())]))
+    """One row per forecast hour, generated inside the JVM."""
+    return df.sparkSession.range(1).select(F.explode(_hours_array(hours)).alias("hour"))
 
 
-def kernel_forecasts(
-    features: DataFrame,
-    widths: Widths = Widths(),
-    hours=DEFAULT_HOURS,
-    include_target_day: bool = False,
-) -> DataFrame:
-    """Both kernel forecasts per hour from forecast features.
-
-    ``features`` come from :func:`forecast_features`; with
-    ``include_target_day`` a reading on the target date (days = 0) counts
-    for hour h only when its time is before h.  Every hour gets a row; a
-    prediction is null when no reading counts or the weight sum is 0.
-    Columns: hour, sum_prediction, product_prediction.
-    """
-    kp = gaussian(F.col("km"), widths.km)
-    kd = gaussian(F.col("days"), widths.days)
+def _sums_by_time(rows: DataFrame, time_col: str, kp, kd, same_day) -> DataFrame:
+    y = F.col("value")
     a = kp + kd
     p = kp * kd
-    y = F.col("value")
-    same_day = (F.col("days") == 0) if include_target_day else F.lit(False)
-    grouped = features.groupBy("seconds", same_day.alias("same_day")).agg(
+    return rows.groupBy(time_col, same_day.alias("same_day")).agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum(y).alias("sy"),
         F.sum(a).alias("sa"),
@@ -154,17 +135,61 @@ def kernel_forecasts(
         F.sum(p).alias("sp"),
         F.sum(p * y).alias("spy"),
     )
-    per_hour = grouped.withColumn("hour", F.explode(_hours_array(hours))).where(
+
+
+def time_of_day_sums(
+    temps: DataFrame,
+    stations: DataFrame,
+    latitude: float = DEFAULT_TARGET[0],
+    longitude: float = DEFAULT_TARGET[1],
+    target_date: dt.date | str = DEFAULT_TARGET[2],
+    widths: Widths = Widths(),
+    include_target_day: bool = False,
+    fraction: float = 1.0,
+    seed: int = 0,
+) -> DataFrame:
+    """Place- and day-weighted sums of usable readings per time of day.
+
+    The place weight is computed once per station on the small positions
+    side; readings are grouped by their time text before it is parsed, so
+    the time check and parse run once per distinct time rather than once
+    per reading.  Columns: seconds, same_day, n, sy, sa, say, sp, spy.
+    """
+    if fraction < 1.0:
+        temps = sample_by_key(temps, ["station", "date", "time"], fraction, seed)
+    positions = positioned_stations(stations).select(
+        "station",
+        gaussian(
+            haversine_km(F.col("latitude"), F.col("longitude"), F.lit(float(latitude)), F.lit(float(longitude))), widths.km
+        ).alias("kp"),
+    )
+    d = date_lit(target_date)
+    keep = F.col("date") <= d if include_target_day else F.col("date") < d
+    rows = temps.where(F.col("value").isNotNull() & keep & F.col("time").isNotNull()).join(positions, "station", "inner")
+    kd = gaussian(F.datediff(d, F.col("date")), widths.days)
+    same_day = (F.col("date") == d) if include_target_day else F.lit(False)
+    by_text = _sums_by_time(rows, "time", F.col("kp"), kd, same_day)
+    return by_text.where(is_valid_time("time")).withColumn("seconds", seconds_of_day("time")).drop("time")
+
+
+def forecasts_from_sums(sums: DataFrame, widths: Widths = Widths(), hours=DEFAULT_HOURS) -> DataFrame:
+    """Both kernel forecasts per hour from per-time-of-day sums.
+
+    A same-day group counts for hour h only when its time is before h.
+    Every hour gets a row; a prediction is null when no reading counts or
+    the weight sum is 0.  Columns: hour, sum_prediction, product_prediction.
+    """
+    per_hour = sums.withColumn("hour", F.explode(_hours_array(hours))).where(
         ~F.col("same_day") | (F.col("seconds") < F.col("hour") * 3600)
     )
     kh = gaussian(F.abs(F.col("hour") * 3600 - F.col("seconds")) / 3600.0, widths.hours)
-    sums = per_hour.groupBy("hour").agg(
+    totals = per_hour.groupBy("hour").agg(
         F.sum(F.col("say") + kh * F.col("sy")).alias("sum_num"),
         F.sum(F.col("sa") + kh * F.col("n")).alias("sum_den"),
         F.sum(kh * F.col("spy")).alias("prod_num"),
         F.sum(kh * F.col("sp")).alias("prod_den"),
     )
-    out = _hour_grid(features, hours).join(sums, "hour", "left")
+    out = _hour_grid(sums, hours).join(totals, "hour", "left")
     return out.select(
         "hour",
         F.try_divide("sum_num", "sum_den").alias("sum_prediction"),
@@ -172,6 +197,23 @@ def kernel_forecasts(
     ).orderBy("hour")
 
 
+def kernel_forecasts(
+    features: DataFrame,
+    widths: Widths = Widths(),
+    hours=DEFAULT_HOURS,
+    include_target_day: bool = False,
+) -> DataFrame:
+    """Both kernel forecasts per hour from forecast features (see :func:`forecast_features`).
+
+    With ``include_target_day`` a reading on the target date (days = 0)
+    counts for hour h only when its time is before h.
+    """
+    kp = gaussian(F.col("km"), widths.km)
+    kd = gaussian(F.col("days"), widths.days)
+    same_day = (F.col("days") == 0) if include_target_day else F.lit(False)
+    return forecasts_from_sums(_sums_by_time(features, "seconds", kp, kd, same_day), widths, hours)
+
+
 def compare_forecasts(forecasts: DataFrame) -> DataFrame:
     """Both forecasts per hour and their difference (null when either is null)."""
     return forecasts.withColumn("difference", F.col("sum_prediction") - F.col("product_prediction"))
@@ -191,49 +233,58 @@ def multi_target_forecasts(
 
     ``targets`` has target_id, latitude, longitude; all share
     ``target_date`` and use readings strictly before it.  Readings collapse
-    to per-station sums per (hour, width), so the readings are scanned once
-    and never paired with targets.  Every (target, hour, widths) combination
-    gets a row.  Columns: target_id, hour, width_km, width_days,
-    width_hours, sum_prediction, product_prediction.
+    to sums per (station, time of day) with the day weights folded in, then
+    to sums per (station, hour, widths), so the readings are scanned once
+    and never paired with targets.  The per-(station, hour, widths) sums
+    are register-sized and checkpointed, so both of their consumers read
+    them instead of rescanning the readings.  Every (target, hour, widths) combination gets a row.
+    Columns: target_id, hour, width_km, width_days, width_hours,
+    sum_prediction, product_prediction.
     """
     d = date_lit(target_date)
     positions = positioned_stations(stations)
-    usable = usable_readings(temps.where(F.col("date") < d), positions).select("station", "date", "seconds", "value")
-    per_slot = usable.groupBy("station", "date", "seconds").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("value").alias("sy")
-    )
+    rows = temps.where((F.col("date") < d) & F.col("value").isNotNull() & F.col("time").isNotNull())
+    rows = rows.join(positions.select("station"), "station", "left_semi")
     days = F.datediff(d, F.col("date"))
-    per_sec_aggs = [F.sum("n").alias("N"), F.sum("sy").alias("Y")]
+    aggs = [F.count(F.lit(1)).cast("double").alias("N"), F.sum("value").alias("Y")]
     for i, wd in enumerate(day_widths):
         kd = gaussian(days, wd)
-        per_sec_aggs += [F.sum(kd * F.col("n")).alias(f"KN{i}"), F.sum(kd * F.col("sy")).alias(f"KY{i}")]
-    per_sec = per_slot.groupBy("station", "seconds").agg(*per_sec_aggs)
-
-    combos = F.array(*[F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh")) for h in hours for wh in hour_widths])
-    expanded = per_sec.select("*", F.explode(combos).alias("c")).select("*", "c.hour", "c.wh").drop("c")
+        aggs += [F.sum(kd).alias(f"_kn{i}"), F.sum(kd * F.col("value")).alias(f"_ky{i}")]
+    per_time = rows.groupBy("station", "time").agg(*aggs).where(is_valid_time("time"))
+    by_hour = F.array(*[F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh")) for h in hours for wh in hour_widths])
+    expanded = per_time.select("*", seconds_of_day("time").alias("seconds"), F.explode(by_hour).alias("hw")).select(
+        "*", "hw.*"
+    )
     kh = gaussian(F.abs(F.col("hour") * 3600 - F.col("seconds")) / 3600.0, F.col("wh"))
-    sh_aggs = [
-        F.sum("Y").alias("Ys"),
-        F.sum("N").alias("Ns"),
-        F.sum(kh * F.col("Y")).alias("H1"),
-        F.sum(kh * F.col("N")).alias("H2"),
-    ]
+    sh_aggs = [F.sum("Y").alias("Ys"), F.sum("N").alias("Ns"), F.sum(kh * F.col("Y")).alias("_h1"), F.sum(kh * F.col("N")).alias("_h2")]
     for i in range(len(day_widths)):
         sh_aggs += [
-            F.sum(f"KY{i}").alias(f"KYs{i}"),
-            F.sum(f"KN{i}").alias(f"KNs{i}"),
-            F.sum(kh * F.col(f"KY{i}")).alias(f"P1_{i}"),
-            F.sum(kh * F.col(f"KN{i}")).alias(f"P2_{i}"),
+            F.sum(f"_ky{i}").alias(f"_gy{i}"),
+            F.sum(f"_kn{i}").alias(f"_gn{i}"),
+            F.sum(kh * F.col(f"_ky{i}")).alias(f"_p1{i}"),
+            F.sum(kh * F.col(f"_kn{i}")).alias(f"_p2{i}"),
         ]
-    station_hour = expanded.groupBy("station", "hour", "wh").agg(*sh_aggs)
-
-    g_aggs = []
-    for i in range(len(day_widths)):
-        g_aggs += [
-            F.sum(F.col(f"KYs{i}") + F.col("H1")).alias(f"GN{i}"),
-            F.sum(F.col(f"KNs{i}") + F.col("H2")).alias(f"GD{i}"),
+    per_width = F.array(
+        *[
+            F.struct(
+                F.lit(float(wd)).alias("wd"),
+                (F.col(f"_gy{i}") + F.col("_h1")).alias("G1"),
+                (F.col(f"_gn{i}") + F.col("_h2")).alias("G2"),
+                F.col(f"_p1{i}").alias("P1"),
+                F.col(f"_p2{i}").alias("P2"),
+            )
+            for i, wd in enumerate(day_widths)
         ]
-    global_terms = station_hour.groupBy("hour", "wh").agg(*g_aggs)
+    )
+    work_root(temps.sparkSession)
+    station_hour = (
+        expanded.groupBy("station", "hour", "wh")
+        .agg(*sh_aggs)
+        .select("station", "hour", "wh", "Ys", "Ns", F.explode(per_width).alias("w"))
+        .select("station", "hour", "wh", "Ys", "Ns", "w.*")
+        .checkpoint()
+    )
+    global_terms = station_hour.groupBy("hour", "wh", "wd").agg(F.sum("G1").alias("GN"), F.sum("G2").alias("GD"))
 
     reach = max(km_widths) * math.sqrt(UNDERFLOW_EXPONENT)
     probe = targets.select(F.col("target_id").alias("station"), "latitude", "longitude")
@@ -241,46 +292,44 @@ def multi_target_forecasts(
         F.col("station").alias("target_id"), F.col("neighbor").alias("station"), "km"
     )
     kms = F.array(*[F.lit(float(w)) for w in km_widths])
-    paired = pairs.join(station_hour, "station").withColumn("wkm", F.explode(kms))
-    kp = gaussian(F.col("km"), F.col("wkm"))
-    pair_aggs = [F.sum(kp * F.col("Ys")).alias("PN"), F.sum(kp * F.col("Ns")).alias("PD")]
-    for i in range(len(day_widths)):
-        pair_aggs += [F.sum(kp * F.col(f"P1_{i}")).alias(f"Q1_{i}"), F.sum(kp * F.col(f"P2_{i}")).alias(f"Q2_{i}")]
-    near = paired.groupBy("target_id", "hour", "wh", "wkm").agg(*pair_aggs)
-
+    paired = pairs.withColumn("wkm", F.explode(kms)).withColumn("kp", gaussian(F.col("km"), F.col("wkm")))
+    near = (
+        paired.join(station_hour, "station")
+        .groupBy("target_id", "hour", "wh", "wd", "wkm")
+        .agg(
+            F.sum(F.col("kp") * F.col("Ys")).alias("PN"),
+            F.sum(F.col("kp") * F.col("Ns")).alias("PD"),
+            F.sum(F.col("kp") * F.col("P1")).alias("Q1"),
+            F.sum(F.col("kp") * F.col("P2")).alias("Q2"),
+        )
+    )
     grid_combos = F.array(
         *[
-            F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh"), F.lit(float(wk)).alias("wkm"))
+            F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh"), F.lit(float(wd)).alias("wd"), F.lit(float(wk)).alias("wkm"))
             for h in hours
             for wh in hour_widths
+            for wd in day_widths
             for wk in km_widths
         ]
     )
-    grid = targets.select("target_id", F.explode(grid_combos).alias("c")).select("target_id", "c.hour", "c.wh", "c.wkm")
-    joined = grid.join(near, ["target_id", "hour", "wh", "wkm"], "left").join(global_terms, ["hour", "wh"], "left")
+    grid = targets.select("target_id", F.explode(grid_combos).alias("c")).select("target_id", "c.*")
+    keys = ["target_id", "hour", "wh", "wd", "wkm"]
+    joined = grid.join(near, keys, "left").join(global_terms, ["hour", "wh", "wd"], "left")
     zero = F.lit(0.0)
-    parts = []
-    for i, wd in enumerate(day_widths):
-        has_data = F.col(f"GD{i}").isNotNull()
-        sum_num = F.coalesce(F.col("PN"), zero) + F.col(f"GN{i}")
-        sum_den = F.coalesce(F.col("PD"), zero) + F.col(f"GD{i}")
-        prod_num = F.when(has_data, F.coalesce(F.col(f"Q1_{i}"), zero))
-        prod_den = F.when(has_data, F.coalesce(F.col(f"Q2_{i}"), zero))
-        parts.append(
-            joined.select(
-                "target_id",
-                F.col("hour").cast("int").alias("hour"),
-                F.col("wkm").alias("width_km"),
-                F.lit(float(wd)).alias("width_days"),
-                F.col("wh").alias("width_hours"),
-                F.try_divide(sum_num, sum_den).alias("sum_prediction"),
-                F.try_divide(prod_num, prod_den).alias("product_prediction"),
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    has_data = F.col("GD").isNotNull()
+    return joined.select(
+        "target_id",
+        F.col("hour").cast("int").alias("hour"),
+        F.col("wkm").alias("width_km"),
+        F.col("wd").alias("width_days"),
+        F.col("wh").alias("width_hours"),
+        F.try_divide(F.coalesce(F.col("PN"), zero) + F.col("GN"), F.coalesce(F.col("PD"), zero) + F.col("GD")).alias(
+            "sum_prediction"
+        ),
+        F.try_divide(
+            F.when(has_data, F.coalesce(F.col("Q1"), zero)), F.when(has_data, F.coalesce(F.col("Q2"), zero))
+        ).alias("product_prediction"),
+    )
 
 
 def station_targets(stations: DataFrame) -> DataFrame:
