@@ -37,10 +37,13 @@ def _parts(t: Column) -> tuple[Column, Column, Column]:
 
 
 def normalized_time(c: str | Column) -> Column:
-    """The time rewritten as ``HH:mm:ss``; null when it is not a valid time."""
+    """The time rewritten as ``HH:mm:ss``; null when it is not a valid time.
+
+    A valid time has seven characters only when its hour has one digit, so
+    the rewrite is a leading zero on those and nothing on the rest.
+    """
     t = _col(c)
-    hh, mm, ss = _parts(t)
-    return F.when(is_valid_time(t), F.concat_ws(":", F.lpad(hh, 2, "0"), mm, ss))
+    return F.when(is_valid_time(t), F.when(F.length(t) == 7, F.concat(F.lit("0"), t)).otherwise(t))
 
 
 def seconds_of_day(c: str | Column) -> Column:

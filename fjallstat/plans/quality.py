@@ -44,36 +44,43 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 def validate_readings(readings: DataFrame, stations: DataFrame, low: float = -60.0, high: float = 50.0) -> DataFrame:
     """Per station: rows, null values, bad times, out-of-range values, repeats and conflicts.
 
-    Everything derives from one grouping of identical rows with their
-    multiplicity, so the table is scanned and shuffled once.
+    One chain of aggregations, each over the output of the last: identical
+    rows with their multiplicity, then slots (a slot disagrees exactly when
+    its smallest and largest value differ), then stations.  Each level
+    carries the row counts up, so the table is scanned once and no level is
+    computed twice.
     """
-    copies = readings.groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
     v = F.col("value")
-    per_station = copies.groupBy("station").agg(
-        F.sum("_k").alias("n_rows"),
-        F.sum(F.when(v.isNull(), F.col("_k")).otherwise(0)).alias("n_null_value"),
-        F.sum(F.when(~is_valid_time("time"), F.col("_k")).otherwise(0)).alias("n_bad_time"),
-        F.sum(F.when(v.isNotNull() & ((v < low) | (v > high)), F.col("_k")).otherwise(0)).alias("n_out_of_range"),
-        F.sum(F.col("_k") - 1).alias("n_repeated"),
+    copies = readings.groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
+    valid_slot = v.isNotNull() & is_valid_time("time")
+    k = F.col("_k")
+    slot_time = F.when(valid_slot, normalized_time("time")).otherwise(F.col("time"))
+    slots = copies.groupBy("station", "date", slot_time.alias("_t"), valid_slot.alias("_valid")).agg(
+        F.sum(k).alias("n_rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
+        F.sum(F.when(v.isNull(), k).otherwise(0)).alias("n_null_value"),
+        F.sum(F.when(~is_valid_time("time"), k).otherwise(0)).alias("n_bad_time"),
+        F.sum(F.when(v.isNotNull() & ((v < low) | (v > high)), k).otherwise(0)).alias("n_out_of_range"),
+        F.min("value").alias("_lo"),
+        F.max("value").alias("_hi"),
     )
-    slots = (
-        copies.where(v.isNotNull() & is_valid_time("time"))
-        .select("station", "date", normalized_time("time").alias("t"), "value")
-        .groupBy("station", "date", "t")
-        .agg(F.count_distinct("value").alias("_nv"))
-        .where(F.col("_nv") >= 2)
-        .groupBy("station")
-        .agg(F.count(F.lit(1)).alias("n_conflicting_keys"))
+    per_station = slots.groupBy("station").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_null_value").alias("n_null_value"),
+        F.sum("n_bad_time").alias("n_bad_time"),
+        F.sum("n_out_of_range").alias("n_out_of_range"),
+        (F.sum("n_rows") - F.sum("_distinct_rows")).alias("n_repeated"),
+        F.count(F.when(F.col("_valid") & (F.col("_lo") < F.col("_hi")), 1)).alias("n_conflicting_keys"),
     )
     registered = stations.select("station").distinct().withColumn("registered", F.lit(True))
-    return per_station.join(slots, "station", "left").join(registered, "station", "left").select(
+    return per_station.join(registered, "station", "left").select(
         "station",
         "n_rows",
         "n_null_value",
         "n_bad_time",
         "n_out_of_range",
         "n_repeated",
-        F.coalesce(F.col("n_conflicting_keys"), F.lit(0)).cast("bigint").alias("n_conflicting_keys"),
+        "n_conflicting_keys",
         F.coalesce(F.col("registered"), F.lit(False)).alias("registered"),
     )
 
