@@ -11,10 +11,10 @@ usable AS (
 ),
 hours AS (SELECT unnest([0, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22]) AS hour),
 obs AS (
-  SELECT r.station, CAST(CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60 + CAST(split_part(time, ':', 3) AS INTEGER) / 3600 AS INTEGER) AS hour, count(*) AS n_obs, avg(r.value) AS observed
+  SELECT r.station, CAST((CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60 + CAST(split_part(time, ':', 3) AS INTEGER)) / 3600 AS INTEGER) AS hour, count(*) AS n_obs, avg(r.value) AS observed
   FROM temperature_readings r JOIN pos p ON r.station = p.station
   WHERE r.value IS NOT NULL AND regexp_full_match(time, '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') AND r.date = DATE '2014-11-04'
-    AND (CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60 + CAST(split_part(time, ':', 3) AS INTEGER)) % 3600 = 0 AND CAST(CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60 + CAST(split_part(time, ':', 3) AS INTEGER) / 3600 AS INTEGER) IN (SELECT hour FROM hours)
+    AND (CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60 + CAST(split_part(time, ':', 3) AS INTEGER)) % 3600 = 0 AND CAST((CAST(split_part(time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(time, ':', 2) AS INTEGER) * 60 + CAST(split_part(time, ':', 3) AS INTEGER)) / 3600 AS INTEGER) IN (SELECT hour FROM hours)
   GROUP BY 1, 2
 ),
 grid AS (SELECT o.station, o.hour, p.latitude, p.longitude FROM obs o JOIN pos p USING (station)),

@@ -25,7 +25,7 @@ STATION_JOBS = [
 
 
 @pytest.mark.parametrize("name", FORECAST_JOBS)
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_forecast_job_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     df = getattr(forecast, name)(spark, data_dir)
