@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjallstat.functions.geo import haversine_km
-from fjallstat.functions.kernels import gaussian
+from fjallstat.functions.kernels import gaussian, hour_distance
 from fjallstat.functions.timeparse import date_lit, is_valid_time, seconds_of_day
 from fjallstat.operators.positions import pairs_within, positioned_stations
 from fjallstat.operators.sampling import sample_by_key
@@ -87,6 +87,7 @@ def forecast_features(
     include_target_day: bool = False,
     fraction: float = 1.0,
     seed: int = 0,
+    on_missing: str = "drop",
 ) -> DataFrame:
     """Usable readings before the target date with their distances to the target.
 
@@ -94,8 +95,12 @@ def forecast_features(
     ``fraction < 1`` readings are first sampled by (station, date, time)
     slot, repeatably.  With ``include_target_day`` readings on the target
     date are kept as well (the forecast decides per hour which count).
+    Readings of stations without a position are left out
+    (``on_missing="drop"``) or fail the job (``on_missing="raise"``).
     Columns: station, date, seconds, value, km, days.
     """
+    if on_missing not in ("drop", "raise"):
+        raise ValueError("on_missing must be 'drop' or 'raise'")
     if fraction < 1.0:
         temps = sample_by_key(temps, ["station", "date", "time"], fraction, seed)
     positions = positioned_stations(stations)
@@ -109,9 +114,16 @@ def forecast_features(
         temps.where(F.col("value").isNotNull() & keep & is_valid_time("time"))
         .select("station", "date", seconds_of_day("time").alias("seconds"), "value")
     )
-    return r.join(positions, "station", "inner").select(
-        "station", "date", "seconds", "value", "km", F.datediff(d, F.col("date")).alias("days")
-    )
+    if on_missing == "raise":
+        joined = r.join(positions, "station", "left").withColumn(
+            "km",
+            F.when(F.col("km").isNull(), F.raise_error(F.concat(F.lit("no position for station "), F.col("station")))).otherwise(
+                F.col("km")
+            ),
+        )
+    else:
+        joined = r.join(positions, "station", "inner")
+    return joined.select("station", "date", "seconds", "value", "km", F.datediff(d, F.col("date")).alias("days"))
 
 
 def _hours_array(hours) -> Column:
@@ -182,7 +194,7 @@ def forecasts_from_sums(sums: DataFrame, widths: Widths = Widths(), hours=DEFAUL
     per_hour = sums.withColumn("hour", F.explode(_hours_array(hours))).where(
         ~F.col("same_day") | (F.col("seconds") < F.col("hour") * 3600)
     )
-    kh = gaussian(F.abs(F.col("hour") * 3600 - F.col("seconds")) / 3600.0, widths.hours)
+    kh = gaussian(hour_distance(F.col("seconds"), F.col("hour")), widths.hours)
     totals = per_hour.groupBy("hour").agg(
         F.sum(F.col("say") + kh * F.col("sy")).alias("sum_num"),
         F.sum(F.col("sa") + kh * F.col("n")).alias("sum_den"),
@@ -255,7 +267,7 @@ def multi_target_forecasts(
     expanded = per_time.select("*", seconds_of_day("time").alias("seconds"), F.explode(by_hour).alias("hw")).select(
         "*", "hw.*"
     )
-    kh = gaussian(F.abs(F.col("hour") * 3600 - F.col("seconds")) / 3600.0, F.col("wh"))
+    kh = gaussian(hour_distance(F.col("seconds"), F.col("hour")), F.col("wh"))
     sh_aggs = [F.sum("Y").alias("Ys"), F.sum("N").alias("Ns"), F.sum(kh * F.col("Y")).alias("_h1"), F.sum(kh * F.col("N")).alias("_h2")]
     for i in range(len(day_widths)):
         sh_aggs += [

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fjallstat.functions.timeparse import TIME_PATTERN, normalized_time
 
@@ -124,3 +125,23 @@ def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+
+
+def split_fields(lines: DataFrame, schema, line_col: str = "line", sep: str = ";") -> DataFrame:
+    """Turns raw delimited lines into typed columns by position.
+
+    Field i of each line becomes the i-th column of ``schema``, trimmed and
+    cast (dates strictly as ``yyyy-MM-dd``); a field that is missing or
+    does not cast is null, so a caller can judge rows with nulls instead of
+    failing the job.
+    """
+    parts = F.split(F.regexp_replace(F.col(line_col), BYTE_ORDER_MARK, ""), sep, -1)
+    trimmed = F.transform(parts, lambda x: F.regexp_replace(x, EDGE_SPACE, ""))
+
+    def typed(i: int, field) -> Column:
+        x = F.get(trimmed, i)
+        if isinstance(field.dataType, T.DateType):
+            return F.try_to_date(x, "yyyy-MM-dd")
+        return x.try_cast(field.dataType)
+
+    return lines.select(*[typed(i, field).alias(field.name) for i, field in enumerate(schema.fields)])

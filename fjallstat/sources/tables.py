@@ -81,3 +81,9 @@ class Tables:
     @property
     def supply(self) -> DataFrame:
         return self["shop_supply"]
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Names a typed DataFrame for SQL (``spark.sql``) in this session."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

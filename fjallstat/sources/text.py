@@ -41,3 +41,13 @@ def read_station_list_text(spark: SparkSession, path: str) -> DataFrame:
     """A region's station numbers from field 0, trimmed, as text."""
     raw = spark.read.option("sep", ";").option("header", "false").csv(path)
     return raw.select(F.trim(F.col("_c0")).alias("station")).where(F.col("station") != "")
+
+
+def read_temperature_text(spark: SparkSession, path: str) -> DataFrame:
+    """Temperature reading text (degrees Celsius) as typed rows."""
+    return read_readings_text(spark, path)
+
+
+def read_precipitation_text(spark: SparkSession, path: str) -> DataFrame:
+    """Precipitation reading text (mm in the hour before the time) as typed rows."""
+    return read_readings_text(spark, path)
