@@ -214,3 +214,18 @@ def run_climate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         write_text(df, path)
         rows.append((number, name, path, read_text_result(spark, path, df.schema).count()))
     return spark.createDataFrame(rows, "question int, name string, folder string, n_rows bigint")
+
+
+def heating_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly heating degree days per station against a 17 degree base."""
+    return climate.heating_degree_days(Tables(spark, data_dir).temperature, 17.0)
+
+
+def wet_spell_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more consecutive wet days per station, with their totals."""
+    return climate.wet_spell_runs(Tables(spark, data_dir).precipitation, 3)
+
+
+def monthly_precipitation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly station precipitation against the station's calendar-month mean."""
+    return climate.monthly_precipitation_anomalies(Tables(spark, data_dir).precipitation)

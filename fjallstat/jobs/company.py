@@ -151,6 +151,12 @@ def employee_reporting_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.reporting_depth(Tables(spark, data_dir).employees)
 
 
+def department_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items and stock value per department."""
+    t = Tables(spark, data_dir)
+    return co.department_stock_value(t.items, t.depts)
+
+
 def run_company_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreates the cheap-item table and answers the fourteen questions in order.
 

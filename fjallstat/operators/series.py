@@ -7,12 +7,24 @@ partition holds at most one row per calendar day of a station's history
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def runs_summary(days: DataFrame, key: str = "station", date_col: str = "date", peak_col: str | None = None) -> DataFrame:
-    """One row per run: key, start_date, end_date, n_days and optionally the peak."""
+def runs_summary(
+    days: DataFrame,
+    key: str = "station",
+    date_col: str = "date",
+    peak_col: str | None = None,
+    extra_aggs: list[Column] = (),
+) -> DataFrame:
+    """One row per run of consecutive dates: key, start_date, end_date, n_days.
+
+    ``days`` holds each (key, date) once.  Subtracting a row's position from
+    its date gives a value that is constant exactly along a run (the
+    gaps-and-islands rule), so runs are one window and one aggregate, with
+    optional ``peak`` (largest ``peak_col``) and further aggregates.
+    """
     w = Window.partitionBy(key).orderBy(date_col)
     anchored = days.withColumn("_anchor", F.date_sub(F.col(date_col), F.row_number().over(w)))
     aggs = [
@@ -22,6 +34,7 @@ def runs_summary(days: DataFrame, key: str = "station", date_col: str = "date",
     ]
     if peak_col is not None:
         aggs.append(F.max(peak_col).alias("peak"))
+    aggs.extend(extra_aggs)
     return anchored.groupBy(key, "_anchor").agg(*aggs).drop("_anchor")
 
 

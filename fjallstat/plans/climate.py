@@ -368,6 +368,45 @@ def dominant_stations(readings: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("n_rows") >= F.lit(share) * total).select("station", "n_rows")
 
 
+def heating_degree_days(temps: DataFrame, base: float = 17.0) -> DataFrame:
+    """Monthly heating degree days per station: sum of ``max(0, base - daily midrange)``.
+
+    The daily mean is the midrange of the day's readings, as in the monthly
+    means; the sum is exact.  Columns: station, year, month, n_days, hdd.
+    """
+    days = daily_range(temps)
+    deficit = F.greatest(F.lit(base) - F.col("midrange"), F.lit(0.0))
+    return days.groupBy("station", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"), exact_sum(deficit).alias("hdd")
+    )
+
+
+def wet_spell_runs(precip: DataFrame, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days with precipitation above 0.
+
+    Columns: station, start_date, end_date, n_days, total_mm.
+    """
+    wet = daily_totals(precip).where(F.col("total_mm") > 0.0).select("station", "date", "total_mm")
+    runs = runs_summary(wet, extra_aggs=[exact_sum("total_mm").alias("total_mm")])
+    return runs.where(F.col("n_days") >= min_days).select("station", "start_date", "end_date", "n_days", "total_mm")
+
+
+def monthly_precipitation_anomalies(precip: DataFrame) -> DataFrame:
+    """Each station-month's precipitation total against the station's mean for that calendar month.
+
+    Columns: station, year, month, total_mm, climatology, anomaly.
+    """
+    monthly = daily_totals(precip).groupBy("station", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        exact_sum("total_mm").alias("total_mm")
+    )
+    clim = monthly.groupBy("station", "month").agg(F.avg("total_mm").alias("climatology"))
+    return (
+        monthly.join(clim, ["station", "month"])
+        .withColumn("anomaly", F.col("total_mm") - F.col("climatology"))
+        .select("station", "year", "month", "total_mm", "climatology", "anomaly")
+    )
+
+
 __all__ = [
     "annual_extremes",
     "annual_extremes_by_station",
@@ -393,6 +432,9 @@ __all__ = [
     "hourly_profile",
     "approx_monthly_quantiles",
     "dominant_stations",
+    "heating_degree_days",
+    "wet_spell_runs",
+    "monthly_precipitation_anomalies",
     "with_calendar",
     "daily_range",
     "daily_totals",

@@ -287,3 +287,17 @@ def reporting_depth(employees: DataFrame) -> DataFrame:
     return state.select(
         "id", F.when(done, F.col("top")).alias("top_id"), F.when(done, F.col("dist")).cast("int").alias("depth")
     )
+
+
+def department_stock_value(items: DataFrame, depts: DataFrame) -> DataFrame:
+    """Items and stock value (price times quantity on hand) per department.
+
+    Items whose department is not in the department table are left out;
+    rows with a null price or quantity count as items but add no value.
+    Columns: dept, name, n_items, stock_value.
+    """
+    per_dept = items.groupBy("dept").agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum(F.col("price") * F.col("qoh")).alias("stock_value")
+    )
+    names = depts.select(F.col("id").alias("dept"), "name")
+    return per_dept.join(names, "dept").select("dept", "name", "n_items", "stock_value")
