@@ -61,7 +61,13 @@ class MonthlyMeanStore:
         )
 
     def _overwrite(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+        (
+            df.repartition("year")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(path)
+        )
 
     def apply(self, readings: DataFrame, batch_id: str) -> bool:
         """Applies one batch of readings; returns False when it was applied before."""

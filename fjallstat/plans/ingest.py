@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from fjallstat.schemas import PARSED_READINGS, PARSED_STATIONS, QUARANTINE
-from fjallstat.session import work_root
 from fjallstat.sources.feed import (
     STATIONS_FILE,
     lines_of,
@@ -35,20 +35,24 @@ def ingest_reading_lines(
 ) -> LoadReport:
     """Parses one reading feed and appends it to its table and quarantine.
 
-    The parsed lines are checkpointed once, so the feed is read and parsed
-    a single time for both destinations.
+    The parsed lines are persisted, so the feed is read and parsed once for
+    both destinations (and recomputed from the feed if an executor is lost).
     """
-    work_root(spark)
-    parsed = parse_reading_lines(lines_of(raw_lines, file_name), signed).checkpoint()
-    loaded = append_new(spark, valid_rows(parsed, PARSED_READINGS.fieldNames()), table_path, "line_id", PARSED_READINGS)
-    quarantined = append_new(spark, rejected_rows(parsed), quarantine_path, "line_id", QUARANTINE)
+    parsed = parse_reading_lines(lines_of(raw_lines, file_name), signed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = append_new(spark, valid_rows(parsed, PARSED_READINGS.fieldNames()), table_path, "line_id", PARSED_READINGS)
+        quarantined = append_new(spark, rejected_rows(parsed), quarantine_path, "line_id", QUARANTINE)
+    finally:
+        parsed.unpersist()
     return LoadReport(loaded, quarantined)
 
 
 def ingest_station_lines(spark: SparkSession, raw_lines: DataFrame, table_path: str, quarantine_path: str) -> LoadReport:
     """Parses station register lines by position into a typed station table."""
-    work_root(spark)
-    parsed = parse_station_lines(lines_of(raw_lines, STATIONS_FILE)).checkpoint()
-    loaded = append_new(spark, valid_rows(parsed, PARSED_STATIONS.fieldNames()), table_path, "line_id", PARSED_STATIONS)
-    quarantined = append_new(spark, rejected_rows(parsed), quarantine_path, "line_id", QUARANTINE)
+    parsed = parse_station_lines(lines_of(raw_lines, STATIONS_FILE)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded = append_new(spark, valid_rows(parsed, PARSED_STATIONS.fieldNames()), table_path, "line_id", PARSED_STATIONS)
+        quarantined = append_new(spark, rejected_rows(parsed), quarantine_path, "line_id", QUARANTINE)
+    finally:
+        parsed.unpersist()
     return LoadReport(loaded, quarantined)

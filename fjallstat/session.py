@@ -48,9 +48,10 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir``).  When the
-    session has none, a fresh local folder is made and registered as the
-    checkpoint folder, which is only meant for single-machine runs.
+    Uses the session's checkpoint folder (``spark.checkpoint.dir``).  When a
+    local session has none, a fresh local folder is made and registered as
+    the checkpoint folder; a cluster session without one is an error, since
+    a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="fjallstat-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

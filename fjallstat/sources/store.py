@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjallstat.session import work_root
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,18 +30,22 @@ def append_new(
     """Appends the rows whose ``key`` the table does not hold yet; returns how many.
 
     Rerunning with the same rows appends nothing, so a retried load never
-    duplicates.  The rows to add are checkpointed first so the count and
-    the write see the same data and the write never reads its own output.
-    With ``key_floor`` (the smallest key among ``rows``) only stored keys
-    from the floor up are compared, which Parquet statistics turn into
-    skipped files when keys grow with delivery order.
+    duplicates.  The stored keys are listed when the plan is built and the
+    appended files appear only when the write commits, so the write never
+    sees its own output.  The new rows are persisted (keeping their lineage,
+    so a lost executor recomputes them) for the count and the write.  With
+    ``key_floor`` (the smallest key among ``rows``) only stored keys from the
+    floor up are compared, which Parquet statistics turn into skipped files
+    when keys grow with delivery order.
     """
-    work_root(spark)
     existing = read_or_empty(spark, path, schema).select(key)
     if key_floor is not None:
         existing = existing.where(F.col(key) >= F.lit(key_floor))
-    new = rows.select(*schema.fieldNames()).join(existing, key, "left_anti").checkpoint()
-    n = new.count()
-    if n or not path_exists(spark, path):
-        new.write.mode("append").parquet(path)
+    new = rows.select(*schema.fieldNames()).join(existing, key, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = new.count()
+        if n or not path_exists(spark, path):
+            new.write.mode("append").parquet(path)
+    finally:
+        new.unpersist()
     return n

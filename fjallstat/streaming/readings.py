@@ -10,6 +10,7 @@ keys, since a correction may arrive years after the reading.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -90,9 +91,12 @@ def ingest_temperature_lines(raw_lines: DataFrame, table: str, quarantine: str,
     load_invalid = append_new_by_key(quarantine, "line_id", QUARANTINE)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.checkpoint()
-        load_valid(batch.where(F.col("reason").isNull()).select(*PARSED_READINGS.fieldNames()), epoch_id)
-        load_invalid(batch.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"), epoch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            load_valid(batch.where(F.col("reason").isNull()).select(*PARSED_READINGS.fieldNames()), epoch_id)
+            load_invalid(batch.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"), epoch_id)
+        finally:
+            batch.unpersist()
 
     return _start(parsed, write, checkpoint, "append", trigger, "ingest_temperature_lines")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,8 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
 
     Only the partitions a batch touches are read and rewritten (dynamic
     partition overwrite); rows of those partitions whose key is not in the
-    batch are kept.  The merged rows are checkpointed before the overwrite
+    batch are kept.  Rows are repartitioned by the partition column so each
+    partition is rewritten by one task as one file.  The merged rows are checkpointed before the overwrite
     so the write never reads the files it replaces.
     """
 
@@ -45,7 +47,8 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
             kept = stored.join(batch.select(*keys), keys, "left_anti")
             merged = kept.unionByName(batch).checkpoint()
         (
-            merged.write.mode("overwrite")
+            merged.repartition(partition_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(path)
@@ -59,12 +62,13 @@ def append_new_by_key(path: str, key: str, schema: T.StructType) -> Callable[[Da
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        work_root(spark)
-        batch = batch.checkpoint()
-        floor = batch.agg(F.min(key)).first()[0]
-        if floor is None:
-            return
-        append_new(spark, batch, path, key, schema, key_floor=floor)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            floor = batch.agg(F.min(key)).first()[0]
+            if floor is not None:
+                append_new(spark, batch, path, key, schema, key_floor=floor)
+        finally:
+            batch.unpersist()
 
     return write
 
