@@ -120,7 +120,7 @@ def nearest_neighbors(points: DataFrame, k: int = 3, start_radius_km: float = 50
     """
     work_root(points.sparkSession)
     order = [F.col("km").asc(), F.col("neighbor").asc()]
-    remaining = points.select("station", "latitude", "longitude")
+    remaining = points.select("station", "latitude", "longitude").checkpoint()
     build = remaining
     done_parts: list[DataFrame] = []
     radius = start_radius_km

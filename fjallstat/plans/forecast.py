@@ -254,7 +254,8 @@ def multi_target_forecasts(
     sum_prediction, product_prediction.
     """
     d = date_lit(target_date)
-    positions = positioned_stations(stations)
+    work_root(temps.sparkSession)
+    positions = positioned_stations(stations).checkpoint()
     rows = temps.where((F.col("date") < d) & F.col("value").isNotNull() & F.col("time").isNotNull())
     rows = rows.join(positions.select("station"), "station", "left_semi")
     days = F.datediff(d, F.col("date"))
@@ -288,7 +289,6 @@ def multi_target_forecasts(
             for i, wd in enumerate(day_widths)
         ]
     )
-    work_root(temps.sparkSession)
     station_hour = (
         expanded.groupBy("station", "hour", "wh")
         .agg(*sh_aggs)
