@@ -327,13 +327,17 @@ def reporting_gaps(temps: DataFrame, min_gap: int = 30) -> DataFrame:
 
 
 def hourly_profile(temps: DataFrame) -> DataFrame:
-    """Mean value per station and hour of day, over readings with a valid time."""
+    """Mean value per station and hour of day, over readings with a valid time.
+
+    Readings are summed per (station, time text) first, so the time check
+    and parse run once per distinct time of day, not once per reading.
+    """
+    per_time = valued(temps).groupBy("station", "time").agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_s"))
     hour = hour_of_day("time")
     return (
-        valued(temps)
-        .where(hour.isNotNull())
+        per_time.where(hour.isNotNull())
         .groupBy("station", hour.alias("hour"))
-        .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_temp"))
+        .agg(F.sum("_n").alias("n_readings"), (F.sum("_s") / F.sum("_n")).alias("mean_temp"))
     )
 
 
