@@ -22,6 +22,7 @@ def test_view_is_queryable_with_sql(spark, sf001):
 
 
 def test_positional_text_readers(spark, tmp_path):
+    # Made-up reading, register and region-list lines.
     (tmp_path / "t.csv").write_text("900;2014-07-01;12:00:00;25.0;G\n1000;2014-07-01;6:00:00;-3.5;\n")
     rows = read_temperature_text(spark, str(tmp_path / "t.csv")).collect()
     assert rows[1].station == "1000" and rows[1].value == -3.5 and rows[1].quality is None
@@ -61,6 +62,7 @@ def test_generic_audit_matches_item_audit(spark, data_root):
 
 
 def test_unknown_station_can_fail_the_forecast(spark):
+    # Made-up readings from a registered and an unregistered station.
     temps = spark.createDataFrame(
         [("900", dt.date(2014, 11, 3), "12:00:00", 1.0, "G"), ("777", dt.date(2014, 11, 3), "12:00:00", 2.0, "G")], READINGS
     )

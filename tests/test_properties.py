@@ -146,6 +146,7 @@ def test_text_export_keeps_order(spark, sf01):
 
 
 def test_malformed_reading_text_fails_fast(spark, tmp_path):
+    # Made-up reading lines; the second has a comma decimal on purpose.
     good = tmp_path / "good.csv"
     good.write_text("900;2014-07-01;12:00:00;25.0;G\n")
     assert read_readings_text(spark, str(good)).count() == 1
@@ -156,6 +157,7 @@ def test_malformed_reading_text_fails_fast(spark, tmp_path):
 
 
 def test_name_lookups_fail_on_ambiguous_names(spark):
+    # Made-up suppliers, items and parts whose names match twice ignoring case.
     suppliers = spark.createDataFrame([(1, "Acme", 1), (2, "ACME", 2)], SUPPLIERS)
     items = spark.createDataFrame([(10, "x", 1, 5, 1, 1)], "id bigint, name string, dept bigint, price bigint, qoh bigint, supplier bigint")
     with pytest.raises(Exception, match="(?i)scalar|more than one row"):
