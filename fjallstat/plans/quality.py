@@ -25,14 +25,11 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Slots whose valued readings disagree: n_rows, n_values, min_value, max_value.
 
     Counts per (slot, value) first, then per slot, so the distinct count
-    needs no separate expansion of the input; one hash partitioning by
-    (station, date) serves both levels, so raw rows are shuffled once.
+    needs no separate expansion of the input; both levels combine rows
+    map-side before shuffling, so repeated deliveries of one slot never
+    gather in one task.
     """
-    r = (
-        readings.where(F.col("value").isNotNull() & is_valid_time("time"))
-        .withColumn("time", normalized_time("time"))
-        .repartition("station", "date")
-    )
+    r = readings.where(F.col("value").isNotNull() & is_valid_time("time")).withColumn("time", normalized_time("time"))
     per_value = r.groupBy(*SLOT, "value").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_value.groupBy(*SLOT)
@@ -53,14 +50,12 @@ def validate_readings(readings: DataFrame, stations: DataFrame, low: float = -60
     rows with their multiplicity, then slots (a slot disagrees exactly when
     its smallest and largest value differ), then stations.  Each level
     carries the row counts up, so the table is scanned once and no level is
-    computed twice.  Rows are hash-partitioned once by (station, date),
-    which already clusters both the row and the slot level, so only that
-    one shuffle moves raw rows; a station-day is bounded in size however
-    large a station's share of the table.
+    computed twice.  Every level is a hash aggregate with a map-side
+    partial step, so repeated copies of a row, or one slot delivered a
+    great many times, are combined before they are shuffled.
     """
     v = F.col("value")
-    by_day = readings.repartition("station", "date")
-    copies = by_day.groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
+    copies = readings.groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
     valid_slot = v.isNotNull() & is_valid_time("time")
     k = F.col("_k")
     slot_time = F.when(valid_slot, normalized_time("time")).otherwise(F.col("time"))
