@@ -106,11 +106,11 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
     return joined.select("station", "neighbor", km.alias("km")).where(F.col("km") <= F.lit(float(radius_km)))
 
 
-def nearest_neighbors(points: DataFrame, k: int = 3, start_radius_km: float = 50.0, growth: float = 4.0) -> DataFrame:
+def nearest_neighbors(points: DataFrame, k: int = 3, start_radius_km: float = 5.0, growth: float = 4.0) -> DataFrame:
     """The ``k`` nearest other points of every point, ties broken by station text.
 
     Searches within a radius that grows for the points still lacking ``k``
-    neighbours.  A point with at least ``k`` neighbours inside the radius has
+    neighbours, starting small so that cells in a dense cluster stay small.  A point with at least ``k`` neighbours inside the radius has
     its exact answer there, because every point closer than its k-th
     neighbour lies inside too.  Once the radius spans the globe every
     remaining point sees all others.  The shrinking set of unresolved points

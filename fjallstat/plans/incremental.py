@@ -62,7 +62,7 @@ class MonthlyMeanStore:
 
     def _overwrite(self, df: DataFrame, path: str) -> None:
         (
-            df.repartition("year")
+            df.hint("rebalance", "year")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")

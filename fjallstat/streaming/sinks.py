@@ -29,8 +29,9 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
 
     Only the partitions a batch touches are read and rewritten (dynamic
     partition overwrite); rows of those partitions whose key is not in the
-    batch are kept.  Rows are repartitioned by the partition column so each
-    partition is rewritten by one task as one file.  The merged rows are checkpointed before the overwrite
+    batch are kept.  Rows are rebalanced by the partition column, so a partition
+    is written by few tasks and adaptive execution splits one that is
+    oversized.  The merged rows are checkpointed before the overwrite
     so the write never reads the files it replaces.
     """
 
@@ -47,7 +48,7 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
             kept = stored.join(batch.select(*keys), keys, "left_anti")
             merged = kept.unionByName(batch).checkpoint()
         (
-            merged.repartition(partition_col)
+            merged.hint("rebalance", partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
