@@ -10,15 +10,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fjallstat.plans.regions import clean_region_lists
 from fjallstat.schemas import PARSED_READINGS, RAW_LINES, READINGS
 from fjallstat.session import new_folder
+from fjallstat.sources.store import read_or_empty
 from fjallstat.sources.tables import Tables
 from fjallstat.streaming import readings as sr
 from fjallstat.streaming.sources import parquet_stream
 
 
+MONTHLY_COUNTS = T.StructType(
+    [T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()), T.StructField("n_readings", T.LongType())]
+)
+DAILY_TOTALS = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("n_readings", T.LongType()),
+        T.StructField("total_mm", T.DoubleType()),
+    ]
+)
+DAILY_RANGE = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("n_readings", T.LongType()),
+        T.StructField("min_temp", T.DoubleType()),
+        T.StructField("max_temp", T.DoubleType()),
+        T.StructField("midrange", T.DoubleType()),
+    ]
+)
+HOURLY_REGIONAL = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("total_mm", T.DoubleType()),
+        T.StructField("n_readings", T.LongType()),
+    ]
+)
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str, schema=READINGS) -> DataFrame:
     return parquet_stream(spark, data_dir, schema, f"{table}.parquet")
 
@@ -31,28 +65,28 @@ def stream_monthly_warm_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of readings above 10 degrees, kept by a stateful stream."""
     base = new_folder(spark, "stream_monthly_warm_counts")
     _run(sr.monthly_warm_counts(_stream(spark, data_dir, "temperature_readings"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table").select("year", "month", "n_readings")
+    return read_or_empty(spark, f"{base}/table", MONTHLY_COUNTS).select(*MONTHLY_COUNTS.fieldNames())
 
 
 def stream_daily_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily precipitation totals per station, kept by a stateful stream."""
     base = new_folder(spark, "stream_daily_precipitation")
     _run(sr.daily_precipitation_totals(_stream(spark, data_dir, "precipitation_readings"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table").select("station", "date", "n_readings", "total_mm")
+    return read_or_empty(spark, f"{base}/table", DAILY_TOTALS).select(*DAILY_TOTALS.fieldNames())
 
 
 def stream_daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature range per station, kept by a stateful stream."""
     base = new_folder(spark, "stream_daily_temperature_range")
     _run(sr.daily_temperature_range(_stream(spark, data_dir, "temperature_readings"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table").select("station", "date", "n_readings", "min_temp", "max_temp", "midrange")
+    return read_or_empty(spark, f"{base}/table", DAILY_RANGE).select(*DAILY_RANGE.fieldNames())
 
 
 def stream_dedupe_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct temperature reading passed on once."""
     base = new_folder(spark, "stream_dedupe")
     _run(sr.dedupe_readings(_stream(spark, data_dir, "temperature_readings"), f"{base}/table", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/table").select("station", "date", "time", "value", "quality")
+    return read_or_empty(spark, f"{base}/table", READINGS).select(*READINGS.fieldNames())
 
 
 def stream_ingest_temperature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +96,7 @@ def stream_ingest_temperature_lines(spark: SparkSession, data_dir: str) -> DataF
         _stream(spark, data_dir, "raw_lines", RAW_LINES), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     )
     _run(q)
-    return spark.read.schema(PARSED_READINGS).parquet(f"{base}/table")
+    return read_or_empty(spark, f"{base}/table", PARSED_READINGS)
 
 
 def stream_hourly_precipitation_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +107,8 @@ def stream_hourly_precipitation_with_watermark(spark: SparkSession, data_dir: st
         _stream(spark, data_dir, "precipitation_readings"), regions, f"{base}/table", f"{base}/checkpoint"
     )
     _run(q)
-    out = f"{base}/table"
-    return spark.read.parquet(out).select("region", "window_start", "window_end", "total_mm", "n_readings").orderBy(
-        "region", "window_start"
-    )
+    out = read_or_empty(spark, f"{base}/table", HOURLY_REGIONAL)
+    return out.select(*HOURLY_REGIONAL.fieldNames()).orderBy("region", "window_start")
 
 
 def regions_of(spark: SparkSession, data_dir: str) -> DataFrame:
