@@ -87,3 +87,17 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     """Names a typed DataFrame for SQL (``spark.sql``) in this session."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def register_tables(spark: SparkSession, data_dir: str, names=None) -> list[str]:
+    """Registers every known table of a data folder as a view under its own name.
+
+    Afterwards questions can also be asked in Spark SQL, for example
+    ``spark.sql("SELECT name FROM shop_depts ORDER BY lower(name)")``.
+    Returns the names registered.
+    """
+    out = []
+    for name in names or TABLES:
+        register_view(read_table(spark, data_dir, name), name)
+        out.append(name)
+    return out

@@ -10,7 +10,7 @@ from fjallstat.operators.audit import audit_constraints
 from fjallstat.plans import forecast as fc
 from fjallstat.schemas import READINGS, STATIONS
 from fjallstat.sources.feed import split_fields
-from fjallstat.sources.tables import Tables, register_view
+from fjallstat.sources.tables import Tables, register_tables, register_view
 from fjallstat.sources.text import read_station_list_text, read_stations_text, read_temperature_text
 from tests.oracle import assert_rows_match
 
@@ -70,3 +70,9 @@ def test_unknown_station_can_fail_the_forecast(spark):
     assert fc.forecast_features(temps, stations).count() == 1
     with pytest.raises(Exception, match="no position for station 777"):
         fc.forecast_features(temps, stations, on_missing="raise").collect()
+
+
+def test_tables_answer_sql(spark, sf001):
+    register_tables(spark, sf001)
+    sql = spark.sql("SELECT name FROM shop_parts WHERE qoh = 0").count()
+    assert sql == Tables(spark, sf001).parts.where("qoh = 0").count()
