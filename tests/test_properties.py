@@ -3,14 +3,12 @@
 import math
 import random
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fjallstat.jobs import climate as climate_jobs
 from fjallstat.jobs import company as company_jobs
 from fjallstat.jobs import forecast as forecast_jobs
-from fjallstat.jobs import stations as station_jobs
 from fjallstat.functions.geo import haversine_km
 from fjallstat.operators.positions import nearest_neighbors
 from fjallstat.operators.sampling import sample_by_key
