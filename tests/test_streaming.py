@@ -133,3 +133,37 @@ def test_hourly_watermark_windows_match_batch_sums(spark, sf01):
     joined = got.join(batch, ["region", "window_start"], "left")
     assert joined.where(F.col("n").isNull()).count() == 0
     assert joined.where(F.abs(got["total_mm"] - batch["total_mm"]) > 1e-9).count() == 0
+
+
+def test_hourly_windows_close_after_lateness_and_drop_later_rows(spark, scratch):
+    """Made-up readings of one listed station, delivered in four files over restarts.
+
+    The lateness allowance is 2 hours.  A 10:45 reading that arrives after the
+    watermark has passed 11:00 is dropped; a 14:30 reading that arrives before
+    the 14:00-15:00 window closes counts.  The last window stays open.
+    """
+    import datetime as dt
+
+    from pyspark.sql import Row
+
+    regions = spark.createDataFrame([Row(region="R", station="1")])
+    deliveries = [
+        [("1", "10:00:00", 1.0), ("1", "10:30:00", 1.0), ("1", "12:00:00", 2.0), ("2", "12:10:00", 9.0)],
+        [("1", "15:00:00", 3.0)],
+        [("1", "10:45:00", 5.0), ("1", "14:30:00", 4.0)],
+        [("1", "20:00:00", 7.0)],
+    ]
+    incoming = f"{scratch}/in"
+    os.makedirs(incoming)
+    for i, rows in enumerate(deliveries):
+        df = spark.createDataFrame([(s, dt.date(2020, 1, 1), t, v, "G") for s, t, v in rows], READINGS)
+        df.coalesce(1).write.parquet(f"{scratch}/stage{i}")
+        part = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")][0]
+        shutil.copy(f"{scratch}/stage{i}/{part}", f"{incoming}/delivery-{i}.parquet")
+        src = parquet_stream(spark, incoming, READINGS, max_files_per_trigger=1)
+        sr.hourly_regional_precipitation(src, regions, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = {
+        (r.window_start.hour, r.total_mm, r.n_readings)
+        for r in spark.read.parquet(f"{scratch}/out").collect()
+    }
+    assert got == {(10, 2.0, 2), (12, 2.0, 1), (14, 4.0, 1), (15, 3.0, 1)}
