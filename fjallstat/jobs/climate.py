@@ -229,3 +229,13 @@ def wet_spell_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_precipitation_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly station precipitation against the station's calendar-month mean."""
     return climate.monthly_precipitation_anomalies(Tables(spark, data_dir).precipitation)
+
+
+def frost_free_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last spring frost, first autumn frost and frost-free days per station and year."""
+    return climate.frost_free_season(Tables(spark, data_dir).temperature)
+
+
+def growing_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growing degree days above 5 degrees per station and year."""
+    return climate.growing_degree_days(Tables(spark, data_dir).temperature, 5.0)

@@ -411,6 +411,37 @@ def monthly_precipitation_anomalies(precip: DataFrame) -> DataFrame:
     )
 
 
+def frost_free_season(temps: DataFrame, frost_below: float = 0.0) -> DataFrame:
+    """Per station and year: last spring frost, first autumn frost and the days between.
+
+    A frost day has a daily minimum below ``frost_below``.  Spring is January
+    to June and autumn July to December.  frost_free_days counts the days
+    strictly between the two frosts, null when either is missing.  Columns:
+    station, year, last_spring_frost, first_autumn_frost, frost_free_days.
+    """
+    frost = daily_range(temps).where(F.col("min_temp") < frost_below).select("station", "date")
+    spring = F.month("date") <= 6
+    out = frost.groupBy("station", F.year("date").alias("year")).agg(
+        F.max(F.when(spring, F.col("date"))).alias("last_spring_frost"),
+        F.min(F.when(~spring, F.col("date"))).alias("first_autumn_frost"),
+    )
+    return out.withColumn(
+        "frost_free_days", (F.datediff("first_autumn_frost", "last_spring_frost") - 1).cast("int")
+    )
+
+
+def growing_degree_days(temps: DataFrame, base: float = 5.0) -> DataFrame:
+    """Per station and year: growing degree days, the sum of ``max(0, daily midrange - base)``.
+
+    Columns: station, year, n_days, gdd (an exact sum).
+    """
+    days = daily_range(temps)
+    excess = F.greatest(F.col("midrange") - F.lit(base), F.lit(0.0))
+    return days.groupBy("station", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"), exact_sum(excess).alias("gdd")
+    )
+
+
 __all__ = [
     "annual_extremes",
     "annual_extremes_by_station",
@@ -439,6 +470,8 @@ __all__ = [
     "heating_degree_days",
     "wet_spell_runs",
     "monthly_precipitation_anomalies",
+    "frost_free_season",
+    "growing_degree_days",
     "with_calendar",
     "daily_range",
     "daily_totals",
