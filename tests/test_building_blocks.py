@@ -76,3 +76,12 @@ def test_tables_answer_sql(spark, sf001):
     register_tables(spark, sf001)
     sql = spark.sql("SELECT name FROM shop_parts WHERE qoh = 0").count()
     assert sql == Tables(spark, sf001).parts.where("qoh = 0").count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from fjallstat.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert "monthly_station_mean_temperature" in jobs and "kernel_forecast_sum" in jobs
+    assert main(["annual_temperature_extremes", sf001, "--show", "2"]) == 0
+    assert "max_temp" in capsys.readouterr().out
