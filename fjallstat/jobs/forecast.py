@@ -7,7 +7,6 @@ from readings dated strictly before the target date.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +122,3 @@ def forecast_bandwidth_selection(spark: SparkSession, data_dir: str) -> DataFram
         "mae",
         F.coalesce(F.col("best"), F.lit(False)).alias("best"),
     )
-
-
-def target_date() -> dt.date:
-    return fc.DEFAULT_TARGET[2]

@@ -111,5 +111,6 @@ def stream_hourly_precipitation_with_watermark(spark: SparkSession, data_dir: st
     return out.select(*HOURLY_REGIONAL.fieldNames()).orderBy("region", "window_start")
 
 
-def regions_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_region_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned (region, station) lists the hourly regional stream joins with."""
     return clean_region_lists(Tables(spark, data_dir).region_stations).select("region", F.col("station"))

@@ -117,7 +117,7 @@ def test_hourly_watermark_windows_match_batch_sums(spark, sf01):
     got = streams.stream_hourly_precipitation_with_watermark(spark, sf01)
     assert got.count() > 0
     precip = Tables(spark, sf01).precipitation
-    regions = streams.regions_of(spark, sf01)
+    regions = streams.listed_region_stations(spark, sf01)
     from pyspark.sql import functions as F
 
     from fjallstat.functions.timeparse import is_valid_time, normalized_time
