@@ -49,10 +49,18 @@ class MonthlyMeanStore:
         self.monthly_path = f"{self.root}/monthly"
         self.log_path = f"{self.root}/batches"
 
-    def applied(self) -> set[str]:
+    def log(self) -> DataFrame:
+        """The applied batches: batch_id, n_rows, applied_at."""
         if not path_exists(self.spark, self.log_path):
-            return set()
-        return {r.batch_id for r in self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select("batch_id").collect()}
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+
+    def was_applied(self, batch_id: str) -> bool:
+        return not self.log().where(F.col("batch_id") == batch_id).isEmpty()
+
+    def applied(self) -> set[str]:
+        """Ids of the applied batches (one row per batch, so small)."""
+        return {r.batch_id for r in self.log().select("batch_id").collect()}
 
     def monthly(self) -> DataFrame:
         """The stored means: year, month, station, avg_temp."""
@@ -71,7 +79,7 @@ class MonthlyMeanStore:
 
     def apply(self, readings: DataFrame, batch_id: str) -> bool:
         """Applies one batch of readings; returns False when it was applied before."""
-        if batch_id in self.applied():
+        if self.was_applied(batch_id):
             return False
         work_root(self.spark)
         rows = readings.where(F.col("value").isNotNull() & in_years(self.first, self.last))
