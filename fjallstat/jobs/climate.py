@@ -239,3 +239,9 @@ def frost_free_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def growing_degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growing degree days above 5 degrees per station and year."""
     return climate.growing_degree_days(Tables(spark, data_dir).temperature, 5.0)
+
+
+def regional_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest reading per region and day, with the stations holding them."""
+    t = Tables(spark, data_dir)
+    return climate.regional_daily_extremes(t.temperature, t.region_stations)

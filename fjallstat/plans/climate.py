@@ -17,7 +17,7 @@ from fjallstat.functions.timeparse import hour_of_day, in_years
 from fjallstat.operators.daily import daily_range, daily_totals, exact_mean, exact_sum, valued, with_calendar
 from fjallstat.operators.ranking import extreme_rows
 from fjallstat.operators.series import gaps, runs_summary
-from fjallstat.plans.regions import region_station_set
+from fjallstat.plans.regions import clean_region_lists, region_station_set
 
 
 def _in_range(readings: DataFrame, first: int, last: int) -> DataFrame:
@@ -442,6 +442,28 @@ def growing_degree_days(temps: DataFrame, base: float = 5.0) -> DataFrame:
     )
 
 
+def regional_daily_extremes(temps: DataFrame, region_stations: DataFrame) -> DataFrame:
+    """Per region and day, the lowest and highest reading and every station holding it.
+
+    Readings join the cleaned region lists (a station listed in two regions
+    counts in both), are reduced to one minimum and maximum per (region,
+    date, station), and ``rank() == 1`` per (region, date) keeps ties.
+    Columns: region, date, kind ('min' or 'max'), value, station.
+    """
+    lists = clean_region_lists(region_stations)
+    per_station = (
+        valued(temps)
+        .join(lists, "station")
+        .groupBy("region", "date", "station")
+        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    )
+    lows = extreme_rows(per_station.select("region", "date", "station", F.col("lo").alias("value")), ["region", "date"], "value", "min")
+    highs = extreme_rows(per_station.select("region", "date", "station", F.col("hi").alias("value")), ["region", "date"], "value", "max")
+    return lows.select("region", "date", F.lit("min").alias("kind"), "value", "station").unionByName(
+        highs.select("region", "date", F.lit("max").alias("kind"), "value", "station")
+    )
+
+
 __all__ = [
     "annual_extremes",
     "annual_extremes_by_station",
@@ -472,6 +494,7 @@ __all__ = [
     "monthly_precipitation_anomalies",
     "frost_free_season",
     "growing_degree_days",
+    "regional_daily_extremes",
     "with_calendar",
     "daily_range",
     "daily_totals",
