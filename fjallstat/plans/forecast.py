@@ -249,9 +249,9 @@ def multi_target_forecasts(
     to sums per (station, hour, widths), so the readings are scanned once
     and never paired with targets.  The per-(station, hour, widths) sums
     are register-sized and checkpointed, so both of their consumers read
-    them instead of rescanning the readings.  Every (target, hour, widths) combination gets a row.
-    Columns: target_id, hour, width_km, width_days, width_hours,
-    sum_prediction, product_prediction.
+    them instead of rescanning the readings.  Every (target, hour, widths)
+    combination gets a row.  Columns: target_id, hour, width_km,
+    width_days, width_hours, sum_prediction, product_prediction.
     """
     d = date_lit(target_date)
     work_root(temps.sparkSession)
