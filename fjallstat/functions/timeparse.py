@@ -43,7 +43,13 @@ def normalized_time(c: str | Column) -> Column:
     the rewrite is a leading zero on those and nothing on the rest.
     """
     t = _col(c)
-    return F.when(is_valid_time(t), F.when(F.length(t) == 7, F.concat(F.lit("0"), t)).otherwise(t))
+    return F.when(is_valid_time(t), padded_time(t))
+
+
+def padded_time(c: str | Column) -> Column:
+    """``HH:mm:ss`` for a time already known to be valid (a leading zero on one-digit hours)."""
+    t = _col(c)
+    return F.when(F.length(t) == 7, F.concat(F.lit("0"), t)).otherwise(t)
 
 
 def seconds_of_day(c: str | Column) -> Column:

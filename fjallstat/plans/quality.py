@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjallstat.functions.timeparse import is_valid_time, normalized_time
+from fjallstat.functions.timeparse import is_valid_time, normalized_time, padded_time
 from fjallstat.operators.positions import positioned_stations
 
 READING_COLS = ["station", "date", "time", "value", "quality"]
@@ -56,14 +56,15 @@ def validate_readings(readings: DataFrame, stations: DataFrame, low: float = -60
     """
     v = F.col("value")
     copies = readings.groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
-    valid_slot = v.isNotNull() & is_valid_time("time")
+    copies = copies.withColumn("_tv", is_valid_time("time"))
+    valid_slot = v.isNotNull() & F.col("_tv")
     k = F.col("_k")
-    slot_time = F.when(valid_slot, normalized_time("time")).otherwise(F.col("time"))
+    slot_time = F.when(valid_slot, padded_time("time")).otherwise(F.col("time"))
     slots = copies.groupBy("station", "date", slot_time.alias("_t"), valid_slot.alias("_valid")).agg(
         F.sum(k).alias("n_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
         F.sum(F.when(v.isNull(), k).otherwise(0)).alias("n_null_value"),
-        F.sum(F.when(~is_valid_time("time"), k).otherwise(0)).alias("n_bad_time"),
+        F.sum(F.when(~F.col("_tv"), k).otherwise(0)).alias("n_bad_time"),
         F.sum(F.when(v.isNotNull() & ((v < low) | (v > high)), k).otherwise(0)).alias("n_out_of_range"),
         F.min("value").alias("_lo"),
         F.max("value").alias("_hi"),
