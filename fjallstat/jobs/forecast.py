@@ -103,7 +103,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both forecasts against observed grid-hour means per station on the target date."""
     t = Tables(spark, data_dir)
     bt = fc.backtest(t.temperature, t.stations, fc.DEFAULT_TARGET[2])
-    return bt.drop("width_km", "width_days", "width_hours")
+    return bt.drop("date", "width_km", "width_days", "width_hours")
+
+
+def forecast_backtest_over_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both forecasts against observed grid-hour means for each day of 2014-11-01 to 2014-11-07."""
+    t = Tables(spark, data_dir)
+    week = [fc.DEFAULT_TARGET[2].replace(day=d) for d in range(1, 8)]
+    return fc.backtest(t.temperature, t.stations, week).drop("width_km", "width_days", "width_hours")
 
 
 def forecast_bandwidth_selection(spark: SparkSession, data_dir: str) -> DataFrame:

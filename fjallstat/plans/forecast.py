@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fjallstat.functions.geo import haversine_km
 from fjallstat.functions.kernels import gaussian, hour_distance
@@ -235,35 +236,56 @@ def multi_target_forecasts(
     temps: DataFrame,
     stations: DataFrame,
     targets: DataFrame,
-    target_date: dt.date | str,
+    target_date: dt.date | str | None = None,
     hours=DEFAULT_HOURS,
     km_widths=(480.0,),
     day_widths=(6.0,),
     hour_widths=(3.0,),
 ) -> DataFrame:
-    """Both kernel forecasts for many targets, hours and width combinations.
-
-    ``targets`` has target_id, latitude, longitude; all share
-    ``target_date`` and use readings strictly before it.  Readings collapse
-    to sums per (station, time of day) with the day weights folded in, then
-    to sums per (station, hour, widths), so the readings are scanned once
-    and never paired with targets.  The per-(station, hour, widths) sums
-    are register-sized and checkpointed, so both of their consumers read
-    them instead of rescanning the readings.  Every (target, hour, widths)
-    combination gets a row.  Columns: target_id, hour, width_km,
+    """Both kernel forecasts for many targets, dates, hours and width combinations.
+
+    ``targets`` has target_id, latitude, longitude and either a ``date``
+    column or one shared ``target_date``; each target uses readings dated
+    strictly before its date.  Readings collapse to sums per (station, time
+    of day, target date) with the day weights folded in, then to sums per
+    (station, target date, hour, widths), so the readings are scanned once
+    and never paired with targets.  The distinct target dates are few (one
+    per forecast day asked for), and each reading is expanded only to the
+    dates it precedes.  The per-(station, date, hour, widths) sums are
+    register-sized and checkpointed, so both of their consumers read them
+    instead of rescanning the readings.  Every (target, hour, widths)
+    combination gets a row.  Columns: target_id, date, hour, width_km,
     width_days, width_hours, sum_prediction, product_prediction.
     """
-    d = date_lit(target_date)
-    work_root(temps.sparkSession)
+    spark = temps.sparkSession
+    work_root(spark)
+    if "date" in targets.columns:
+        targets = targets.select("target_id", "latitude", "longitude", F.col("date").alias("td"))
+    else:
+        if target_date is None:
+            raise ValueError("targets need a date column or a target_date")
+        targets = targets.select("target_id", "latitude", "longitude", date_lit(target_date).alias("td"))
+    target_dates = [r.td for r in targets.select("td").distinct().collect()]
+    if not target_dates:
+        id_type = targets.schema["target_id"].dataType
+        fields = [T.StructField("target_id", id_type), T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType())]
+        fields += [T.StructField(c, T.DoubleType()) for c in ("width_km", "width_days", "width_hours", "sum_prediction", "product_prediction")]
+        return spark.createDataFrame([], T.StructType(fields))
+    latest = max(target_dates)
     positions = positioned_stations(stations).checkpoint()
-    rows = temps.where((F.col("date") < d) & F.col("value").isNotNull() & F.col("time").isNotNull())
+    rows = temps.where((F.col("date") < F.lit(latest)) & F.col("value").isNotNull() & F.col("time").isNotNull())
     rows = rows.join(positions.select("station"), "station", "left_semi")
-    days = F.datediff(d, F.col("date"))
+    if len(target_dates) == 1:
+        rows = rows.withColumn("td", F.lit(target_dates[0]))
+    else:
+        dates = F.array(*[F.lit(x) for x in sorted(target_dates)])
+        rows = rows.withColumn("td", F.explode(F.filter(dates, lambda x: F.col("date") < x)))
+    days = F.datediff(F.col("td"), F.col("date"))
     aggs = [F.count(F.lit(1)).cast("double").alias("N"), F.sum("value").alias("Y")]
     for i, wd in enumerate(day_widths):
         kd = gaussian(days, wd)
         aggs += [F.sum(kd).alias(f"_kn{i}"), F.sum(kd * F.col("value")).alias(f"_ky{i}")]
-    per_time = rows.groupBy("station", "time").agg(*aggs).where(is_valid_time("time"))
+    per_time = rows.groupBy("station", "td", "time").agg(*aggs).where(is_valid_time("time"))
     by_hour = F.array(*[F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh")) for h in hours for wh in hour_widths])
     expanded = per_time.select("*", seconds_of_day("time").alias("seconds"), F.explode(by_hour).alias("hw")).select(
         "*", "hw.*"
@@ -290,24 +312,25 @@ def multi_target_forecasts(
         ]
     )
     station_hour = (
-        expanded.groupBy("station", "hour", "wh")
+        expanded.groupBy("station", "td", "hour", "wh")
         .agg(*sh_aggs)
-        .select("station", "hour", "wh", "Ys", "Ns", F.explode(per_width).alias("w"))
-        .select("station", "hour", "wh", "Ys", "Ns", "w.*")
+        .select("station", "td", "hour", "wh", "Ys", "Ns", F.explode(per_width).alias("w"))
+        .select("station", "td", "hour", "wh", "Ys", "Ns", "w.*")
         .checkpoint()
     )
-    global_terms = station_hour.groupBy("hour", "wh", "wd").agg(F.sum("G1").alias("GN"), F.sum("G2").alias("GD"))
+    global_terms = station_hour.groupBy("td", "hour", "wh", "wd").agg(F.sum("G1").alias("GN"), F.sum("G2").alias("GD"))
 
     reach = max(km_widths) * math.sqrt(UNDERFLOW_EXPONENT)
-    probe = targets.select(F.col("target_id").alias("station"), "latitude", "longitude")
+    probe = targets.select(F.col("target_id").alias("station"), "latitude", "longitude").distinct()
     pairs = pairs_within(probe, positions, reach, include_self=True).select(
         F.col("station").alias("target_id"), F.col("neighbor").alias("station"), "km"
     )
+    pairs = pairs.join(targets.select("target_id", "td"), "target_id")
     kms = F.array(*[F.lit(float(w)) for w in km_widths])
     paired = pairs.withColumn("wkm", F.explode(kms)).withColumn("kp", gaussian(F.col("km"), F.col("wkm")))
     near = (
-        paired.join(station_hour, "station")
-        .groupBy("target_id", "hour", "wh", "wd", "wkm")
+        paired.join(station_hour, ["station", "td"])
+        .groupBy("target_id", "td", "hour", "wh", "wd", "wkm")
         .agg(
             F.sum(F.col("kp") * F.col("Ys")).alias("PN"),
             F.sum(F.col("kp") * F.col("Ns")).alias("PD"),
@@ -324,13 +347,14 @@ def multi_target_forecasts(
             for wk in km_widths
         ]
     )
-    grid = targets.select("target_id", F.explode(grid_combos).alias("c")).select("target_id", "c.*")
-    keys = ["target_id", "hour", "wh", "wd", "wkm"]
-    joined = grid.join(near, keys, "left").join(global_terms, ["hour", "wh", "wd"], "left")
+    grid = targets.select("target_id", "td", F.explode(grid_combos).alias("c")).select("target_id", "td", "c.*")
+    keys = ["target_id", "td", "hour", "wh", "wd", "wkm"]
+    joined = grid.join(near, keys, "left").join(global_terms, ["td", "hour", "wh", "wd"], "left")
     zero = F.lit(0.0)
     has_data = F.col("GD").isNotNull()
     return joined.select(
         "target_id",
+        F.col("td").alias("date"),
         F.col("hour").cast("int").alias("hour"),
         F.col("wkm").alias("width_km"),
         F.col("wd").alias("width_days"),
@@ -349,40 +373,49 @@ def station_targets(stations: DataFrame) -> DataFrame:
     return positioned_stations(stations).select(F.col("station").alias("target_id"), "latitude", "longitude")
 
 
-def hourly_observations(temps: DataFrame, stations: DataFrame, on_date: dt.date | str, hours=DEFAULT_HOURS) -> DataFrame:
-    """Observed means at grid hours on one date: station, hour, n_obs, observed.
+def _as_dates(on_date) -> list[dt.date]:
+    values = on_date if isinstance(on_date, (list, tuple)) else [on_date]
+    return [dt.date.fromisoformat(v) if isinstance(v, str) else v for v in values]
+
+
+def hourly_observations(temps: DataFrame, stations: DataFrame, on_date, hours=DEFAULT_HOURS) -> DataFrame:
+    """Observed means at grid hours on one or more dates: station, date, hour, n_obs, observed.
 
     Only usable readings (value, valid time, positioned station) whose time
-    is exactly on a grid hour count.
+    is exactly on a grid hour count.  The date list is pushed to the scan.
     """
     positions = positioned_stations(stations)
-    r = usable_readings(temps.where(F.col("date") == date_lit(on_date)), positions)
-    on_hour = r.where((F.col("seconds") % 3600 == 0)).withColumn("hour", (F.col("seconds") / 3600).cast("int"))
+    dates = _as_dates(on_date)
+    r = usable_readings(temps.where(F.col("date").isin(dates)), positions)
+    on_hour = r.where(F.col("seconds") % 3600 == 0).withColumn("hour", (F.col("seconds") / 3600).cast("int"))
     on_hour = on_hour.where(F.col("hour").isin([int(h) for h in hours]))
-    return on_hour.groupBy("station", "hour").agg(F.count(F.lit(1)).alias("n_obs"), F.avg("value").alias("observed"))
+    return on_hour.groupBy("station", "date", "hour").agg(F.count(F.lit(1)).alias("n_obs"), F.avg("value").alias("observed"))
 
 
 def backtest(
     temps: DataFrame,
     stations: DataFrame,
-    on_date: dt.date | str = DEFAULT_TARGET[2],
+    on_date=DEFAULT_TARGET[2],
     hours=DEFAULT_HOURS,
     km_widths=(480.0,),
     day_widths=(6.0,),
     hour_widths=(3.0,),
 ) -> DataFrame:
-    """Forecasts at each observing station and hour against the observed mean.
+    """Forecasts at each observing station, date and hour against the observed mean.
 
-    Columns: station, hour, width_km, width_days, width_hours, n_obs,
-    observed, predicted_sum, predicted_product, abs_error_sum,
-    abs_error_product.
+    ``on_date`` is one date or a list; each forecast uses readings dated
+    strictly before its own date.  Columns: station, date, hour, width_km,
+    width_days, width_hours, n_obs, observed, predicted_sum,
+    predicted_product, abs_error_sum, abs_error_product.
     """
     obs = hourly_observations(temps, stations, on_date, hours)
-    targets = station_targets(stations).join(obs.select(F.col("station").alias("target_id")).distinct(), "target_id", "left_semi")
-    preds = multi_target_forecasts(temps, stations, targets, on_date, hours, km_widths, day_widths, hour_widths)
+    positions = station_targets(stations)
+    targets = obs.select(F.col("station").alias("target_id"), "date").distinct().join(positions, "target_id")
+    preds = multi_target_forecasts(temps, stations, targets, None, hours, km_widths, day_widths, hour_widths)
     preds = preds.withColumnRenamed("target_id", "station")
-    return obs.join(preds, ["station", "hour"]).select(
+    return obs.join(preds, ["station", "date", "hour"]).select(
         "station",
+        "date",
         "hour",
         "width_km",
         "width_days",

@@ -14,6 +14,7 @@ FORECAST_JOBS = [
     "compare_kernel_forecasts",
     "forecast_at_stations",
     "forecast_backtest",
+    "forecast_backtest_over_dates",
 ]
 STATION_JOBS = [
     "station_distances",
