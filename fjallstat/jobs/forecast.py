@@ -113,10 +113,9 @@ def forecast_backtest_over_dates(spark: SparkSession, data_dir: str) -> DataFram
     return fc.backtest(t.temperature, t.stations, week).drop("width_km", "width_days", "width_hours")
 
 
-def forecast_bandwidth_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest error of 27 width combinations per kernel, best marked per kernel."""
+def _width_grid_scores(spark: SparkSession, data_dir: str, dates) -> DataFrame:
     t = Tables(spark, data_dir)
-    bt = fc.backtest(t.temperature, t.stations, fc.DEFAULT_TARGET[2], fc.DEFAULT_HOURS, KM_WIDTHS, DAY_WIDTHS, HOUR_WIDTHS)
+    bt = fc.backtest(t.temperature, t.stations, dates, fc.DEFAULT_HOURS, KM_WIDTHS, DAY_WIDTHS, HOUR_WIDTHS)
     scores = fc.bandwidth_scores(bt)
     combos = spark.createDataFrame(
         [(k, a, b, c) for k in ("sum", "product") for a in KM_WIDTHS for b in DAY_WIDTHS for c in HOUR_WIDTHS],
@@ -129,3 +128,14 @@ def forecast_bandwidth_selection(spark: SparkSession, data_dir: str) -> DataFram
         "mae",
         F.coalesce(F.col("best"), F.lit(False)).alias("best"),
     )
+
+
+def forecast_bandwidth_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest error of 27 width combinations per kernel, best marked per kernel."""
+    return _width_grid_scores(spark, data_dir, fc.DEFAULT_TARGET[2])
+
+
+def forecast_bandwidth_selection_over_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The width grid scored over every (station, date, hour) of 2014-11-01 to 2014-11-07."""
+    week = [fc.DEFAULT_TARGET[2].replace(day=d) for d in range(1, 8)]
+    return _width_grid_scores(spark, data_dir, week)

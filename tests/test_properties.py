@@ -244,3 +244,14 @@ def test_forecast_features_ignore_later_readings(spark, sf001):
             vals = fc.forecast_features(t.temperature, t.stations).agg(F.min("value"), F.max("value")).first()
             assert vals[0] <= r.sum_prediction <= vals[1]
             break
+
+
+def test_week_width_grid_scores_its_backtest(spark, sf001):
+    grid = forecast_jobs.forecast_bandwidth_selection_over_dates(spark, sf001)
+    assert grid.count() == 54
+    bt = forecast_jobs.forecast_backtest_over_dates(spark, sf001).toPandas()
+    row = grid.where("kernel = 'product' and width_km = 480 and width_days = 6 and width_hours = 3").first()
+    errs = bt["abs_error_product"].dropna()
+    assert row.n_pairs == len(errs)
+    if len(errs):
+        assert row.mae == pytest.approx(errs.mean(), rel=1e-9)
