@@ -251,7 +251,9 @@ def multi_target_forecasts(
     (station, target date, hour, widths), so the readings are scanned once
     and never paired with targets.  The distinct target dates are few (one
     per forecast day asked for), and each reading is expanded only to the
-    dates it precedes.  The per-(station, date, hour, widths) sums are
+    dates it precedes.  The targets (small, one row per place and date)
+    are checkpointed once, since several steps read them.  The
+    per-(station, date, hour, widths) sums are
     register-sized and checkpointed, so both of their consumers read them
     instead of rescanning the readings.  Every (target, hour, widths)
     combination gets a row.  Columns: target_id, date, hour, width_km,
@@ -265,6 +267,7 @@ def multi_target_forecasts(
         if target_date is None:
             raise ValueError("targets need a date column or a target_date")
         targets = targets.select("target_id", "latitude", "longitude", date_lit(target_date).alias("td"))
+    targets = targets.checkpoint()
     target_dates = [r.td for r in targets.select("td").distinct().collect()]
     if not target_dates:
         id_type = targets.schema["target_id"].dataType
