@@ -58,8 +58,10 @@ def _staged(files: list[str], incoming: str, upto: int) -> None:
         ("stream_ingest_temperature_lines", ingest.ingest_temperature_lines),
     ],
 )
-def test_stream_job_equals_batch_job(spark, sf01, name, batch_job):
-    assert_rows_match(_rows(getattr(streams, name)(spark, sf01)), _rows(batch_job(spark, sf01)))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_job_equals_batch_job(spark, data_root, scale, name, batch_job):
+    data_dir = f"{data_root}/{scale}"
+    assert_rows_match(_rows(getattr(streams, name)(spark, data_dir)), _rows(batch_job(spark, data_dir)))
 
 
 def test_stateful_streams_survive_restart(spark, sf01, scratch):
