@@ -255,3 +255,22 @@ def test_week_width_grid_scores_its_backtest(spark, sf001):
     assert row.n_pairs == len(errs)
     if len(errs):
         assert row.mae == pytest.approx(errs.mean(), rel=1e-9)
+
+
+def test_nearest_neighbors_break_ties_by_station_text(spark):
+    # Made-up register: twelve stations at one position, a ring around it and two far away.
+    pts = [(f"c{i:02d}", 60.0, 15.0) for i in range(12)]
+    pts += [(f"r{i}", 60.0 + 0.01 * (i % 3), 15.0 + 0.01 * (i // 3)) for i in range(9)]
+    pts += [("far1", -40.0, 170.0), ("far2", 10.0, -60.0)]
+    df = spark.createDataFrame(pts, "station string, latitude double, longitude double")
+    got = {(r.station, r["rank"]): (r.neighbor, r.km) for r in nearest_neighbors(df, 3).collect()}
+    pairs = df.alias("a").join(df.alias("b"), F.col("a.station") != F.col("b.station")).select(
+        F.col("a.station").alias("s"),
+        F.col("b.station").alias("n"),
+        haversine_km(F.col("a.latitude"), F.col("a.longitude"), F.col("b.latitude"), F.col("b.longitude")).alias("km"),
+    ).toPandas()
+    assert len(got) == 3 * len(pts)
+    for s, grp in pairs.groupby("s"):
+        top = grp.sort_values(["km", "n"]).head(3)
+        for rank, (_, r) in enumerate(top.iterrows(), start=1):
+            assert got[(s, rank)][0] == r.n
