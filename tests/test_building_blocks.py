@@ -85,3 +85,17 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
     assert "monthly_station_mean_temperature" in jobs and "kernel_forecast_sum" in jobs
     assert main(["annual_temperature_extremes", sf001, "--show", "2"]) == 0
     assert "max_temp" in capsys.readouterr().out
+
+
+def test_text_export_round_trips_dates_and_nulls(spark, data_root):
+    from fjallstat.plans import climate
+    from fjallstat.session import new_folder
+    from fjallstat.sources.sinks import read_text_result, write_text
+
+    df = climate.frost_free_season(Tables(spark, f"{data_root}/odd").temperature).orderBy("station", "year")
+    path = new_folder(spark, "test_round_trip")
+    write_text(df, path)
+    back = read_text_result(spark, path, df.schema).orderBy("station", "year")
+    rows = [tuple(r) for r in df.collect()]
+    assert rows and any(None in r for r in rows)
+    assert [tuple(r) for r in back.collect()] == rows
