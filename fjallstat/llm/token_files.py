@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -32,25 +33,68 @@ from tokenizers import Tokenizer
 
 from fjallstat.llm.words import utf8_texts
 
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a process remembers before it starts afresh.
+REMEMBERED_WORDS = 800_000
+#: Bytes of text whose words are looked up together.
+PORTION_BYTES = 4_000_000
+#: A character that is a token of its own where it stands alone.
+SEPARATOR = "|"
 
 _PARTS = "part int, name string, width int, documents long, unnamed long, tokens long"
 
 
-class WordIds(dict):
-    """The packed ids of words, each encoded when it is first asked for."""
+class WordIds:
+    """The packed ids of words, each encoded when it first occurs."""
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
-        super().__init__()
         self.tokenizer, self.kind = tokenizer, kind
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = packed = np.array(ids, dtype=self.kind).tobytes()
-        return packed
+        self.known: dict[bytes, bytes] = {}
+        self.mark = np.array(self._encoded(SEPARATOR), dtype=kind)
+
+    def _encoded(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def of_texts(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each text."""
+        split = [text.split() for text in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        self._learn([word.decode() for word in set().union(*split).difference(self.known)])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words many at a time, with separators between them by which their ids are told apart."""
+        plain = [word for word in words if SEPARATOR not in word]
+        if len(self.mark) != 1:
+            plain = []
+        for start in range(0, len(plain), 500):
+            part = plain[start : start + 500]
+            ids = np.array(self._encoded(f" {SEPARATOR} ".join(part)), dtype=self.kind)
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * self.kind.itemsize
+            packed, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist(), strict=True):
+                self.known[word.encode()] = packed[begin:end]
+                begin = end + self.kind.itemsize
+        for word in words if not plain else (w for w in words if SEPARATOR in w):
+            self.known[word.encode()] = np.array(self._encoded(word), dtype=self.kind).tobytes()
+
+
+@cache
+def _word_ids(tokenizer_file: str, width: int) -> WordIds:
+    """The words known to this process, which later tasks in it use too."""
+    return WordIds(Tokenizer.from_file(tokenizer_file), np.dtype(f"<u{width}"))
+
+
+def _portions(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, a few megabytes at a time."""
+    portion, held = [], 0
+    for text in texts:
+        portion.append(text)
+        held += len(text)
+        if held > PORTION_BYTES:
+            yield portion
+            portion, held = [], 0
+    yield portion
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> None:
@@ -112,7 +156,7 @@ def _mapped(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
 def _part_writer(tokenizer_file: str, folder: str, end_id: int, width: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.dtype(f"<u{width}")
-        words, end = WordIds(Tokenizer.from_file(tokenizer_file), kind), np.array([end_id], dtype=kind).tobytes()
+        words, end = _word_ids(tokenizer_file, width), np.array([end_id], dtype=kind).tobytes()
         store, path = _located(folder)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex[:8]}"
@@ -128,10 +172,10 @@ def _part_writer(tokenizer_file: str, folder: str, end_id: int, width: int):
         ):
             while batch is not None:
                 lengths = []
-                for text in utf8_texts(batch.column(1)):
-                    ids = b"".join([words[word] for word in text.split()]) + end
-                    token_file.write(ids)
-                    lengths.append(len(ids) // width)
+                for texts in _portions(utf8_texts(batch.column(1))):
+                    for ids in words.of_texts(texts):
+                        token_file.write(ids + end)
+                        lengths.append(len(ids) // width + 1)
                 ends = tokens + np.cumsum(lengths, dtype="<u8")
                 offset_file.write((ends - np.array(lengths, dtype="<u8")).tobytes())
                 id_file.write(batch.column(0).fill_null(0).to_numpy().astype("<i8").tobytes())
