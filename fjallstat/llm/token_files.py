@@ -18,6 +18,7 @@ Parts follow each other in ascending doc_id order.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -37,8 +38,10 @@ from fjallstat.llm.words import utf8_texts
 REMEMBERED_WORDS = 800_000
 #: Bytes of text whose words are looked up together.
 PORTION_BYTES = 4_000_000
-#: A character that is a token of its own where it stands alone.
-SEPARATOR = "|"
+#: What the vocabulary's tokens have at the end of a piece of text.  Tokenizers without it encode words singly.
+PIECE_END = "</w>"
+#: Western European letters, which are one piece, and then punctuation, which is another.
+COMMON_FORM = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+([!-/:-@\[-`{-~]*)")
 
 _PARTS = "part int, name string, width int, documents long, unnamed long, tokens long"
 
@@ -49,10 +52,9 @@ class WordIds:
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
         self.tokenizer, self.kind = tokenizer, kind
         self.known: dict[bytes, bytes] = {}
-        self.mark = np.array(self._encoded(SEPARATOR), dtype=kind)
-
-    def _encoded(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        vocabulary = tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends_piece[[number for token, number in vocabulary.items() if token.endswith(PIECE_END)]] = True
 
     def of_texts(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
@@ -62,21 +64,33 @@ class WordIds:
         self._learn([word.decode() for word in set().union(*split).difference(self.known)])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _encoded(self, text: str) -> np.ndarray:
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(ids, dtype=self.kind)
+
     def _learn(self, words: list[str]) -> None:
-        """Encodes words many at a time, with separators between them by which their ids are told apart."""
-        plain = [word for word in words if SEPARATOR not in word]
-        if len(self.mark) != 1:
-            plain = []
+        """Encodes common forms many at a time, since a call costs as much as a word, and the others singly."""
+        plain, pieces, single = [], [], []
+        for word in words:
+            if form := COMMON_FORM.fullmatch(word):
+                plain.append(word)
+                pieces.append(2 if form[1] else 1)
+            else:
+                single.append(word)
         for start in range(0, len(plain), 500):
             part = plain[start : start + 500]
-            ids = np.array(self._encoded(f" {SEPARATOR} ".join(part)), dtype=self.kind)
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * self.kind.itemsize
+            ids = self._encoded(" ".join(part))
+            ends = np.flatnonzero(self.ends_piece[ids]) + 1
+            last = np.cumsum(pieces[start : start + 500])
+            if len(ends) != last[-1]:
+                single += part
+                continue
             packed, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
+            for word, end in zip(part, (ends[last - 1] * self.kind.itemsize).tolist(), strict=True):
                 self.known[word.encode()] = packed[begin:end]
-                begin = end + self.kind.itemsize
-        for word in words if not plain else (w for w in words if SEPARATOR in w):
-            self.known[word.encode()] = np.array(self._encoded(word), dtype=self.kind).tobytes()
+                begin = end
+        for word in single:
+            self.known[word.encode()] = self._encoded(word).tobytes()
 
 
 @cache
