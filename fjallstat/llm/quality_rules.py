@@ -97,11 +97,12 @@ def default_rules() -> dict[str, Column]:
 def rule_order(docs: DataFrame, rules: Mapping[str, Column], sample_documents: int = 1_000, seed: int = 17) -> list[str]:
     """The rules' names, those with most rejections for their measured cost first.
 
-    Each rule runs alone over a sample of about `sample_documents` documents.
-    Only the order, and so the cost of a cascade, depends on the sample.
+    Each rule runs alone over a sample of about `sample_documents` documents,
+    whose word counts are made beforehand.  Only the order, and so the cost
+    of a cascade, depends on the sample.
     """
     share = min(1.0, sample_documents / max(1, docs.count()))
-    sample = docs.sample(share, seed).persist()
+    sample = with_word_counts(docs.sample(share, seed)).persist()
     sample.count()
     ranks = {}
     for name, broken in rules.items():
@@ -127,6 +128,6 @@ def screen(docs: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFr
     rules = rules or default_rules()
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     counted = with_word_counts(docs)
-    order = rule_order(counted, rules)
+    order = rule_order(docs, rules)
     kept = F.when(F.col("base_failed"), False).otherwise(cascade(rules, order).isNull())
     return counted.withColumn("base_failed", failed).withColumn("kept", kept)
