@@ -50,9 +50,13 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
 
     disclosure is log(p(t, e) / (p(t) p(e))) / log(1 / p(e)), where each p is
     a share of all documents: 1 if the term occurs with the entity alone, 0
-    if it occurs independently.  A term must stand beside the entity in
-    `least_contexts` different surroundings, so that copies of one text prove
-    nothing.  Terms are runs of three letters or more, in lower case.
+    if it occurs independently.  Terms are runs of three letters or more, in
+    lower case.
+
+    Copies and near copies of one text prove nothing about a term.  So the
+    places where it stands beside the entity are grouped by their other words
+    (by the one with the least hash, which near copies mostly share), and no
+    group may hold more than 1 / `least_contexts` of them.
     """
     spark = docs.sparkSession
     found = docs.select("text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
@@ -64,23 +68,26 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
             F.expr(f"substring(text, span.end + 1, {BESIDE})"),
         ).alias("context"),
     )
-    contexts = beside.groupBy("entity", "context").agg(F.count("*").alias("documents"))
+    folder = new_folder(spark, "terms-beside-entities")
+    beside.groupBy("entity", "context").agg(F.count("*").alias("documents")).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
     words = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))
+    others = F.filter("words", lambda word: word != F.col("term"))
+    surroundings = F.array_min(F.transform(others, lambda word: F.xxhash64(word)))
     together = (
-        contexts.select("entity", "documents", F.explode(words).alias("term"))
+        contexts.select("entity", "documents", words.alias("words"))
+        .withColumn("term", F.explode("words"))
+        .groupBy("entity", "term", surroundings.alias("surroundings"))
+        .agg(F.sum("documents").alias("documents"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("documents").alias("together"))
-        .where(F.col("contexts") >= least_contexts)
+        .agg(F.sum("documents").alias("together"), F.max("documents").alias("alike"))
+        .where(F.col("together") >= least_contexts * F.col("alike"))
     )
-    folder = new_folder(spark, "terms-beside-entities")
-    together.write.parquet(f"{folder}/pairs")
-    together = spark.read.parquet(f"{folder}/pairs")
-    contexts.groupBy("entity").agg(F.sum("documents").alias("with_entity")).write.parquet(f"{folder}/entities")
+    entities = contexts.groupBy("entity").agg(F.sum("documents").alias("with_entity"))
 
     in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
     counted = (
         docs.select(F.explode(in_text).alias("term"))
-        .join(together.select("term").distinct(), "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
@@ -88,7 +95,7 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     mutual = information + F.log(F.least("together", "with_term") / F.col("with_term"))
     return (
         together.join(counted, "term")
-        .join(spark.read.parquet(f"{folder}/entities"), "entity")
+        .join(entities, "entity")
         .select("entity", "term", (mutual / information).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
     )
