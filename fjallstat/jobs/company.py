@@ -159,8 +159,8 @@ def department_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_company_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreates the cheap-item table and answers the fourteen questions in order.
 
-    Returns one row per question: question number, name and row count of
-    its answer.
+    Each answer is written to a folder of its own.  Returns one row per
+    question: its number, name, the answer's folder and its number of rows.
     """
     answers = [
         ("all_employees", all_employees),
@@ -178,7 +178,9 @@ def run_company_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         ("delivered_weight_by_state", delivered_weight_by_state),
         ("materialize_cheap_items", materialize_cheap_items),
     ]
-    rows = []
+    base, rows = new_folder(spark, "company_questions"), []
     for number, (name, job) in enumerate(answers, start=1):
-        rows.append((number, name, job(spark, data_dir).count()))
-    return spark.createDataFrame(rows, "question int, name string, n_rows bigint")
+        folder = f"{base}/{number:02d}-{name}"
+        job(spark, data_dir).write.parquet(folder)
+        rows.append((number, name, folder, spark.read.parquet(folder).count()))
+    return spark.createDataFrame(rows, "question int, name string, folder string, n_rows bigint")

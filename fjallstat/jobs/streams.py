@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from fjallstat.plans.regions import clean_region_lists
 from fjallstat.schemas import PARSED_READINGS, RAW_LINES, READINGS
 from fjallstat.session import new_folder
-from fjallstat.sources.store import read_or_empty
-from fjallstat.sources.tables import Tables
+from fjallstat.sources.store import is_folder, read_or_empty
+from fjallstat.sources.tables import Tables, table_path
 from fjallstat.streaming import readings as sr
 from fjallstat.streaming.sources import parquet_stream
 
@@ -54,6 +54,10 @@ HOURLY_REGIONAL = T.StructType(
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, schema=READINGS) -> DataFrame:
+    """A table as a stream: all part files of its folder, or its one file picked by name."""
+    path = table_path(data_dir, table)
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema)
     return parquet_stream(spark, data_dir, schema, f"{table}.parquet")
 
 

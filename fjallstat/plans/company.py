@@ -10,7 +10,7 @@ they are pre-aggregated per (supplier, part) before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjallstat.operators.audit import repeated_keys, rule_violations
@@ -72,17 +72,18 @@ def heavier_parts(parts: DataFrame, name: str = "card reader") -> DataFrame:
     return parts.where(F.col("weight") > weight).select("name", "color")
 
 
-def heavier_parts_pairs(parts: DataFrame, name: str = "card reader", broadcast_limit: int = 100_000) -> DataFrame:
+def heavier_parts_pairs(parts: DataFrame, name: str = "card reader") -> DataFrame:
     """One row per (part, matching part) pair where the part is heavier.
 
-    The matching side is one name's parts; it is broadcast for the
-    non-equi join only after its row count is checked against
-    ``broadcast_limit``, otherwise Spark plans the join without broadcast.
+    The matching parts are counted per weight and added up from the lightest
+    weight, so a part learns from its own weight how often it is repeated and
+    the two sides are never compared with each other.
     """
-    matching = parts.where(_same_text("name", name) & F.col("weight").isNotNull()).select(F.col("weight").alias("_w"))
-    if matching.count() <= broadcast_limit:
-        matching = F.broadcast(matching)
-    return parts.join(matching, F.col("weight") > F.col("_w")).select("name", "color")
+    per_weight = parts.where(F.col("weight").isNotNull()).groupBy("weight").agg(F.count_if(_same_text("name", name)).alias("_n"))
+    lighter = F.sum("_n").over(Window.orderBy("weight").rowsBetween(Window.unboundedPreceding, -1))
+    repeats = per_weight.withColumn("_pairs", lighter).where("_pairs > 0").select("weight", "_pairs")
+    pairs = parts.join(repeats, "weight").withColumn("_pair", F.explode(F.sequence(F.lit(1).cast("long"), "_pairs")))
+    return pairs.select("name", "color")
 
 
 def average_part_weight(parts: DataFrame, color: str = "black") -> DataFrame:

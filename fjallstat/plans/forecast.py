@@ -25,7 +25,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -448,9 +448,8 @@ def bandwidth_scores(backtested: DataFrame) -> DataFrame:
         ).alias("k"),
     ).select(*keys, "k.kernel", "k.err")
     scores = long.groupBy("kernel", *keys).agg(F.count("err").alias("n_pairs"), F.avg("err").alias("mae"))
-    best = scores.groupBy("kernel").agg(F.min("mae").alias("_best"))
+    least = F.min("mae").over(Window.partitionBy("kernel"))
     return (
-        scores.join(best, "kernel", "left")
-        .withColumn("best", F.coalesce(F.col("mae") == F.col("_best"), F.lit(False)))
+        scores.withColumn("best", F.coalesce(F.col("mae") == least, F.lit(False)))
         .select("kernel", *keys, "n_pairs", "mae", "best")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from fjallstat.functions.timeparse import in_years
 from fjallstat.operators.daily import exact_mean
 from fjallstat.session import work_root
-from fjallstat.sources.store import path_exists
+from fjallstat.sources.store import finish_replacement, path_exists, replace_partitions
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -68,20 +68,13 @@ class MonthlyMeanStore:
             F.col("year").cast("int").alias("year"), "month", "station", "avg_temp"
         )
 
-    def _overwrite(self, df: DataFrame, path: str) -> None:
-        (
-            df.hint("rebalance", "year")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(path)
-        )
-
     def apply(self, readings: DataFrame, batch_id: str) -> bool:
         """Applies one batch of readings; returns False when it was applied before."""
         if self.was_applied(batch_id):
             return False
         work_root(self.spark)
+        finish_replacement(self.spark, self.daily_path, "year")
+        finish_replacement(self.spark, self.monthly_path, "year")
         rows = readings.where(F.col("value").isNotNull() & in_years(self.first, self.last))
         days = (
             rows.groupBy("station", "date")
@@ -113,9 +106,8 @@ class MonthlyMeanStore:
                 stored_m = self.spark.read.parquet(self.monthly_path).where(F.col("year").isin(years))
                 kept = stored_m.join(touched, ["year", "month", "station"], "left_anti")
                 monthly = kept.select("year", "month", "station", "avg_temp").unionByName(fresh)
-            monthly = monthly.checkpoint()
-            self._overwrite(merged, self.daily_path)
-            self._overwrite(monthly, self.monthly_path)
+            replace_partitions(monthly, self.monthly_path, "year")
+            replace_partitions(merged, self.daily_path, "year")
         entry = self.spark.createDataFrame([(batch_id, n_rows, dt.datetime.now())], LOG_SCHEMA)
         entry.write.mode("append").parquet(self.log_path)
         return True

@@ -17,6 +17,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than one file; an error if it does not exist."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Replaces the partitions of a Parquet table that ``rows`` touches, whole, and keeps the others.
+
+    ``rows`` may read the table itself.  They are first written beside it;
+    only then are the partitions overwritten.  If the overwrite is cut off,
+    the copy is complete, and :func:`finish_replacement` repeats it, so no
+    stored row is lost.
+    """
+    spark = rows.sparkSession
+    copy = f"{path}.replacement"
+    rows.write.mode("overwrite").parquet(copy)
+    _overwrite_partitions(spark.read.parquet(copy), path, partition_col)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(copy)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Repeats an overwrite that a crash may have cut off; call it before reading a table to update it.
+
+    The copy stays until the next replacement writes over it, which changes
+    nothing: repeating the same overwrite gives the same table.
+    """
+    copy = f"{path}.replacement"
+    if path_exists(spark, f"{copy}/_SUCCESS"):
+        _overwrite_partitions(spark.read.parquet(copy), path, partition_col)
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    (
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty DataFrame of ``schema`` if absent."""
     if path_exists(spark, path):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjallstat.session import work_root
-from fjallstat.sources.store import append_new, path_exists
+from fjallstat.sources.store import append_new, finish_replacement, path_exists, replace_partitions
 
 
 def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[DataFrame, int], None]:
@@ -31,8 +31,9 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
     partition overwrite); rows of those partitions whose key is not in the
     batch are kept.  Rows are rebalanced by the partition column, so a partition
     is written by few tasks and adaptive execution splits one that is
-    oversized.  The merged rows are checkpointed before the overwrite
-    so the write never reads the files it replaces.
+    oversized.  The merged rows are written beside the table before the
+    overwrite, and an overwrite that a crash cut off is repeated before the
+    replayed batch, so neither loses stored rows.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -41,19 +42,14 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
         batch = batch.checkpoint()
         if batch.isEmpty():
             return
+        finish_replacement(spark, path, partition_col)
         merged = batch
         if path_exists(spark, path):
             touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
             stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
             kept = stored.join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch).checkpoint()
-        (
-            merged.hint("rebalance", partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+            merged = kept.unionByName(batch)
+        replace_partitions(merged, path, partition_col)
 
     return write
 

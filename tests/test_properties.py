@@ -1,5 +1,6 @@
 """Properties of queries whose output is not fixed exactly, and failure behaviour."""
 
+from collections import Counter
 import math
 import random
 
@@ -90,20 +91,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     assert c == d
 
 
-def test_bandwidth_grid_scores_the_backtest(spark, sf001):
-    grid = forecast_jobs.forecast_bandwidth_selection(spark, sf001)
+def test_bandwidth_grid_scores_the_backtest(spark, sf01):
+    grid = forecast_jobs.forecast_bandwidth_selection(spark, sf01).cache()
     assert grid.count() == 54
-    bt = forecast_jobs.forecast_backtest(spark, sf001).toPandas()
+    bt = forecast_jobs.forecast_backtest(spark, sf01).toPandas()
     row = grid.where("kernel = 'sum' and width_km = 480 and width_days = 6 and width_hours = 3").first()
     errs = bt["abs_error_sum"].dropna()
-    assert row.n_pairs == len(errs)
-    if len(errs):
-        assert row.mae == pytest.approx(errs.mean(), rel=1e-9)
+    assert row.n_pairs == len(errs) > 0
+    assert row.mae == pytest.approx(errs.mean(), rel=1e-9)
     for kernel in ("sum", "product"):
         rows = grid.where(F.col("kernel") == kernel).toPandas()
-        valid = rows["mae"].dropna()
-        if len(valid):
-            assert set(rows[rows.best].index) == set(rows[rows.mae == valid.min()].index)
+        assert rows["best"].any() and set(rows[rows.best].index) == set(rows[rows.mae == rows["mae"].min()].index)
 
 
 def test_forecast_lines_round_trip(spark, sf001):
@@ -226,7 +224,12 @@ def test_nearest_neighbors_match_brute_force(spark):
 
 
 def test_batch_runners_cover_every_question(spark, sf001):
-    assert company_jobs.run_company_questions(spark, sf001).count() == 14
+    answers = company_jobs.run_company_questions(spark, sf001).collect()
+    assert len(answers) == 14
+    for answer in answers:
+        stored = spark.read.parquet(answer["folder"])
+        expected = getattr(company_jobs, answer["name"])(spark, sf001)
+        assert stored.count() == answer["n_rows"] and Counter(map(repr, stored.collect())) == Counter(map(repr, expected.collect()))
     climate_runs = climate_jobs.run_climate_questions(spark, sf001).collect()
     assert [r.question for r in climate_runs] == [1, 1, 1, 2, 2, 3, 4, 5]
     assert len({r.folder for r in climate_runs}) == len(climate_runs)
@@ -246,15 +249,14 @@ def test_forecast_features_ignore_later_readings(spark, sf001):
             break
 
 
-def test_week_width_grid_scores_its_backtest(spark, sf001):
-    grid = forecast_jobs.forecast_bandwidth_selection_over_dates(spark, sf001)
+def test_week_width_grid_scores_its_backtest(spark, sf01):
+    grid = forecast_jobs.forecast_bandwidth_selection_over_dates(spark, sf01)
     assert grid.count() == 54
-    bt = forecast_jobs.forecast_backtest_over_dates(spark, sf001).toPandas()
+    bt = forecast_jobs.forecast_backtest_over_dates(spark, sf01).toPandas()
     row = grid.where("kernel = 'product' and width_km = 480 and width_days = 6 and width_hours = 3").first()
     errs = bt["abs_error_product"].dropna()
-    assert row.n_pairs == len(errs)
-    if len(errs):
-        assert row.mae == pytest.approx(errs.mean(), rel=1e-9)
+    assert row.n_pairs == len(errs) > 0
+    assert row.mae == pytest.approx(errs.mean(), rel=1e-9)
 
 
 def test_nearest_neighbors_break_ties_by_station_text(spark):

@@ -11,8 +11,10 @@ from fjallstat.jobs import climate, ingest, streams
 from fjallstat.plans import climate as cl
 from fjallstat.plans import quality as qc
 from fjallstat.schemas import PARSED_READINGS, RAW_LINES, READINGS
+from fjallstat.sources import store
 from fjallstat.sources.tables import Tables
 from fjallstat.streaming import readings as sr
+from fjallstat.streaming import sinks
 from fjallstat.streaming.sources import parquet_stream
 from tests.oracle import assert_rows_match
 
@@ -64,6 +66,46 @@ def test_stream_job_equals_batch_job(spark, data_root, scale, name, batch_job):
     assert_rows_match(_rows(getattr(streams, name)(spark, data_dir)), _rows(batch_job(spark, data_dir)))
 
 
+@pytest.mark.parametrize(
+    "name,table,batch_job",
+    [
+        ("stream_monthly_warm_counts", "temperature_readings", climate.monthly_warm_reading_counts),
+        ("stream_daily_precipitation_totals", "precipitation_readings", climate.daily_precipitation_totals),
+        ("stream_daily_temperature_range", "temperature_readings", climate.daily_temperature_range),
+        ("stream_ingest_temperature_lines", "raw_lines", ingest.ingest_temperature_lines),
+    ],
+)
+def test_stream_job_reads_a_table_of_part_files(spark, sf001, scratch, name, table, batch_job):
+    _split_copy(f"{sf001}/{table}.parquet", f"{scratch}/{table}.parquet", 3)
+    streamed = _rows(getattr(streams, name)(spark, scratch))
+    assert streamed
+    assert_rows_match(streamed, _rows(batch_job(spark, sf001)))
+
+
+def test_stream_of_a_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        streams.stream_monthly_warm_counts(spark, scratch)
+
+
+def test_an_overwrite_cut_off_by_a_crash_loses_no_rows(spark, scratch, monkeypatch):
+    path, schema = f"{scratch}/table", "id long, n long, year int"
+    write = sinks.upsert_by_key(path, ["id"], "year")
+    write(spark.createDataFrame([(1, 1, 2000), (2, 1, 2000), (3, 1, 2001)], schema), 0)
+    second = spark.createDataFrame([(2, 2, 2000)], schema)
+
+    def crash(rows, path, partition_col):
+        shutil.rmtree(f"{path}/{partition_col}=2000")
+        raise RuntimeError("stopped while overwriting")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_overwrite_partitions", crash)
+        with pytest.raises(RuntimeError):
+            write(second, 1)
+    write(second, 1)
+    stored = spark.read.parquet(path).select("id", "n", "year").collect()
+    assert sorted(map(tuple, stored)) == [(1, 1, 2000), (2, 2, 2000), (3, 1, 2001)]
+
+
 def test_stateful_streams_survive_restart(spark, sf01, scratch):
     """Four batches, with a stop and restart after the second; late rows update old days."""
     files = _split_copy(f"{sf01}/temperature_readings.parquet", f"{scratch}/src", 4)
