@@ -69,8 +69,11 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
 
     Both inputs have station, latitude, longitude.  Columns: station,
     neighbor, km.  The probe side is expanded to its 27 neighbouring cells
-    and equi-joined on the cell with the build side.
+    and equi-joined on the cell with the build side.  A dense cell is dealt
+    over as many tasks as the session runs at once: each probe row goes to
+    one of them, and the build side, a register, is repeated for each.
     """
+    tasks = probe.sparkSession.sparkContext.defaultParallelism
     if radius_km >= math.pi * EARTH_RADIUS_KM:
         chord = 2.0
     else:
@@ -89,7 +92,9 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
             (F.col("_cx") + F.col("_dx")).alias("_kx"),
             (F.col("_cy") + F.col("_dy")).alias("_ky"),
             (F.col("_cz") + F.col("_dz")).alias("_kz"),
+            F.pmod(F.xxhash64("station"), F.lit(tasks)).cast("int").alias("_deal"),
         )
+        .repartition(tasks, "_kx", "_ky", "_kz", "_deal")
     )
     b = _cells(build, side).select(
         F.col("station").alias("neighbor"),
@@ -98,8 +103,9 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
         F.col("_cx").alias("_kx"),
         F.col("_cy").alias("_ky"),
         F.col("_cz").alias("_kz"),
+        F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("_deal"),
     )
-    joined = p.join(b, on=["_kx", "_ky", "_kz"], how="inner")
+    joined = p.join(b, on=["_kx", "_ky", "_kz", "_deal"], how="inner")
     if not include_self:
         joined = joined.where(F.col("station") != F.col("neighbor"))
     km = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_blat"), F.col("_blon"))

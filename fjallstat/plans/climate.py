@@ -120,12 +120,13 @@ def monthly_mean_temperature(temps: DataFrame, first: int = 1960, last: int = 20
     station-day.  Columns: year, month, station, avg_temp; avg_temp
     descending, then the keys.
     """
+    return _monthly_means(temps, first, last).orderBy(F.desc("avg_temp"), "year", "month", "station")
+
+
+def _monthly_means(temps: DataFrame, first: int, last: int) -> DataFrame:
     days = daily_range(_in_range(temps, first, last))
-    return (
-        days.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "station")
-        .agg(exact_mean("midrange").alias("avg_temp"))
-        .orderBy(F.desc("avg_temp"), "year", "month", "station")
-    )
+    by_month = days.groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "station")
+    return by_month.agg(exact_mean("midrange").alias("avg_temp"))
 
 
 def monthly_temperature_anomalies(temps: DataFrame, first: int = 1960, last: int = 2014) -> DataFrame:
@@ -133,7 +134,7 @@ def monthly_temperature_anomalies(temps: DataFrame, first: int = 1960, last: int
 
     Columns: station, year, month, avg_temp, climatology, anomaly.
     """
-    means = monthly_mean_temperature(temps, first, last)
+    means = _monthly_means(temps, first, last)
     clim = means.groupBy("station", "month").agg(F.avg("avg_temp").alias("climatology"))
     return (
         means.join(clim, ["station", "month"])
@@ -457,11 +458,11 @@ def regional_daily_extremes(temps: DataFrame, region_stations: DataFrame) -> Dat
         .groupBy("region", "date", "station")
         .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     )
-    lows = extreme_rows(per_station.select("region", "date", "station", F.col("lo").alias("value")), ["region", "date"], "value", "min")
-    highs = extreme_rows(per_station.select("region", "date", "station", F.col("hi").alias("value")), ["region", "date"], "value", "max")
-    return lows.select("region", "date", F.lit("min").alias("kind"), "value", "station").unionByName(
-        highs.select("region", "date", F.lit("max").alias("kind"), "value", "station")
-    )
+    low = F.struct(F.lit("min").alias("kind"), F.col("lo").alias("value"), F.col("lo").alias("_order"))
+    high = F.struct(F.lit("max").alias("kind"), F.col("hi").alias("value"), (-F.col("hi")).alias("_order"))
+    both = per_station.select("region", "date", "station", F.inline(F.array(low, high)))
+    extremes = extreme_rows(both, ["region", "date", "kind"], "_order", "min")
+    return extremes.select("region", "date", "kind", "value", "station")
 
 
 __all__ = [

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fjallstat.jobs import climate as climate_jobs
 from fjallstat.jobs import company as company_jobs
+from fjallstat.operators.positions import pairs_within
 from fjallstat.plans import climate, company
 from fjallstat.plans import forecast as fc
 from fjallstat.sources.tables import Tables
@@ -102,3 +104,18 @@ def test_from_1950_means_equal_from_1960_means_after_1960(t):
     a = {(r.year, r.month, r.station): r.avg_temp for r in climate.monthly_mean_temperature(t.temperature, 1950).collect()}
     b = {(r.year, r.month, r.station): r.avg_temp for r in climate.monthly_mean_temperature(t.temperature, 1960).collect()}
     assert {k: v for k, v in a.items() if k[0] >= 1960} == b
+
+
+def test_pairs_of_a_dense_register_come_from_many_tasks(spark):
+    # Made-up register: 600 stations in one cell.
+    rows = [(f"s{i}", 60 + i % 30 / 100, 15 + i // 30 / 100) for i in range(600)]
+    points = spark.createDataFrame(rows, "station string, latitude double, longitude double")
+    pairs = pairs_within(points, points, 13_000.0)
+    shares = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in shares) == 600 * 599
+    assert len(shares) > 1 and max(r["count"] for r in shares) < 600 * 599 * 0.8
+
+
+def test_regional_extremes_read_the_readings_once(spark, sf001):
+    files = re.findall(r"Location: \S+ ?\S*?(\w+)\.parquet", plan(climate_jobs.regional_daily_extremes(spark, sf001)))
+    assert files.count("temperature_readings") == 1
