@@ -28,7 +28,7 @@ def texts():
         1: first, 2: first, 3: edited(first, 75), 4: edited(first, 50), 5: second, 6: edited(second, 12),
         7: None, 8: "", 9: " \n\t", 10: "one two", 11: "one  two\n", 12: "a b c d e a b c d e x",
         13: prose(4, 100) + "\n" + passage, 14: prose(5, 20_000), 15: "é ß é ß é ß é ß é ß é ß", 16: "line\nline\n#$ x\nline",
-    }  # fmt: off
+    }
 
 
 @pytest.fixture(scope="module")
