@@ -39,7 +39,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = 5, c
     get their rows.
     """
     found = docs.select("doc_id", _leaks(benchmark, least_run, coverage).alias("leaks"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    # A plain explode would add a filter on its input, for which Spark searches every text a second time.
+    each = found.select("doc_id", F.explode_outer("leaks").alias("leak")).where("leak IS NOT NULL")
+    return each.select("doc_id", "leak.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = 5, coverage: float = 0.5) -> DataFrame:
