@@ -9,6 +9,7 @@ leak, also when its passages stand in another order or far apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fjallstat.llm.words import ngram_hashes, utf8_texts, word_hashes
 
-#: Benchmark items that a task holds at a time; a larger benchmark is compared in several portions.
-ITEMS_AT_A_TIME = 20_000
+#: Bytes of benchmark text that a task holds; a larger benchmark is searched for in several portions.
+PORTION_BYTES = 16_000_000
 
 _TILE = pa.struct([("document", pa.int32()), ("item", pa.int32()), ("words", pa.int32())])
 _LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(_TILE))]))
@@ -38,30 +39,32 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = 5, c
     are one item, named by their smallest item_id.  Repeated documents each
     get their rows.
     """
-    found = docs.select("doc_id", _leaks(benchmark, least_run, coverage).alias("leaks"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    found = [docs.select("doc_id", leaks.alias("leaks")) for leaks in _searches(benchmark, least_run, coverage)]
+    return reduce(DataFrame.union, found).select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_run: int = 5, coverage: float = 0.5) -> DataFrame:
     """The documents without benchmark passages, with their columns as they were."""
-    return docs.where(F.size(_leaks(benchmark, least_run, coverage)) == 0)
+    for number, leaks in enumerate(_searches(benchmark, least_run, coverage)):
+        # What one portion leaves is written before the next one, so that no task holds two of them.
+        docs = (docs.checkpoint() if number else docs).where(F.size(leaks) == 0)
+    return docs
 
 
-def _leaks(benchmark: DataFrame, least_run: int, coverage: float) -> Column:
-    """For each document, the items that its text covers.
+def _searches(benchmark: DataFrame, least_run: int, coverage: float) -> Iterator[Column]:
+    """For each portion of the items, those that a document's text covers.
 
-    The items are dealt into portions of bounded size, each sent to the
-    tasks once, so the documents are neither shuffled nor joined.
+    A portion is of bounded size and sent to the tasks once, so the documents
+    are neither shuffled nor joined.
     """
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    portions = max(1, -(-items.count() // ITEMS_AT_A_TIME))
+    held = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    portions = 1 + held // PORTION_BYTES
     dealt = items.withColumn("portion", F.pmod(F.xxhash64("text"), F.lit(portions)))
-    found = []
     for portion in range(portions):
-        held = [(row["item_id"], row["text"].encode()) for row in dealt.where(F.col("portion") == portion).collect()]
-        shared = benchmark.sparkSession.sparkContext.broadcast(held)
-        found.append(_tiling_udf(shared, least_run, coverage)(F.col("text")))
-    return found[0] if portions == 1 else F.concat(*found)
+        rows = dealt.where(F.col("portion") == portion).collect()
+        shared = benchmark.sparkSession.sparkContext.broadcast([(row["item_id"], row["text"].encode()) for row in rows])
+        yield _tiling_udf(shared, least_run, coverage)(F.col("text"))
 
 
 def _tiling_udf(shared, least_run: int, coverage: float):
@@ -101,23 +104,35 @@ class BenchmarkItems:
             if len(words) < length:
                 continue
             runs = ngram_hashes(words, length)
-            first = np.searchsorted(seeds, runs)
-            hits = np.flatnonzero(seeds[np.minimum(first, len(seeds) - 1)] == runs)
+            hits = np.flatnonzero(seeds[np.minimum(np.searchsorted(seeds, runs), len(seeds) - 1)] == runs)
             if len(hits) == 0:
                 continue
-            first = first[hits]
-            number = np.searchsorted(seeds, runs[hits], side="right") - first
-            places = np.repeat(hits, number)
-            entries = np.repeat(first - np.concatenate([[0], np.cumsum(number)[:-1]]), number) + np.arange(number.sum())
-            for own in np.unique(item[entries]):
-                mine = item[entries] == own
-                tiles = greedy_tiles(places[mine], at[entries[mine]], length)
-                covered = sum(tile["words"] for tile in tiles) / len(self.words[own])
+            hits = hits[np.argsort(runs[hits], kind="stable")]
+            shared, first, number = np.unique(runs[hits], return_index=True, return_counts=True)
+            begin, end = np.searchsorted(seeds, shared), np.searchsorted(seeds, shared, side="right")
+            run = np.repeat(np.arange(len(shared)), end - begin)
+            entries = _ranges(begin, end - begin)
+            order = np.lexsort((at[entries], item[entries]))
+            run, entries = run[order], entries[order]
+            for own in np.split(np.arange(len(entries)), np.flatnonzero(np.diff(item[entries])) + 1):
+                name, places = item[entries[own[0]]], at[entries[own]]
+                # Tiles cover no more of an item than the shared runs do, which a common phrase alone ends here.
+                most = length + np.minimum(np.diff(places), length).sum()
+                if most < coverage * len(self.words[name]):
+                    continue
+                times = number[run[own]]
+                tiles = greedy_tiles(hits[_ranges(first[run[own]], times)], np.repeat(places, times), length)
+                covered = sum(tile["words"] for tile in tiles) / len(self.words[name])
                 if covered >= coverage:
-                    out.append({"item_id": self.names[own], "coverage": covered, "tiles": tiles})
+                    out.append({"item_id": self.names[name], "coverage": covered, "tiles": tiles})
         return out
 
 
+def _ranges(first: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """`number` integers counted up from each `first`, one range after the other."""
+    return np.repeat(first - np.cumsum(number) + number, number) + np.arange(number.sum())
+
+
 def greedy_tiles(document: np.ndarray, item: np.ndarray, least: int) -> list[dict]:
     """Tiles from the places where runs of `least` words match.
 

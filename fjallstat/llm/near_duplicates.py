@@ -18,7 +18,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjallstat.llm.components import connected_components
@@ -57,12 +57,13 @@ def near_duplicate_classes(
     Returns doc_id, class_id (the smallest doc_id of the documents that hang
     together by links), n_links (long; the other documents at or above the
     threshold, copies included), text_class (long; equal for equal word
-    sequences) and text_key (xxhash64 of the text), one row for each row of
+    sequences), text_key (xxhash64 of the text) and kept (true for the row that
+    stands for its group, and for its exact repeats), one row for each row of
     `docs`.
 
     Null and blank texts have no words; they are copies of each other and
     link to nothing else.  Texts shorter than an n-gram count as one n-gram.
-    Repeated rows count as documents of their own.  A class without any
+    Repeated rows count as documents of their own.  A group without any
     doc_id has a null class_id.  Other columns of `docs` are not read.
     """
     bands, rows = band_shape(threshold, recall)
@@ -71,7 +72,9 @@ def near_duplicate_classes(
         .mapInArrow(_signer(size, bands, rows), "doc_id long, text_key long, text_class long, bands array<long>")
         .checkpoint()
     )
-    classes = signed.groupBy("text_class").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    classes = signed.groupBy("text_class").agg(
+        F.min("doc_id").alias("first_id"), _key_of_first("text_key", "doc_id").alias("first_key"), F.count("*").alias("copies")
+    )
 
     families = connected_components(_candidate_links(signed))
     compared = _compare(docs, signed, classes, families, size, threshold).checkpoint()
@@ -83,27 +86,35 @@ def near_duplicate_classes(
         .join(groups.withColumnRenamed("node", "text_class"), "text_class", "left")
         .withColumn("component", F.coalesce("component", "text_class"))
     )
-    heads = found.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    heads = found.groupBy("component").agg(
+        F.min("first_id").alias("class_id"), _key_of_first("first_key", "first_id").alias("kept_key")
+    )
     found = (
         found.join(heads, "component")
-        .select("text_class", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("text_class", "class_id", "kept_key", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         .checkpoint()
     )
-    return signed.join(found, "text_class").select("doc_id", "class_id", "n_links", "text_class", "text_key")
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("kept_key"))
+    return signed.join(found, "text_class").select("doc_id", "class_id", "n_links", "text_class", "text_key", kept.alias("kept"))
+
+
+def _key_of_first(key: str, doc_id: str) -> Column:
+    """The text key that goes with the smallest doc_id, or the smallest key if no row has a doc_id."""
+    return F.coalesce(F.min_by(key, doc_id), F.min(key))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """The documents without their near duplicates: the smallest doc_id of each group stays.
 
     All columns of `docs` are kept.  Of rows that repeat a doc_id and its
-    text, one stays.  Rows without a doc_id can't be compared by it: of each
-    of their texts, one stays.
+    text, one stays.  A row without a doc_id stays only if its whole group
+    has none, and then one of them does.
     """
-    dropped = near_duplicate_classes(docs, size, threshold, recall).where("doc_id <> class_id")
-    dropped = dropped.select("doc_id", F.col("text_key").alias("near_duplicate_text_key")).distinct()
-    rows = docs.withColumn("near_duplicate_text_key", F.xxhash64("text"))
-    keys = ["doc_id", "near_duplicate_text_key"]
-    return rows.join(dropped, keys, "left_anti").dropDuplicates(keys).select(docs.columns)
+    classes = near_duplicate_classes(docs, size, threshold, recall)
+    dropped = classes.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key")).distinct()
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("text_key") == F.col("dropped_key"))
+    return rows.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text_key"]).select("document.*")
 
 
 def _text_class(text: bytes) -> int:
@@ -173,11 +184,9 @@ def _compare(
         .withColumn("block", F.pmod(F.xxhash64("text_class"), "blocks"))
         .checkpoint()
     )
-    texts = (
-        docs.select("doc_id", "text")
-        .join(members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .mapInArrow(_name_texts, "text_class long, text binary")
-    )
+    named = docs.select("doc_id", "text").join(members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    unnamed = docs.select("doc_id", "text").where("doc_id IS NULL").distinct()
+    texts = named.union(unnamed).mapInArrow(_name_texts, "text_class long, text binary")
     dealt = (
         members.join(texts, "text_class")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))

@@ -76,10 +76,20 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
 def test_one_near_duplicate_stays(docs, empty):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([1, 5, 6, 7, 10, 12, 13, 14, 15, 16, None])
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([1, 5, 6, 7, 10, 12, 13, 14, 15, 16])
     assert near_duplicates.keep_one_of_each(empty).count() == 0
 
 
+def test_near_duplicates_without_or_with_one_doc_id(spark):
+    first, second = prose(30, 200), prose(31, 200)
+    rows = [(None, first), (None, edited(first, 100)), (None, first), (3, second), (3, edited(second, 100)), (4, edited(second, 100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("dropped_id", F.lit(1))
+    found = near_duplicates.near_duplicate_classes(docs).collect()
+    assert [r["n_links"] for r in found] == [2] * 6 and {r["class_id"] for r in found} == {None, 3}
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and Counter(r["doc_id"] for r in kept.collect()) == Counter([None, 3])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(70, 71), (71, 71)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
@@ -109,6 +119,43 @@ def test_leaks_are_found_whole_and_reordered(spark, docs, empty, texts):
     assert decontamination.drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def tiled(text, item, least=5):
+    """Greedy string tiling by comparing every two places: the item's share under tiles."""
+    a, b = text.lower().split(), item.lower().split()
+    least, free_a, free_b, covered = min(least, len(b)), [True] * len(a), [True] * len(b), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and a[i + n] == b[j + n] and free_a[i + n] and free_b[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return covered / len(b)
+        free_a[i : i + n], free_b[j : j + n], covered = [False] * n, [False] * n, covered + n
+
+
+def test_tiles_equal_a_comparison_of_all_places(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    words = [[f"w{n}" for n in random.integers(0, 3, size)] for size in (60, 45, 30, 8, 4)]
+    items = [(i, " ".join(w)) for i, w in enumerate(words)] + [(9, "same " * 12)]
+    texts = [" ".join([*words[0][30:], "x", *words[1][:25], *(["same"] * i), *words[2][i:], *words[0][:20]]) for i in range(0, 24, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    shares = {(d, i): tiled(text, item) for d, text in enumerate(texts) for i, item in items}
+    expected = {pair: pytest.approx(share) for pair, share in shares.items() if share >= 0.5}
+    assert 0 < len(expected) < len(shares)
+    for portion_bytes in (decontamination.PORTION_BYTES, 200):
+        monkeypatch.setattr(decontamination, "PORTION_BYTES", portion_bytes)
+        found = decontamination.benchmark_leaks(docs, benchmark).collect()
+        assert {(r["doc_id"], r["item_id"]): r["coverage"] for r in found} == expected and len(found) == len(expected)
+        one = benchmark.where("item_id IN (1, 9)")
+        kept = decontamination.drop_leaks(docs, one).collect()
+        assert {r["doc_id"] for r in kept} == set(range(len(texts))) - {d for d, i in expected if i in (1, 9)}
+
+
 def test_word_counts_equal_plain_python(docs, empty):
     def counts(text):
         text = text or ""
