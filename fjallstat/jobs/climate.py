@@ -1,4 +1,7 @@
-"""Climate questions over the readings tables of a data folder."""
+"""Climate questions over the readings tables of a data folder.
+
+Years, thresholds and regions named in a job's description are its defaults.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +16,12 @@ from fjallstat.sources.sinks import read_text_result, write_text
 from fjallstat.sources.tables import Tables
 
 
-def annual_temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_temperature_extremes(
+    spark: SparkSession, data_dir: str, *, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Lowest and highest reading per year, 1950-2014, exported as text."""
     t = Tables(spark, data_dir)
-    df = climate.annual_extremes(t.temperature)
+    df = climate.annual_extremes(t.temperature, first_year, last_year)
     return export_text(spark, df, "annual_temperature_extremes", [F.desc("max_temp"), "year"])
 
 
@@ -25,38 +30,50 @@ def annual_extremes_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.annual_extremes_by_station(Tables(spark, data_dir).temperature)
 
 
-def annual_max_temperature_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_max_temperature_stations(
+    spark: SparkSession, data_dir: str, *, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Stations holding each year's highest reading, ties kept, exported as text."""
-    df = climate.annual_extreme_stations(Tables(spark, data_dir).temperature, "max")
+    df = climate.annual_extreme_stations(Tables(spark, data_dir).temperature, "max", first_year, last_year)
     return export_text(spark, df, "annual_max_temperature_stations", [F.desc("value"), "year", "station"])
 
 
-def annual_min_temperature_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_min_temperature_stations(
+    spark: SparkSession, data_dir: str, *, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Stations holding each year's lowest reading, ties kept, exported as text."""
-    df = climate.annual_extreme_stations(Tables(spark, data_dir).temperature, "min")
+    df = climate.annual_extreme_stations(Tables(spark, data_dir).temperature, "min", first_year, last_year)
     return export_text(spark, df, "annual_min_temperature_stations", [F.desc("value"), "year", "station"])
 
 
-def monthly_warm_reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_reading_counts(
+    spark: SparkSession, data_dir: str, *, threshold: float = 10.0, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Readings above 10 degrees per month, 1950-2014, exported as text."""
-    df = climate.monthly_exceedances(Tables(spark, data_dir).temperature, 10.0, inclusive=False)
+    df = climate.monthly_exceedances(Tables(spark, data_dir).temperature, threshold, False, first_year, last_year)
     return export_text(spark, df, "monthly_warm_reading_counts", [F.desc("n_readings"), "year", "month"])
 
 
-def monthly_warm_reading_counts_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_reading_counts_inclusive(
+    spark: SparkSession, data_dir: str, *, threshold: float = 10.0, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Readings at or above 10 degrees per month, 1950-2014."""
-    return climate.monthly_exceedances(Tables(spark, data_dir).temperature, 10.0, inclusive=True)
+    return climate.monthly_exceedances(Tables(spark, data_dir).temperature, threshold, True, first_year, last_year)
 
 
-def monthly_warm_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_station_counts(
+    spark: SparkSession, data_dir: str, *, threshold: float = 10.0, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Distinct stations with a reading above 10 degrees per month, exported as text."""
-    df = climate.monthly_exceeding_stations(Tables(spark, data_dir).temperature, 10.0, inclusive=False)
+    df = climate.monthly_exceeding_stations(Tables(spark, data_dir).temperature, threshold, False, first_year, last_year)
     return export_text(spark, df, "monthly_warm_station_counts", [F.desc("n_stations"), "year", "month"])
 
 
-def monthly_warm_station_counts_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_warm_station_counts_inclusive(
+    spark: SparkSession, data_dir: str, *, threshold: float = 10.0, first_year: int = 1950, last_year: int = 2014
+) -> DataFrame:
     """Distinct stations with a reading at or above 10 degrees per month."""
-    return climate.monthly_exceeding_stations(Tables(spark, data_dir).temperature, 10.0, inclusive=True)
+    return climate.monthly_exceeding_stations(Tables(spark, data_dir).temperature, threshold, True, first_year, last_year)
 
 
 def approx_monthly_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +81,11 @@ def approx_monthly_station_counts(spark: SparkSession, data_dir: str) -> DataFra
     return climate.approx_monthly_exceeding_stations(Tables(spark, data_dir).temperature)
 
 
-def monthly_station_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_station_mean_temperature(
+    spark: SparkSession, data_dir: str, *, first_year: int = 1960, last_year: int = 2014
+) -> DataFrame:
     """Mean daily midrange per station and month, 1960-2014, exported as text."""
-    df = climate.monthly_mean_temperature(Tables(spark, data_dir).temperature, 1960, 2014)
+    df = climate.monthly_mean_temperature(Tables(spark, data_dir).temperature, first_year, last_year)
     return export_text(spark, df, "monthly_station_mean_temperature", [F.desc("avg_temp"), "year", "month", "station"])
 
 
@@ -93,17 +112,21 @@ def screen_stations_heat_and_rain_open(spark: SparkSession, data_dir: str) -> Da
     return climate.screen_stations(t.temperature, t.precipitation, inclusive=False)
 
 
-def regional_monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_monthly_precipitation(
+    spark: SparkSession, data_dir: str, *, region: str = "Valmark", first_year: int = 1993, last_year: int = 2016
+) -> DataFrame:
     """Mean monthly precipitation over the Valmark stations, 1993-2016, exported as text."""
     t = Tables(spark, data_dir)
-    df = climate.regional_monthly_precipitation(t.precipitation, t.region_stations, "Valmark", 1993, 2016)
+    df = climate.regional_monthly_precipitation(t.precipitation, t.region_stations, region, first_year, last_year)
     return export_text(spark, df, "regional_monthly_precipitation", [F.desc("year"), F.desc("month")])
 
 
-def regional_monthly_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_monthly_mean_temperature(
+    spark: SparkSession, data_dir: str, *, region: str = "Valmark", first_year: int = 1960, last_year: int = 2014
+) -> DataFrame:
     """Mean of station monthly means over the Valmark stations, 1960-2014."""
     t = Tables(spark, data_dir)
-    return climate.regional_monthly_mean_temperature(t.temperature, t.region_stations, "Valmark", 1960, 2014)
+    return climate.regional_monthly_mean_temperature(t.temperature, t.region_stations, region, first_year, last_year)
 
 
 def load_region_station_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 The standard forecast is for latitude 58.4274, longitude 14.826 on
 2014-11-04 at eleven times of day, with widths 480 km, 6 days and 3 hours,
-from readings dated strictly before the target date.
+from readings dated strictly before the target date.  The jobs for a single
+place take another one as ``target``.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,57 +16,60 @@ from fjallstat.session import new_folder
 from fjallstat.sources.sinks import format_lines, write_lines
 from fjallstat.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # Width grid scored by the bandwidth selection.
 KM_WIDTHS = (240.0, 480.0, 960.0)
 DAY_WIDTHS = (3.0, 6.0, 12.0)
 HOUR_WIDTHS = (1.5, 3.0, 6.0)
 
 
-def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_features(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Usable readings before the target date with km, days and seconds.
 
-    Also counts the readings left out because their station has no
-    position and logs the count, so a shrinking register shows up before
-    the forecast quietly loses data.
+    Readings of stations without a position are left out.  Their number is
+    the observed metric ``left_out`` of ``forecast_features``, which Spark
+    reports to the session's query listeners when the result is computed, so
+    a shrinking register shows up without a pass of its own.
     """
     t = Tables(spark, data_dir)
-    left_out = fc.unpositioned_counts(t.temperature, t.stations, fc.DEFAULT_TARGET[2])
-    summary = left_out.agg(F.count(F.lit(1)).alias("stations"), F.sum("n_rows").alias("rows")).first()
-    log.info("forecast features: %s readings from %s stations without a position left out", summary["rows"] or 0, summary["stations"])
-    return fc.forecast_features(t.temperature, t.stations).select("station", "date", "seconds", "value", "km", "days")
+    found = fc.forecast_features(t.temperature, t.stations, target.latitude, target.longitude, target.date, on_missing="keep")
+    counted = found.observe("forecast_features", F.count_if(F.col("km").isNull()).alias("left_out"))
+    return counted.where("km IS NOT NULL").select("station", "date", "seconds", "value", "km", "days")
 
 
-def _forecast(spark: SparkSession, data_dir: str, same_day: bool, fraction: float = 1.0) -> DataFrame:
+def _forecast(
+    spark: SparkSession, data_dir: str, same_day: bool, target: fc.Target = fc.Target(), fraction: float = 1.0
+) -> DataFrame:
     t = Tables(spark, data_dir)
-    sums = fc.time_of_day_sums(t.temperature, t.stations, include_target_day=same_day, fraction=fraction)
-    return fc.forecasts_from_sums(sums, fc.Widths(), fc.DEFAULT_HOURS)
+    widths = fc.Widths(target.km, target.days, target.hours)
+    sums = fc.time_of_day_sums(
+        t.temperature, t.stations, target.latitude, target.longitude, target.date, widths, same_day, fraction
+    )
+    return fc.forecasts_from_sums(sums, widths, fc.DEFAULT_HOURS)
 
 
-def kernel_forecast_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def kernel_forecast_sum(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Additive-kernel forecast per hour: hour, prediction."""
-    return _forecast(spark, data_dir, False).select("hour", F.col("sum_prediction").alias("prediction"))
+    return _forecast(spark, data_dir, False, target).select("hour", F.col("sum_prediction").alias("prediction"))
 
 
-def kernel_forecast_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def kernel_forecast_product(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Product-kernel forecast per hour: hour, prediction."""
-    return _forecast(spark, data_dir, False).select("hour", F.col("product_prediction").alias("prediction"))
+    return _forecast(spark, data_dir, False, target).select("hour", F.col("product_prediction").alias("prediction"))
 
 
-def kernel_forecast_sum_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def kernel_forecast_sum_same_day(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Additive-kernel forecast that also uses earlier readings of the target day."""
-    return _forecast(spark, data_dir, True).select("hour", F.col("sum_prediction").alias("prediction"))
+    return _forecast(spark, data_dir, True, target).select("hour", F.col("sum_prediction").alias("prediction"))
 
 
-def kernel_forecast_product_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def kernel_forecast_product_same_day(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Product-kernel forecast that also uses earlier readings of the target day."""
-    return _forecast(spark, data_dir, True).select("hour", F.col("product_prediction").alias("prediction"))
+    return _forecast(spark, data_dir, True, target).select("hour", F.col("product_prediction").alias("prediction"))
 
 
-def compare_kernel_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_kernel_forecasts(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Both forecasts per hour and their difference, from one aggregation."""
-    return fc.compare_forecasts(_forecast(spark, data_dir, False))
+    return fc.compare_forecasts(_forecast(spark, data_dir, False, target))
 
 
 def sampled_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +77,14 @@ def sampled_kernel_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, False, fraction=0.1)
 
 
-def write_forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_forecast_lines(spark: SparkSession, data_dir: str, *, target: fc.Target = fc.Target()) -> DataFrame:
     """Writes ``HH:mm:ss<TAB>prediction`` lines, one folder per kernel.
 
     Returns the lines read back: kernel, line.
     """
-    both = _forecast(spark, data_dir, False)
-    hhmmss = F.format_string("%02d:00:00", F.col("hour"))
     base = new_folder(spark, "forecast_lines")
+    both = _forecast(spark, data_dir, False, target).checkpoint()
+    hhmmss = F.format_string("%02d:00:00", F.col("hour"))
     out = []
     for kernel, col in (("sum", "sum_prediction"), ("product", "product_prediction")):
         lines = format_lines(both.orderBy("hour").select(hhmmss.alias("time"), F.col(col).alias("p")), ["time", "p"])

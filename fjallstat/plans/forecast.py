@@ -53,6 +53,18 @@ class Widths:
     hours: float = 3.0
 
 
+@dataclass(frozen=True)
+class Target:
+    """Place, date and kernel widths (km, days, hours) of a forecast."""
+
+    latitude: float = DEFAULT_TARGET[0]
+    longitude: float = DEFAULT_TARGET[1]
+    date: dt.date = DEFAULT_TARGET[2]
+    km: float = Widths.km
+    days: float = Widths.days
+    hours: float = Widths.hours
+
+
 def usable_readings(temps: DataFrame, positions: DataFrame) -> DataFrame:
     """Readings a forecast may use: a value, a valid time and a positioned station.
 
@@ -66,19 +78,6 @@ def usable_readings(temps: DataFrame, positions: DataFrame) -> DataFrame:
     return r.join(positions, "station", "inner")
 
 
-def unpositioned_counts(temps: DataFrame, stations: DataFrame, target_date: dt.date | str) -> DataFrame:
-    """Readings otherwise usable that are left out because their station has no position.
-
-    Columns: station, n_rows.
-    """
-    r = temps.where(F.col("value").isNotNull() & is_valid_time("time") & (F.col("date") < date_lit(target_date)))
-    return (
-        r.join(positioned_stations(stations).select("station"), "station", "left_anti")
-        .groupBy("station")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-
-
 def forecast_features(
     temps: DataFrame,
     stations: DataFrame,
@@ -97,11 +96,11 @@ def forecast_features(
     slot, repeatably.  With ``include_target_day`` readings on the target
     date are kept as well (the forecast decides per hour which count).
     Readings of stations without a position are left out
-    (``on_missing="drop"``) or fail the job (``on_missing="raise"``).
+    (``on_missing="drop"``), kept with a null km (``"keep"``) or fail the job (``"raise"``).
     Columns: station, date, seconds, value, km, days.
     """
-    if on_missing not in ("drop", "raise"):
-        raise ValueError("on_missing must be 'drop' or 'raise'")
+    if on_missing not in ("drop", "keep", "raise"):
+        raise ValueError("on_missing must be 'drop', 'keep' or 'raise'")
     if fraction < 1.0:
         temps = sample_by_key(temps, ["station", "date", "time"], fraction, seed)
     positions = positioned_stations(stations)
@@ -123,7 +122,7 @@ def forecast_features(
             ),
         )
     else:
-        joined = r.join(positions, "station", "inner")
+        joined = r.join(positions, "station", "left" if on_missing == "keep" else "inner")
     return joined.select("station", "date", "seconds", "value", "km", F.datediff(d, F.col("date")).alias("days"))
 
 

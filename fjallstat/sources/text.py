@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjallstat.schemas import READINGS
+from fjallstat.session import new_folder
+from fjallstat.sources.tables import table_path
 
 
 def read_readings_text(spark: SparkSession, path: str) -> DataFrame:
@@ -51,3 +53,24 @@ def read_temperature_text(spark: SparkSession, path: str) -> DataFrame:
 def read_precipitation_text(spark: SparkSession, path: str) -> DataFrame:
     """Precipitation reading text (mm in the hour before the time) as typed rows."""
     return read_readings_text(spark, path)
+
+
+def tables_from_text(spark: SparkSession, files: dict[str, str], region: str = "Valmark") -> str:
+    """Writes delivered text files as the tables that jobs read; returns the new data folder.
+
+    ``files`` gives the path of a text file, or of a folder of them, for each
+    of temperature_readings, precipitation_readings, stations and
+    region_stations.  A station list names no region, so ``region`` does.
+    """
+    readers = {
+        "temperature_readings": read_temperature_text,
+        "precipitation_readings": read_precipitation_text,
+        "stations": read_stations_text,
+        "region_stations": lambda s, path: read_station_list_text(s, path).select(F.lit(region).alias("region"), "station"),
+    }
+    if unknown := files.keys() - readers.keys():
+        raise ValueError(f"no text format for {sorted(unknown)}; known are {sorted(readers)}")
+    folder = new_folder(spark, "tables-from-text")
+    for name, path in files.items():
+        readers[name](spark, path).write.parquet(table_path(folder, name))
+    return folder

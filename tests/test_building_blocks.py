@@ -87,6 +87,39 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
     assert "max_temp" in capsys.readouterr().out
 
 
+def test_command_line_forecasts_another_target_from_text(spark, tmp_path):
+    from fjallstat.__main__ import main
+
+    # Readings and positions made up for the test: both stations are equally far from the target.
+    (tmp_path / "readings.csv").write_text("1;2012-05-01;12:00:00;10.0;G\n2;2012-05-01;12:00:00;20.0;G\n2;2012-05-03;12:00:00;90.0;G\n")
+    (tmp_path / "stations.csv").write_text("1;West;2;60.0;14.0\n2;East;2;60.0;16.0\n")
+    text = ["--text", f"temperature_readings={tmp_path}/readings.csv", "--text", f"stations={tmp_path}/stations.csv"]
+    place = ["--set", "latitude=60", "--set", "longitude=15", "--set", "date=2012-05-02"]
+    assert main(["kernel_forecast_product", *text, *place, "--out", f"{tmp_path}/forecast"]) == 0
+    rows = spark.read.parquet(f"{tmp_path}/forecast").collect()
+    assert len(rows) == 11 and all(r["prediction"] == pytest.approx(15.0) for r in rows)
+    with pytest.raises(SystemExit):
+        main(["kernel_forecast_product", *text, "--set", "planet=2"])
+
+
+def test_command_line_sets_years_and_threshold(spark, sf001, tmp_path):
+    from fjallstat.__main__ import main
+
+    chosen = ["--set", "threshold=20", "--set", "first_year=2000", "--set", "last_year=2001"]
+    assert main(["monthly_warm_reading_counts", sf001, *chosen, "--out", f"{tmp_path}/counts"]) == 0
+    found = spark.read.parquet(f"{tmp_path}/counts").groupBy().sum("n_readings").first()[0]
+    assert found == Tables(spark, sf001).temperature.where("value > 20 AND year(date) IN (2000, 2001)").count() > 0
+
+
+def test_readings_without_a_position_are_counted_in_the_same_pass(spark, sf001):
+    from fjallstat.jobs import forecast
+
+    plan = forecast.forecast_features(spark, sf001)
+    t = Tables(spark, sf001)
+    assert plan.count() == fc.forecast_features(t.temperature, t.stations).count() > 0
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("CollectMetrics") == 1
+
+
 def test_text_export_round_trips_dates_and_nulls(spark, data_root):
     from fjallstat.plans import climate
     from fjallstat.session import new_folder
