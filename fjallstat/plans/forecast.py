@@ -34,7 +34,7 @@ from fjallstat.functions.kernels import gaussian, hour_distance
 from fjallstat.functions.timeparse import date_lit, is_valid_time, seconds_of_day
 from fjallstat.operators.positions import pairs_within, positioned_stations
 from fjallstat.operators.sampling import sample_by_key
-from fjallstat.session import work_root
+from fjallstat.session import new_folder, work_root
 
 # Forecast hours: 00:00, then 04:00 to 22:00 every two hours.
 DEFAULT_HOURS = (0, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22)
@@ -245,14 +245,11 @@ def multi_target_forecasts(
 
     ``targets`` has target_id, latitude, longitude and either a ``date``
     column or one shared ``target_date``; each target uses readings dated
-    strictly before its date.  Readings collapse to sums per (station, time
-    of day, target date) with the day weights folded in, then to sums per
-    (station, target date, hour, widths), so the readings are scanned once
-    and never paired with targets.  The distinct target dates are few (one
-    per forecast day asked for), and each reading is expanded only to the
-    dates it precedes.  The targets (small, one row per place and date)
-    are checkpointed once, since several steps read them.  The
-    per-(station, date, hour, widths) sums are
+    strictly before its date.  Readings are scanned once, never paired with
+    targets, and collapse to sums per (station, time of day, target date).
+    A reading is added only to its next target date and to those near enough
+    for a day weight above 0; running totals carry it on to later dates (see
+    :func:`_dates_ahead`).  The sums per (station, date, hour, widths) are
     register-sized and checkpointed, so both of their consumers read them
     instead of rescanning the readings.  Every (target, hour, widths)
     combination gets a row.  Columns: target_id, date, hour, width_km,
@@ -267,27 +264,33 @@ def multi_target_forecasts(
             raise ValueError("targets need a date column or a target_date")
         targets = targets.select("target_id", "latitude", "longitude", date_lit(target_date).alias("td"))
     targets = targets.checkpoint()
-    target_dates = [r.td for r in targets.select("td").distinct().collect()]
-    if not target_dates:
+    first, last, n_dates = targets.agg(F.min("td"), F.max("td"), F.count_distinct("td")).first()
+    if not n_dates:
         id_type = targets.schema["target_id"].dataType
         fields = [T.StructField("target_id", id_type), T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType())]
         fields += [T.StructField(c, T.DoubleType()) for c in ("width_km", "width_days", "width_hours", "sum_prediction", "product_prediction")]
         return spark.createDataFrame([], T.StructType(fields))
-    latest = max(target_dates)
+    in_order = Window.orderBy("td")
+    # One row per calendar day at most, however many targets there are.
+    dates = targets.where("td IS NOT NULL").select("td").distinct().select(
+        "td", F.row_number().over(in_order).alias("no"), F.lag("td").over(in_order).alias("previous")
+    )
+    targets = targets.join(dates.select("td", "no"), "td", "left")
     positions = positioned_stations(stations).checkpoint()
-    rows = temps.where((F.col("date") < F.lit(latest)) & F.col("value").isNotNull() & F.col("time").isNotNull())
+    rows = temps.where((F.col("date") < F.lit(last)) & F.col("value").isNotNull() & F.col("time").isNotNull())
     rows = rows.join(positions.select("station"), "station", "left_semi")
-    if len(target_dates) == 1:
-        rows = rows.withColumn("td", F.lit(target_dates[0]))
-    else:
-        dates = F.array(*[F.lit(x) for x in sorted(target_dates)])
-        rows = rows.withColumn("td", F.explode(F.filter(dates, lambda x: F.col("date") < x)))
-    days = F.datediff(F.col("td"), F.col("date"))
-    aggs = [F.count(F.lit(1)).cast("double").alias("N"), F.sum("value").alias("Y")]
+    ahead = _dates_ahead(dates, math.ceil(max(day_widths) * math.sqrt(UNDERFLOW_EXPONENT)))
+    only_first = F.array(F.struct(F.lit(1).alias("no"), F.lit(first).alias("td")))
+    rows = rows.join(ahead, "date", "left").select(
+        "station", "date", "time", "value", F.posexplode(F.coalesce("ahead", only_first)).alias("later", "target")
+    )
+    days = F.datediff("target.td", "date")
+    is_next = F.col("later") == 0
+    aggs = [F.sum(F.when(is_next, 1.0).otherwise(0.0)).alias("N"), F.sum(F.when(is_next, F.col("value")).otherwise(0.0)).alias("Y")]
     for i, wd in enumerate(day_widths):
         kd = gaussian(days, wd)
         aggs += [F.sum(kd).alias(f"_kn{i}"), F.sum(kd * F.col("value")).alias(f"_ky{i}")]
-    per_time = rows.groupBy("station", "td", "time").agg(*aggs).where(is_valid_time("time"))
+    per_time = rows.groupBy("station", F.col("target.no").alias("no"), "time").agg(*aggs).where(is_valid_time("time"))
     by_hour = F.array(*[F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh")) for h in hours for wh in hour_widths])
     expanded = per_time.select("*", seconds_of_day("time").alias("seconds"), F.explode(by_hour).alias("hw")).select(
         "*", "hw.*"
@@ -313,26 +316,27 @@ def multi_target_forecasts(
             for i, wd in enumerate(day_widths)
         ]
     )
+    by_date = expanded.groupBy("station", "no", "hour", "wh").agg(*sh_aggs)
+    day_weighted = [c for c in by_date.columns if c.startswith(("_g", "_p"))]
     station_hour = (
-        expanded.groupBy("station", "td", "hour", "wh")
-        .agg(*sh_aggs)
-        .select("station", "td", "hour", "wh", "Ys", "Ns", F.explode(per_width).alias("w"))
-        .select("station", "td", "hour", "wh", "Ys", "Ns", "w.*")
+        _carried_on(by_date, ["station", "hour", "wh"], ["Ys", "Ns", "_h1", "_h2"], day_weighted, n_dates)
+        .select("station", "no", "hour", "wh", "Ys", "Ns", F.explode(per_width).alias("w"))
+        .select("station", "no", "hour", "wh", "Ys", "Ns", "w.*")
         .checkpoint()
     )
-    global_terms = station_hour.groupBy("td", "hour", "wh", "wd").agg(F.sum("G1").alias("GN"), F.sum("G2").alias("GD"))
+    global_terms = station_hour.groupBy("no", "hour", "wh", "wd").agg(F.sum("G1").alias("GN"), F.sum("G2").alias("GD"))
 
     reach = max(km_widths) * math.sqrt(UNDERFLOW_EXPONENT)
     probe = targets.select(F.col("target_id").alias("station"), "latitude", "longitude").distinct()
     pairs = pairs_within(probe, positions, reach, include_self=True).select(
         F.col("station").alias("target_id"), F.col("neighbor").alias("station"), "km"
     )
-    pairs = pairs.join(targets.select("target_id", "td"), "target_id")
+    pairs = pairs.join(targets.select("target_id", "no"), "target_id")
     kms = F.array(*[F.lit(float(w)) for w in km_widths])
     paired = pairs.withColumn("wkm", F.explode(kms)).withColumn("kp", gaussian(F.col("km"), F.col("wkm")))
     near = (
-        paired.join(station_hour, ["station", "td"])
-        .groupBy("target_id", "td", "hour", "wh", "wd", "wkm")
+        paired.join(station_hour, ["station", "no"])
+        .groupBy("target_id", "no", "hour", "wh", "wd", "wkm")
         .agg(
             F.sum(F.col("kp") * F.col("Ys")).alias("PN"),
             F.sum(F.col("kp") * F.col("Ns")).alias("PD"),
@@ -349,9 +353,9 @@ def multi_target_forecasts(
             for wk in km_widths
         ]
     )
-    grid = targets.select("target_id", "td", F.explode(grid_combos).alias("c")).select("target_id", "td", "c.*")
-    keys = ["target_id", "td", "hour", "wh", "wd", "wkm"]
-    joined = grid.join(near, keys, "left").join(global_terms, ["td", "hour", "wh", "wd"], "left")
+    grid = targets.select("target_id", "td", "no", F.explode(grid_combos).alias("c")).select("target_id", "td", "no", "c.*")
+    keys = ["target_id", "no", "hour", "wh", "wd", "wkm"]
+    joined = grid.join(near, keys, "left").join(global_terms, ["no", "hour", "wh", "wd"], "left")
     zero = F.lit(0.0)
     has_data = F.col("GD").isNotNull()
     return joined.select(
@@ -370,6 +374,38 @@ def multi_target_forecasts(
     )
 
 
+def _dates_ahead(dates: DataFrame, reach: int) -> DataFrame:
+    """For each calendar day, the target dates that readings of that day are added to.
+
+    These are the next target date and all others within ``reach`` days.
+    ``dates`` has td, no (counted from 1 in order) and previous.  Days before
+    the first row's reach have no row.  The table is written and read again,
+    so that Spark knows its size when it joins it to the readings.
+    Columns: date, ahead (array of no and td, ascending).
+    """
+    since = F.least(F.date_sub("td", reach), "previous")
+    days = dates.select(F.explode(F.sequence(since, F.date_sub("td", 1))).alias("date"), F.struct("no", "td").alias("target"))
+    folder = new_folder(dates.sparkSession, "target-dates")
+    days.groupBy("date").agg(F.sort_array(F.collect_list("target")).alias("ahead")).write.parquet(folder)
+    return dates.sparkSession.read.parquet(folder)
+
+
+def _carried_on(sums: DataFrame, keys: list[str], running: list[str], own: list[str], n_dates: int) -> DataFrame:
+    """Sums per target date number ``no``, with those in ``running`` added up over all dates so far.
+
+    A date without new readings gets the totals of the date before, and 0 in
+    the columns ``own``.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.coalesce(F.lead("no").over(in_order), F.lit(n_dates + 1))
+    totals = sums.select(*keys, "no", *own, *[F.sum(c).over(so_far).alias(c) for c in running], following.alias("following"))
+    carried = totals.withColumn("at", F.explode(F.sequence(F.col("no"), F.col("following") - 1)))
+    return carried.select(
+        *keys, F.col("at").alias("no"), *running, *[F.when(F.col("at") == F.col("no"), F.col(c)).otherwise(0.0).alias(c) for c in own]
+    )
+
+
 def station_targets(stations: DataFrame) -> DataFrame:
     """Every positioned station as a forecast target: target_id, latitude, longitude."""
     return positioned_stations(stations).select(F.col("station").alias("target_id"), "latitude", "longitude")

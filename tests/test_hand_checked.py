@@ -7,6 +7,7 @@ a visible answer.
 """
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,36 @@ def test_multi_target_engine_equals_single_target(spark, temps, stations):
         assert many[h].product_prediction == pytest.approx(one[h].product_prediction, rel=1e-12)
 
 
+def test_many_target_dates_equal_a_plain_sum(spark, stations):
+    start, places = dt.date(2010, 1, 1), {r.station: (r.latitude, r.longitude) for r in stations.collect()}
+    readings = [
+        (station, start + dt.timedelta(days=17 * n % 1900), f"{n % 24:02d}:00:00", float(n % 31 - 10), "G")
+        for n in range(400)
+        for station in sorted(places)[: 1 + n % 2]
+    ]
+    temps = spark.createDataFrame(readings, "station string, date date, time string, value double, quality string")
+    # A year of dates, and two that lie further apart than any day weight reaches.
+    dates = [start + dt.timedelta(days=d) for d in (*range(300, 665), 1200, 1800)]
+    targets = spark.createDataFrame(
+        [("t", 58.4274, 14.826, d) for d in [*dates, None]], "target_id string, latitude double, longitude double, date date"
+    )
+    found = {(r.date, r.hour): r for r in fc.multi_target_forecasts(temps, stations, targets, hours=(12,)).collect()}
+    assert len(found) == len(dates) + 1
+    assert found[None, 12].sum_prediction is None and found[None, 12].product_prediction is None
+    km = {r.station: r.km for r in fc.forecast_features(temps, stations, target_date="2030-01-01").collect()}
+    for date in dates:
+        sums = [0.0] * 4
+        for station, day, time, value, _ in readings:
+            if day < date and station in km:
+                distances = km[station] / 480, (date - day).days / 6, abs(int(time[:2]) - 12) / 3
+                weights = [math.exp(-(x * x)) for x in distances]
+                total, product = math.fsum(weights), math.prod(weights)
+                sums = [s + x for s, x in zip(sums, (total * value, total, product * value, product), strict=True)]
+        assert found[date, 12].sum_prediction == pytest.approx(sums[0] / sums[1], rel=1e-9)
+        if sums[3] > 1e-300:
+            assert found[date, 12].product_prediction == pytest.approx(sums[2] / sums[3], rel=1e-9)
+
+
 def test_forecast_without_history_is_null(spark, temps, stations):
     feats = fc.forecast_features(temps, stations, target_date="1900-01-01")
     out = rows(fc.kernel_forecasts(feats))
