@@ -13,11 +13,6 @@ def gaussian(distance: Column, width: float | Column) -> Column:
     return F.exp(-(x * x))
 
 
-def day_distance(date: Column, target: Column) -> Column:
-    """Whole days between a date and the target date, as a non-negative int."""
-    return F.abs(F.datediff(target, date))
-
-
 def hour_distance(seconds: Column, hour: Column) -> Column:
     """Hours between a time of day (seconds since midnight) and a forecast hour, with no wrap past midnight."""
     return F.abs(hour * 3600 - seconds) / 3600.0

@@ -215,24 +215,29 @@ def run_climate_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The questions: annual extremes (with the stations holding them), warm
     readings and warm stations per month, monthly station means, the heat
-    and rain screen, and the regional monthly precipitation.  Returns one
-    row per written result: question, name, folder, n_rows.
+    and rain screen, and the regional monthly precipitation.  Each readings
+    table is read once, into a summary of station-days that all questions
+    use.  Returns one row per written result: question, name, folder, n_rows.
     """
     t = Tables(spark, data_dir)
-    temps, precip = t.temperature, t.precipitation
+    base, summary = new_folder(spark, "climate_questions"), new_folder(spark, "station_days")
+    climate.station_day_summary(t.temperature).write.parquet(f"{summary}/temperature")
+    climate.daily_totals(t.precipitation).write.parquet(f"{summary}/precipitation")
+    days = spark.read.parquet(f"{summary}/temperature")
+    temps = climate.extreme_readings(days)
+    precip = spark.read.parquet(f"{summary}/precipitation").withColumnRenamed("total_mm", "value")
     results = [
-        (1, "annual_temperature_extremes", climate.annual_extremes(temps), [F.desc("max_temp"), "year"]),
-        (1, "annual_max_temperature_stations", climate.annual_extreme_stations(temps, "max"), [F.desc("value"), "year", "station"]),
-        (1, "annual_min_temperature_stations", climate.annual_extreme_stations(temps, "min"), [F.desc("value"), "year", "station"]),
-        (2, "monthly_warm_reading_counts", climate.monthly_exceedances(temps), [F.desc("n_readings"), "year", "month"]),
-        (2, "monthly_warm_station_counts", climate.monthly_exceeding_stations(temps), [F.desc("n_stations"), "year", "month"]),
-        (3, "monthly_station_mean_temperature", climate.monthly_mean_temperature(temps), [F.desc("avg_temp"), "year", "month", "station"]),
-        (4, "screen_stations_heat_and_rain", climate.screen_stations(temps, precip), [F.desc("station")]),
-        (5, "regional_monthly_precipitation", climate.regional_monthly_precipitation(precip, t.region_stations), [F.desc("year"), F.desc("month")]),
+        (1, "annual_temperature_extremes", climate.annual_extremes(temps)),
+        (1, "annual_max_temperature_stations", climate.annual_extreme_stations(temps, "max")),
+        (1, "annual_min_temperature_stations", climate.annual_extreme_stations(temps, "min")),
+        (2, "monthly_warm_reading_counts", climate.monthly_exceedances_of_days(days)),
+        (2, "monthly_warm_station_counts", climate.monthly_exceeding_stations(temps)),
+        (3, "monthly_station_mean_temperature", climate.monthly_mean_temperature(temps)),
+        (4, "screen_stations_heat_and_rain", climate.screen_stations(temps, precip)),
+        (5, "regional_monthly_precipitation", climate.regional_monthly_precipitation(precip, t.region_stations)),
     ]
-    base = new_folder(spark, "climate_questions")
     rows = []
-    for number, name, df, order in results:
+    for number, name, df in results:
         path = f"{base}/{name}"
         write_text(df, path)
         rows.append((number, name, path, read_text_result(spark, path, df.schema).count()))

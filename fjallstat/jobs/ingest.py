@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjallstat.plans import ingest as ing
 from fjallstat.plans import quality as qc
-from fjallstat.schemas import PARSED_READINGS, PARSED_STATIONS, READINGS
+from fjallstat.schemas import PARSED_READINGS, PARSED_STATIONS, READINGS, READINGS_BY_YEAR
 from fjallstat.session import new_folder
 from fjallstat.sources.feed import (
     PRECIPITATION_FILE,
@@ -23,6 +23,7 @@ from fjallstat.sources.feed import (
     parse_station_lines,
     valid_rows,
 )
+from fjallstat.sources.store import path_exists
 from fjallstat.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -54,13 +55,23 @@ def ingest_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PARSED_STATIONS).parquet(table)
 
 
-def merge_temperature_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings table with the valid feed readings upserted by slot, written as a new table."""
+def merge_temperature_feed(spark: SparkSession, data_dir: str, *, table: str = "") -> DataFrame:
+    """Upserts the valid feed readings by slot into a stored table of readings, and returns that table.
+
+    ``table`` is its folder, with a partition for each year.  Where it does
+    not exist yet, it is made from the readings of ``data_dir`` and the feed;
+    otherwise only years that the feed changes are rewritten.  Without
+    ``table`` a new one is made.
+    """
     t = Tables(spark, data_dir)
     feed = valid_rows(parse_reading_lines(lines_of(t.raw_lines, TEMPERATURE_FILE), True), PARSED_READINGS.fieldNames())
-    path = new_folder(spark, "merged_readings")
-    qc.merge_readings(t.temperature, feed).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(READINGS).parquet(path)
+    path = table or new_folder(spark, "merged_readings")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        years = qc.merge_into_table(feed, path)
+        log.info("merged_readings: rewrote %d years", len(years))
+    else:
+        qc.write_by_year(qc.merge_readings(t.temperature, feed), path)
+    return spark.read.schema(READINGS_BY_YEAR).parquet(path).drop("year")
 
 
 def upsert_station_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ DAILY_RANGE = T.StructType(
 HOURLY_REGIONAL = T.StructType(
     [
         T.StructField("region", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_end", T.TimestampNTZType()),
         T.StructField("total_mm", T.DoubleType()),
         T.StructField("n_readings", T.LongType()),
     ]

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exact decimal type for summing measurements given to at most six decimals.
-EXACT_SUM_TYPE = "decimal(16,6)"
+# Exact decimal type for summing measurements: nine decimals, and up to nine digits before them.
+EXACT_SUM_TYPE = "decimal(18,9)"
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -67,8 +67,3 @@ def daily_totals(readings: DataFrame) -> DataFrame:
         .groupBy("station", "date")
         .agg(F.count(F.lit(1)).alias("n_readings"), exact_sum("value").alias("total_mm"))
     )
-
-
-def with_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
-    """Adds integer ``year`` and ``month`` columns derived from the date."""
-    return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))

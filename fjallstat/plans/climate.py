@@ -10,11 +10,11 @@ is combined before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fjallstat.functions.timeparse import hour_of_day, in_years
-from fjallstat.operators.daily import daily_range, daily_totals, exact_mean, exact_sum, valued, with_calendar
+from fjallstat.operators.daily import daily_range, daily_totals, exact_mean, exact_sum, valued
 from fjallstat.operators.ranking import extreme_rows
 from fjallstat.operators.series import gaps, runs_summary
 from fjallstat.plans.regions import clean_region_lists, region_station_set
@@ -72,14 +72,40 @@ def monthly_exceedances(
     Months with none have no row.  Ordered by n_readings descending, then
     year and month.
     """
+    return _monthly_sums(_above(_in_range(temps, first, last), threshold, inclusive), F.lit(1))
+
+
+def _monthly_sums(rows: DataFrame, n: Column) -> DataFrame:
     return (
-        _above(_in_range(temps, first, last), threshold, inclusive)
-        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("n_readings"))
+        rows.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(F.sum(n).alias("n_readings"))
         .orderBy(F.desc("n_readings"), "year", "month")
     )
 
 
+def station_day_summary(temps: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """What the climate questions need of each station-day: min_temp, max_temp and n_above.
+
+    n_above counts the readings above the threshold.  Columns: station,
+    date, then these.
+    """
+    n_above = F.count_if(F.col("value") > threshold).alias("n_above")
+    return valued(temps).groupBy("station", "date").agg(F.min("value").alias("min_temp"), F.max("value").alias("max_temp"), n_above)
+
+
+def extreme_readings(days: DataFrame) -> DataFrame:
+    """The lowest and the highest reading of each station-day: station, date, value.
+
+    They can stand in for all readings wherever only extremes matter.
+    """
+    return days.select("station", "date", F.explode(F.array("min_temp", "max_temp")).alias("value"))
+
+
+def monthly_exceedances_of_days(days: DataFrame, first: int = 1950, last: int = 2014) -> DataFrame:
+    """As :func:`monthly_exceedances`, from :func:`station_day_summary`."""
+    return _monthly_sums(days.where(in_years(first, last) & (F.col("n_above") > 0)), F.col("n_above"))
+
+
 def monthly_exceeding_stations(
     temps: DataFrame, threshold: float = 10.0, inclusive: bool = False, first: int = 1950, last: int = 2014
 ) -> DataFrame:
@@ -470,6 +496,9 @@ __all__ = [
     "annual_extremes_by_station",
     "annual_extreme_stations",
     "monthly_exceedances",
+    "station_day_summary",
+    "extreme_readings",
+    "monthly_exceedances_of_days",
     "monthly_exceeding_stations",
     "approx_monthly_exceeding_stations",
     "monthly_mean_temperature",
@@ -496,7 +525,6 @@ __all__ = [
     "frost_free_season",
     "growing_degree_days",
     "regional_daily_extremes",
-    "with_calendar",
     "daily_range",
     "daily_totals",
 ]

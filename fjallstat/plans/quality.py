@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from fjallstat.functions.timeparse import is_valid_time, normalized_time, padded_time
 from fjallstat.operators.positions import positioned_stations
+from fjallstat.schemas import READINGS_BY_YEAR
+from fjallstat.session import work_root
+from fjallstat.sources.store import finish_replacement, replace_partitions
 
 READING_COLS = ["station", "date", "time", "value", "quality"]
 SLOT = ["station", "date", "time"]
@@ -104,12 +107,52 @@ def merge_readings(stored: DataFrame, feed: DataFrame) -> DataFrame:
     as ``HH:mm:ss`` (null or invalid times stay as they are).  Merging the
     same feed again changes nothing.
     """
-    latest = latest_per_slot(feed)
-    st = stored.select(
-        "station", "date", F.coalesce(normalized_time("time"), F.col("time")).alias("time"), "value", "quality"
-    )
-    kept = st.join(latest.select(*SLOT), SLOT, "left_anti")
-    return kept.unionByName(latest)
+    return _with_slots_replaced(_with_slot_times(stored), latest_per_slot(feed))
+
+
+def _with_slot_times(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("time", F.coalesce(normalized_time("time"), F.col("time")))
+
+
+def _with_slots_replaced(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    kept = stored.select(*READING_COLS).join(latest.select(*SLOT), SLOT, "left_anti")
+    return kept.unionByName(latest.select(*READING_COLS))
+
+
+def write_by_year(readings: DataFrame, path: str) -> None:
+    """Writes readings as a new table with a partition for each year, which :func:`merge_into_table` can update."""
+    by_year = readings.select(*READING_COLS, F.year("date").alias("year")).hint("rebalance", "year")
+    by_year.write.mode("errorifexists").partitionBy("year").parquet(path)
+
+
+def merge_into_table(feed: DataFrame, path: str) -> list[int]:
+    """Merges feed readings into a table written by :func:`write_by_year`; returns the years it rewrote.
+
+    The table then holds what :func:`merge_readings` gives.  Only years with a
+    slot that the feed changes are rewritten, so merging a feed again writes
+    nothing.  A merge that was cut off is finished first.
+    """
+    spark = feed.sparkSession
+    work_root(spark)
+    finish_replacement(spark, path, "year")
+    latest = latest_per_slot(feed).withColumn("year", F.year("date")).checkpoint()
+    table = spark.read.schema(READINGS_BY_YEAR).parquet(path)
+    stored = _with_slot_times(table.where(F.col("year").isin(_years(latest))))
+
+    delivered = latest.select(*SLOT, "year", F.struct("value", "quality").alias("delivered"))
+    same = F.struct("value", "quality").eqNullSafe(F.col("delivered"))
+    held = stored.join(delivered, [*SLOT, "year"]).groupBy(*SLOT).agg(F.count(F.lit(1)).alias("n"), F.every(same).alias("same"))
+    changed = _years(latest.join(held.where("n = 1 AND same"), SLOT, "left_anti"))
+    if changed:
+        touched = F.col("year").isin(changed)
+        merged = _with_slots_replaced(stored.where(touched), latest.where(touched))
+        replace_partitions(merged.withColumn("year", F.year("date")), path, "year")
+    return changed
+
+
+def _years(rows: DataFrame) -> list[int]:
+    """The years that occur, which the calendar bounds."""
+    return sorted(row["year"] for row in rows.select("year").distinct().collect())
 
 
 def register_positions(stations: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ READINGS = T.StructType(
     ]
 )
 
+# Readings stored with a partition for each year.
+READINGS_BY_YEAR = T.StructType([*READINGS.fields, T.StructField("year", T.IntegerType())])
+
 STATIONS = T.StructType(
     [
         T.StructField("station", T.StringType()),

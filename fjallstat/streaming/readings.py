@@ -11,11 +11,11 @@ keys, since a correction may arrive years after the reading.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fjallstat.functions.timeparse import in_years, is_valid_time, normalized_time
+from fjallstat.functions.timeparse import in_years, is_valid_time, seconds_of_day
 from fjallstat.operators.daily import EXACT_SUM_TYPE
 from fjallstat.schemas import PARSED_READINGS, QUARANTINE
 from fjallstat.sources.feed import TEMPERATURE_FILE, parse_reading_lines
@@ -109,10 +109,16 @@ def hourly_regional_precipitation(
     ``regions`` is a static (region, station) list joined to the stream; its
     size is estimated by Spark, which broadcasts it only when small.  A
     window is written once the watermark passes its end; readings arriving
-    after that are dropped.  Columns: region, window_start, window_end,
-    total_mm, n_readings.
+    after that are dropped.  Readings have local times without a zone, so
+    event time counts seconds by the calendar and no hour is skipped or
+    repeated, whatever the session's time zone.  Columns: region,
+    window_start, window_end (both without a zone), total_mm, n_readings.
     """
-    event_time = F.to_timestamp(F.concat_ws(" ", F.col("date").cast("string"), normalized_time("time")))
+    event_time = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + seconds_of_day("time"))
+
+    def local(c: str) -> Column:
+        return F.expr(f"TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds({c}))")
+
     hourly = (
         readings.where(F.col("value").isNotNull() & is_valid_time("time"))
         .withColumn("event_time", event_time)
@@ -122,8 +128,8 @@ def hourly_regional_precipitation(
         .agg(F.sum(F.col("value").cast(EXACT_SUM_TYPE)).alias("_total"), F.count(F.lit(1)).alias("n_readings"))
         .select(
             "region",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            local("w.start").alias("window_start"),
+            local("w.end").alias("window_end"),
             F.col("_total").cast("double").alias("total_mm"),
             "n_readings",
         )

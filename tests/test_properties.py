@@ -18,9 +18,10 @@ from fjallstat.plans import company
 from fjallstat.plans import forecast as fc
 from fjallstat.schemas import EMPLOYEES, PARTS, SUPPLIERS
 from fjallstat.session import new_folder
-from fjallstat.sources.sinks import write_text
+from fjallstat.sources.sinks import read_text_result, write_text
 from fjallstat.sources.tables import Tables
 from fjallstat.sources.text import read_readings_text
+from tests.oracle import assert_rows_match
 
 
 def test_dominant_stations_within_bounds(spark, sf01):
@@ -232,7 +233,11 @@ def test_batch_runners_cover_every_question(spark, sf001):
         assert stored.count() == answer["n_rows"] and Counter(map(repr, stored.collect())) == Counter(map(repr, expected.collect()))
     climate_runs = climate_jobs.run_climate_questions(spark, sf001).collect()
     assert [r.question for r in climate_runs] == [1, 1, 1, 2, 2, 3, 4, 5]
-    assert len({r.folder for r in climate_runs}) == len(climate_runs)
+    for run in climate_runs:
+        expected = getattr(climate_jobs, run["name"])(spark, sf001)
+        stored = read_text_result(spark, run["folder"], expected.schema)
+        assert stored.count() == run["n_rows"]
+        assert_rows_match([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
 
 
 def test_forecast_features_ignore_later_readings(spark, sf001):

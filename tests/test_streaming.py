@@ -171,7 +171,7 @@ def test_hourly_watermark_windows_match_batch_sums(spark, sf01):
         precip.where(F.col("value").isNotNull() & is_valid_time("time"))
         .join(regions, "station")
         .groupBy("region", F.window(ts, "1 hour").alias("w"))
-        .agg(F.sum(F.col("value").cast("decimal(16,6)")).cast("double").alias("total_mm"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(F.col("value").cast("decimal(18,9)")).cast("double").alias("total_mm"), F.count(F.lit(1)).alias("n"))
         .select("region", F.col("w.start").alias("window_start"), "total_mm", "n")
     )
     joined = got.join(batch, ["region", "window_start"], "left")
@@ -179,12 +179,21 @@ def test_hourly_watermark_windows_match_batch_sums(spark, sf01):
     assert joined.where(F.abs(got["total_mm"] - batch["total_mm"]) > 1e-9).count() == 0
 
 
-def test_hourly_windows_close_after_lateness_and_drop_later_rows(spark, scratch):
+@pytest.fixture
+def summer_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hourly_windows_close_after_lateness_and_drop_later_rows(spark, scratch, summer_time_zone):
     """Made-up readings of one listed station, delivered in four files over restarts.
 
     The lateness allowance is 2 hours.  A 10:45 reading that arrives after the
     watermark has passed 11:00 is dropped; a 14:30 reading that arrives before
-    the 14:00-15:00 window closes counts.  The last window stays open.
+    the 14:00-15:00 window closes counts.  The last window stays open.  The
+    session's clocks skip the hour after 02:00 that day; readings do not.
     """
     import datetime as dt
 
@@ -192,7 +201,7 @@ def test_hourly_windows_close_after_lateness_and_drop_later_rows(spark, scratch)
 
     regions = spark.createDataFrame([Row(region="R", station="1")])
     deliveries = [
-        [("1", "10:00:00", 1.0), ("1", "10:30:00", 1.0), ("1", "12:00:00", 2.0), ("2", "12:10:00", 9.0)],
+        [("1", "02:30:00", 6.0), ("1", "03:30:00", 8.0), ("1", "10:00:00", 1.0), ("1", "10:30:00", 1.0), ("1", "12:00:00", 2.0), ("2", "12:10:00", 9.0)],
         [("1", "15:00:00", 3.0)],
         [("1", "10:45:00", 5.0), ("1", "14:30:00", 4.0)],
         [("1", "20:00:00", 7.0)],
@@ -200,7 +209,7 @@ def test_hourly_windows_close_after_lateness_and_drop_later_rows(spark, scratch)
     incoming = f"{scratch}/in"
     os.makedirs(incoming)
     for i, rows in enumerate(deliveries):
-        df = spark.createDataFrame([(s, dt.date(2020, 1, 1), t, v, "G") for s, t, v in rows], READINGS)
+        df = spark.createDataFrame([(s, dt.date(2020, 3, 29), t, v, "G") for s, t, v in rows], READINGS)
         df.coalesce(1).write.parquet(f"{scratch}/stage{i}")
         part = [f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet")][0]
         shutil.copy(f"{scratch}/stage{i}/{part}", f"{incoming}/delivery-{i}.parquet")
@@ -210,4 +219,4 @@ def test_hourly_windows_close_after_lateness_and_drop_later_rows(spark, scratch)
         (r.window_start.hour, r.total_mm, r.n_readings)
         for r in spark.read.parquet(f"{scratch}/out").collect()
     }
-    assert got == {(10, 2.0, 2), (12, 2.0, 1), (14, 4.0, 1), (15, 3.0, 1)}
+    assert got == {(2, 6.0, 1), (3, 8.0, 1), (10, 2.0, 2), (12, 2.0, 1), (14, 4.0, 1), (15, 3.0, 1)}
