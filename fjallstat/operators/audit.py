@@ -34,14 +34,13 @@ def repeated_keys(df: DataFrame, key: str, flag: str = "_repeated") -> DataFrame
     return df.join(dups, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def audit_constraints(
+def constraint_rules(
     df: DataFrame,
-    keep: list[str],
     primary_key: str | None = None,
     foreign_keys: list[tuple[str, DataFrame, str]] = (),
     domains: list[tuple[str, Column]] = (),
-) -> DataFrame:
-    """Rows breaking a table's declared keys and domains, one row per (row, rule).
+) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """A table's declared keys and domains as rules, and the table with the flags they need.
 
     ``primary_key`` gives rules 'null_<key>' and 'duplicate_<key>' (every row
     of a repeated key); each foreign key (column, referenced table,
@@ -49,15 +48,21 @@ def audit_constraints(
     match; ``domains`` are (name, condition that marks a violation).
     Reference tables are reduced to their distinct keys before the join.
     """
-    rules: list[tuple[str, Column]] = []
+    keys: list[tuple[str, Column]] = []
+    references: list[tuple[str, Column]] = []
     flagged = df
     if primary_key is not None:
         flagged = repeated_keys(flagged, primary_key, "_dup_key")
-        rules += [(f"null_{primary_key}", F.col(primary_key).isNull()), (f"duplicate_{primary_key}", F.col("_dup_key"))]
+        keys = [(f"null_{primary_key}", F.col(primary_key).isNull()), (f"duplicate_{primary_key}", F.col("_dup_key"))]
     for i, (col, ref, ref_col) in enumerate(foreign_keys):
         flag = f"_fk{i}"
         ids = ref.select(F.col(ref_col).alias(col)).distinct().withColumn(flag, F.lit(True))
         flagged = flagged.join(ids, col, "left")
-        rules.append((f"unknown_{col}", F.col(col).isNotNull() & F.col(flag).isNull()))
-    rules += list(domains)
+        references.append((f"unknown_{col}", F.col(col).isNotNull() & F.col(flag).isNull()))
+    return flagged, [*keys, *domains, *references]
+
+
+def audit_constraints(df: DataFrame, keep: list[str], **constraints) -> DataFrame:
+    """Rows breaking a table's declared keys and domains, one row per (row, rule); see :func:`constraint_rules`."""
+    flagged, rules = constraint_rules(df, **constraints)
     return rule_violations(flagged, rules, keep)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjallstat.operators.audit import repeated_keys, rule_violations
+from fjallstat.operators.audit import audit_constraints, repeated_keys, rule_violations
 from fjallstat.operators.ranking import top_k
 from fjallstat.session import work_root
 
@@ -185,29 +185,23 @@ def audit_employees(employees: DataFrame) -> DataFrame:
     return rule_violations(flagged, rules, ["id", "name", "manager", "birthyear", "startyear"])
 
 
-def item_rules(items: DataFrame, depts: DataFrame, suppliers: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
-    """The item table's key, length, sign and reference rules, with the flags they need."""
-    dept_ids = depts.select(F.col("id").alias("dept")).distinct().withColumn("_dept_ok", F.lit(True))
-    supplier_ids = suppliers.select(F.col("id").alias("supplier")).distinct().withColumn("_sup_ok", F.lit(True))
-    flagged = repeated_keys(items, "id", "_dup").join(dept_ids, "dept", "left").join(supplier_ids, "supplier", "left")
-    rules = [
-        ("null_id", F.col("id").isNull()),
-        ("duplicate_id", F.col("_dup")),
-        ("name_too_long", F.char_length("name") > 20),
-        ("negative_id", F.col("id") < 0),
-        ("negative_price", F.col("price") < 0),
-        ("negative_qoh", F.col("qoh") < 0),
-        ("unknown_dept", F.col("dept").isNotNull() & F.col("_dept_ok").isNull()),
-        ("unknown_supplier", F.col("supplier").isNotNull() & F.col("_sup_ok").isNull()),
-    ]
-    return flagged, rules
+def item_constraints(depts: DataFrame, suppliers: DataFrame) -> dict:
+    """The item table's key, references and domains, for the audits in ``operators/audit.py``."""
+    return {
+        "primary_key": "id",
+        "foreign_keys": [("dept", depts, "id"), ("supplier", suppliers, "id")],
+        "domains": [
+            ("name_too_long", F.char_length("name") > 20),
+            ("negative_id", F.col("id") < 0),
+            ("negative_price", F.col("price") < 0),
+            ("negative_qoh", F.col("qoh") < 0),
+        ],
+    }
 
 
 def audit_items(items: DataFrame, depts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One row per (item row, broken rule): rule, then the item's columns."""
-    flagged, rules = item_rules(items, depts, suppliers)
-    rules = [r for r in rules if r[0] != "negative_id"]
-    return rule_violations(flagged, rules, ITEM_COLS)
+    """One row per (item row, broken rule): rule, then the item's columns; ids may be negative here."""
+    return audit_constraints(items, ITEM_COLS, **item_constraints(depts, suppliers)).where(F.col("rule") != "negative_id")
 
 
 def audit_supply(supply: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjallstat.operators.audit import rule_violations
-from fjallstat.plans.company import ITEM_COLS, item_rules, items_below_average_price
+from fjallstat.operators.audit import constraint_rules, rule_violations
+from fjallstat.plans.company import ITEM_COLS, item_constraints, items_below_average_price
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ class Materialized:
 
 def candidate_violations(candidates: DataFrame, depts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every (candidate row, broken table rule), repeated ids judged among the candidates."""
-    flagged, rules = item_rules(candidates, depts, suppliers)
+    flagged, rules = constraint_rules(candidates, **item_constraints(depts, suppliers))
     rules = [r for r in rules if r[0] in TABLE_RULES]
     return rule_violations(flagged, rules, ITEM_COLS)
 
@@ -96,7 +96,7 @@ def materialize_valid_cheap_items(
     table.  Recreating both tables makes a rerun give the same result.
     """
     candidates = items_below_average_price(items)
-    flagged, rules = item_rules(candidates, depts, suppliers)
+    flagged, rules = constraint_rules(candidates, **item_constraints(depts, suppliers))
     rules = [r for r in rules if r[0] in TABLE_RULES]
     names = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(r)) for r, cond in rules])
     judged = flagged.select(*ITEM_COLS, F.array_join(F.filter(names, lambda x: x.isNotNull()), ",").alias("reason"))
