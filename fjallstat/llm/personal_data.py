@@ -3,16 +3,19 @@
 E-mail and IP addresses, payment cards and phone numbers are found by their
 form.  These are the protected entities.  A word beside an entity can reveal it
 even when the entity itself is removed, such as a rare name next to a phone
-number.  How much it reveals is measured on the whole corpus: the pointwise
-mutual information of term and entity as a share of the entity's information
-content.  Terms at or above the disclosure threshold are spans too.
+number.  How much it reveals is measured on the whole corpus: the
+pointwise mutual information of term and entity as a share of the entity's
+information content.  Terms at or above the disclosure threshold are spans too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fjallstat.llm.near_duplicates import near_duplicate_classes
 from fjallstat.llm.spans import by_kind, find_spans, no_spans
 from fjallstat.session import new_folder
 
@@ -50,48 +53,49 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
 
     disclosure is log(p(t, e) / (p(t) p(e))) / log(1 / p(e)), where each p is
     a share of all documents: 1 if the term occurs with the entity alone, 0
-    if it occurs independently.  Terms are runs of three letters or more, in
-    lower case.
+    if it occurs independently.  Terms are runs of three letters or more
+    outside the entities, in lower case.
 
     Copies and near copies of one text prove nothing about a term.  So the
-    places where it stands beside the entity are grouped by their other words
-    (by the one with the least hash, which near copies mostly share), and no
-    group may hold more than 1 / `least_contexts` of them.
+    documents that hold it with the entity must belong to `least_contexts`
+    different groups of near duplicates.  These are formed by pairs of
+    adjacent terms, so that a changed word weighs little in short texts too.
     """
     spark = docs.sparkSession
-    found = docs.select("text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    beside = found.select("text", F.explode("spans").alias("span")).select(
-        F.col("span.hit").alias("entity"),
-        F.concat_ws(
-            "\n",
-            F.expr(f"substring(text, greatest(1, span.start - {BESIDE} + 1), least(span.start, {BESIDE}))"),
-            F.expr(f"substring(text, span.end + 1, {BESIDE})"),
-        ).alias("context"),
+    worded = docs.select("text", entity_spans(F.col("text")).alias("spans")).select(
+        F.array_distinct(F.transform("spans", lambda s: s["hit"])).alias("entities"),
+        _terms(F.col("text"), F.col("spans")).alias("words"),
+        F.transform("spans", lambda s: F.struct(s["hit"].alias("entity"), _beside(F.col("text"), s).alias("terms"))).alias("beside"),
     )
-    folder = new_folder(spark, "terms-beside-entities")
-    beside.groupBy("entity", "context").agg(F.count("*").alias("documents")).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(_TERM), F.lit(0)))
-    others = F.filter("words", lambda word: word != F.col("term"))
-    surroundings = F.array_min(F.transform(others, lambda word: F.xxhash64(word)))
+    folder = new_folder(spark, "entity-documents")
+    held = worded.where(F.size("entities") > 0).withColumn("words", F.array_join("words", " "))
+    held.withColumn("words_key", F.xxhash64("words")).write.parquet(folder)
+    held = spark.read.parquet(folder)
+
+    holders = held.select("words_key", F.explode("entities").alias("entity")).groupBy("entity", "words_key").agg(F.count("*").alias("documents"))
+    entities = holders.groupBy("entity").agg(F.sum("documents").alias("with_entity"), F.count("*").alias("texts"))
+    entities = entities.where(F.col("texts") >= least_contexts).drop("texts")
+    holders = holders.join(entities.select("entity"), "entity").checkpoint()
+    texts = held.join(holders.select("words_key").distinct(), "words_key", "left_semi").select("words_key", "words")
+    texts = texts.dropDuplicates(["words_key"]).checkpoint()
+    worded_texts = texts.select(F.col("words_key").alias("doc_id"), F.col("words").alias("text"))
+    groups = near_duplicate_classes(worded_texts, size=2, threshold=0.65, recall=0.99)
+    holders = holders.join(groups.select(F.col("doc_id").alias("words_key"), F.col("class_id").alias("context")), "words_key").checkpoint()
+    spread = holders.groupBy("entity").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts)
+    beside = held.select("words_key", F.explode("beside").alias("beside")).select("words_key", "beside.entity", F.explode("beside.terms").alias("term"))
     together = (
-        contexts.select("entity", "documents", words.alias("words"))
-        .withColumn("term", F.explode("words"))
-        .groupBy("entity", "term", surroundings.alias("surroundings"))
+        beside.groupBy("entity", "words_key", "term")
+        .agg(F.count("*").alias("documents"))
+        .join(holders.join(spread.select("entity"), "entity").drop("documents"), ["entity", "words_key"])
+        .groupBy("entity", "term", "context")
         .agg(F.sum("documents").alias("documents"))
         .groupBy("entity", "term")
-        .agg(F.sum("documents").alias("together"), F.max("documents").alias("alike"))
-        .where(F.col("together") >= least_contexts * F.col("alike"))
-    )
-    entities = contexts.groupBy("entity").agg(F.sum("documents").alias("with_entity"))
-
-    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    counted = (
-        docs.select(F.explode(in_text).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
+        .agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
+        .where(F.col("contexts") >= least_contexts)
     )
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    counted = worded.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    # An entity in every document has no information that a term could reveal.
+    information = F.nullif(F.log(F.lit(docs.count()) / F.col("with_entity")), F.lit(0.0))
     mutual = information + F.log(F.least("together", "with_term") / F.col("with_term"))
     return (
         together.join(counted, "term")
@@ -101,6 +105,19 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     )
 
 
+def _beside(text: Column, span: Column) -> Column:
+    """The terms on either side of a span."""
+    before = F.substring(text, F.greatest(F.lit(1), span["start"] - BESIDE + 1), F.least(span["start"], F.lit(BESIDE)))
+    context = F.concat_ws("\n", before, F.substring(text, span["end"] + 1, F.lit(BESIDE)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(context), F.lit(_TERM), F.lit(0)))
+
+
+def _terms(text: Column, spans: Column) -> Column:
+    """The terms of a text outside the spans, in order and in lower case."""
+    left = F.when(F.size(spans) > 0, _replaced(text, spans, lambda s: F.lit(" "))).otherwise(text)
+    return F.regexp_extract_all(F.lower(left), F.lit(_TERM), F.lit(0))
+
+
 def find_personal_data(docs: DataFrame, threshold: float = 0.75, least_contexts: int = 3) -> DataFrame:
     """The documents with their personal data: array<struct<start, end, kind, hit>>, by kind and start.
 
@@ -136,12 +153,15 @@ def sanitised(text: Column, spans: Column) -> Column:
 
     Of overlapping spans the first counts, and of those that begin together the longest.
     """
+    return _replaced(text, spans, lambda s: F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]"))))
+
+
+def _replaced(text: Column, spans: Column, shown: Callable[[Column], Column]) -> Column:
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
 
     def replace(state: Column, s: Column) -> Column:
         before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        shown = F.when(s["kind"] == "term", "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        after = F.struct((-s["end"]).alias("at"), F.concat(state["text"], before, shown).alias("text"))
+        after = F.struct((-s["end"]).alias("at"), F.concat(state["text"], before, shown(s)).alias("text"))
         return F.when(s["start"] >= state["at"], after).otherwise(state)
 
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
