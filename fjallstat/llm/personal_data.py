@@ -1,9 +1,9 @@
 """Personal data: fixed forms, and terms that give them away.
 
 E-mail and IP addresses, payment cards and phone numbers are found by their
-form.  These are the protected entities.  A word beside an entity can reveal it
-even when the entity itself is removed, such as a rare name next to a phone
-number.  How much it reveals is measured on the whole corpus: the
+form.  These are the protected entities.  A word in the same document can reveal
+an entity even when the entity itself is removed, such as a rare name in letters
+with a phone number.  How much it reveals is measured on the whole corpus: the
 pointwise mutual information of term and entity as a share of the entity's
 information content.  Terms at or above the disclosure threshold are spans too.
 """
@@ -30,8 +30,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 _TERM = r"\p{L}{3,}"
-#: Characters on either side of an entity whose words are looked at.
-BESIDE = 80
 
 
 def entity_spans(text: Column) -> Column:
@@ -54,7 +52,7 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     disclosure is log(p(t, e) / (p(t) p(e))) / log(1 / p(e)), where each p is
     a share of all documents: 1 if the term occurs with the entity alone, 0
     if it occurs independently.  Terms are runs of three letters or more
-    outside the entities, in lower case.
+    outside the entities, in lower case, anywhere in a document.
 
     Copies and near copies of one text prove nothing about a term.  So the
     documents that hold it with the entity must belong to `least_contexts`
@@ -65,7 +63,6 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     worded = docs.select("text", entity_spans(F.col("text")).alias("spans")).select(
         F.array_distinct(F.transform("spans", lambda s: s["hit"])).alias("entities"),
         _terms(F.col("text"), F.col("spans")).alias("words"),
-        F.transform("spans", lambda s: F.struct(s["hit"].alias("entity"), _beside(F.col("text"), s).alias("terms"))).alias("beside"),
     )
     folder = new_folder(spark, "entity-documents")
     held = worded.where(F.size("entities") > 0).withColumn("words", F.array_join("words", " "))
@@ -82,11 +79,10 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     groups = near_duplicate_classes(worded_texts, size=2, threshold=0.65, recall=0.99)
     holders = holders.join(groups.select(F.col("doc_id").alias("words_key"), F.col("class_id").alias("context")), "words_key").checkpoint()
     spread = holders.groupBy("entity").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts)
-    beside = held.select("words_key", F.explode("beside").alias("beside")).select("words_key", "beside.entity", F.explode("beside.terms").alias("term"))
     together = (
-        beside.groupBy("entity", "words_key", "term")
-        .agg(F.count("*").alias("documents"))
-        .join(holders.join(spread.select("entity"), "entity").drop("documents"), ["entity", "words_key"])
+        holders.join(spread.select("entity"), "entity")
+        .join(texts, "words_key")
+        .select("entity", "context", "documents", F.explode(F.array_distinct(F.split("words", " "))).alias("term"))
         .groupBy("entity", "term", "context")
         .agg(F.sum("documents").alias("documents"))
         .groupBy("entity", "term")
@@ -96,7 +92,7 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     counted = worded.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     # An entity in every document has no information that a term could reveal.
     information = F.nullif(F.log(F.lit(docs.count()) / F.col("with_entity")), F.lit(0.0))
-    mutual = information + F.log(F.least("together", "with_term") / F.col("with_term"))
+    mutual = information + F.log(F.col("together") / F.col("with_term"))
     return (
         together.join(counted, "term")
         .join(entities, "entity")
@@ -105,13 +101,6 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
     )
 
 
-def _beside(text: Column, span: Column) -> Column:
-    """The terms on either side of a span."""
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] - BESIDE + 1), F.least(span["start"], F.lit(BESIDE)))
-    context = F.concat_ws("\n", before, F.substring(text, span["end"] + 1, F.lit(BESIDE)))
-    return F.array_distinct(F.regexp_extract_all(F.lower(context), F.lit(_TERM), F.lit(0)))
-
-
 def _terms(text: Column, spans: Column) -> Column:
     """The terms of a text outside the spans, in order and in lower case."""
     left = F.when(F.size(spans) > 0, _replaced(text, spans, lambda s: F.lit(" "))).otherwise(text)
