@@ -152,7 +152,11 @@ def _quotas(placed: DataFrame, sources: list, shards: int, settings: MixSettings
         name = own["source"].iloc[0]
         size, target, number = plan[None if pd.isna(name) else name]
         quota = pd.Series(seats(own["words"].tolist(), number), dtype="int64") * settings.block
-        quota = quota.clip(upper=own["words"] * settings.most_repeats)
+        most = own["words"] * settings.most_repeats
+        left, quota = int((quota - most).clip(lower=0).sum()), quota.clip(upper=most)
+        # What a shard can't give is shared by room among the others, in words; none gets more than its room.
+        room = most - quota
+        quota += pd.Series(seats(room.tolist(), min(left, int(room.sum()))), dtype="int64")
         words = own["words"].clip(lower=1)
         return own.assign(source_size=size, target=target, rounds=quota // words, rest=quota % words).drop(columns="words")
 
