@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjallstat.llm.words import word_array
 
 #: The last bits of a hash make room for its place, so that one comparison finds the rightmost least hash.
-_PLACE_BITS = 24
-_PLACES = 2**_PLACE_BITS
+_PLACES = 2**28
 
 
 def fingerprint(text: Column, size: int = 5, window: int = 8) -> Column:
@@ -42,7 +41,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def _hashes(kept: Column) -> Column:
-    return F.array_distinct(F.transform(kept, lambda k: k["hash"]))
+    return F.array_distinct(kept["hash"])
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -50,23 +49,89 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _from(values: Column, place: int) -> Column:
+    """The elements from a place (counted from 0) on."""
+    return F.slice(values, place + 1, F.greatest(F.size(values) - place, F.lit(0))) if place else values
+
+
 def _run_hashes(words: Column, size: int) -> Column:
-    """One hash for each run of `size` words."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-    runs = F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + i) for i in range(size)]))
-    return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<long>"))
+    """One hash for each run of `size` words; nulls beyond the end of a short text don't count."""
+    runs = F.arrays_zip(*[_from(words, i).alias(f"word{i}") for i in range(size)])
+    whole = F.slice(runs, F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+    return F.transform(whole, lambda run: F.xxhash64(run))
 
 
 def _winnow(runs: Column, window: int) -> Column:
     def ranked(run: Column, at: Column) -> Column:
-        return run.bitwiseAND(F.lit(-_PLACES)).bitwiseOR(_PLACES - 1 - at % _PLACES)
+        return run.bitwiseAND(F.lit(-_PLACES)).bitwiseOR(_PLACES - 1 - at)
+
+    def keep(least: Column) -> Column:
+        place = (_PLACES - 1 - least.bitwiseAND(F.lit(_PLACES - 1))).cast("int")
+        return _let(place, lambda at: F.struct(F.get(runs, at).alias("hash"), at.alias("position")))
+
+    full = F.greatest(F.size(runs) - window + 1, F.lit(1))
+    return F.transform(F.array_distinct(F.slice(_sliding_least(F.transform(runs, ranked), window), F.lit(1), full)), keep)
+
+
+def _sliding_least(values: Column, window: int) -> Column:
+    """The least of each value and the window - 1 after it, from those of windows half as wide."""
+    if window == 1:
+        return values
+    half = (window + 1) // 2
+    return _let(
+        _sliding_least(values, half), lambda least: F.zip_with(least, _from(least, window - half), lambda a, b: F.least(a, b))
+    )
 
-    def least(ordered: Column, at: Column) -> Column:
-        """The place of the least hash among the `window` hashes from `at` on."""
-        place = _PLACES - 1 - F.array_min(F.slice(ordered, at + 1, window)).bitwiseAND(F.lit(_PLACES - 1))
-        return (at + F.pmod(place - at, F.lit(_PLACES))).cast("int")
 
-    begins = F.sequence(F.lit(0), F.greatest(F.size(runs) - window, F.lit(0)))
-    places = _let(F.transform(runs, ranked), lambda ordered: F.transform(begins, lambda at: least(ordered, at)))
-    kept = F.transform(F.array_distinct(places), lambda at: F.struct(F.get(runs, at).alias("hash"), at.alias("position")))
-    return F.when(F.size(runs) > 0, kept).otherwise(F.array().cast("array<struct<hash:long,position:int>>"))
+def described(kept: Column) -> Column:
+    """A fingerprint as text: hash:position in hexadecimal digits, comma-joined."""
+    return F.array_join(F.transform(kept, lambda k: F.concat_ws(":", F.hex(k["hash"]), F.hex(k["position"]))), ",")
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """The documents with next_text, the text of the one after them by descending doc_id.
+
+    After the smallest doc_id comes the greatest; null counts as the smallest
+    number.  Rows that share a doc_id share their next text; where the next
+    doc_id has several rows, their least text counts.  A column called
+    next_text is replaced.
+
+    Only ids are sorted.  Each range of ids finds its neighbours by itself,
+    and a table with one row for each range links the ranges.
+    """
+    kept = [c for c in docs.columns if c.lower() != "next_text"]
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), F.struct(*kept).alias("document"))
+    ids = rows.select("id").distinct().repartitionByRange(F.desc("id")).withColumn("range", F.spark_partition_id()).checkpoint()
+    in_order = Window.orderBy("range")
+    first = ids.groupBy("range").agg(F.max("id").alias("first"))
+    after = first.select("range", F.coalesce(F.lead("first").over(in_order), F.first("first").over(in_order)).alias("after"))
+    next_id = F.coalesce(F.lead("id").over(Window.partitionBy("range").orderBy(F.desc("id"))), F.col("after"))
+    links = ids.join(F.broadcast(after), "range").select(F.col("id").alias("before"), next_id.alias("id"))
+    texts = rows.select("id", F.coalesce("document.text", F.lit("")).alias("text")).join(links, "id")
+    texts = texts.groupBy(F.col("before").alias("id")).agg(F.min("text").alias("next_text"))
+    return rows.join(texts, "id").select("document.*", "next_text")
+
+
+def compare_with_edited(docs: DataFrame) -> DataFrame:
+    """How much of a fingerprint outlives an edit: each document beside a version with a new ending.
+
+    The last third of each text (in characters, rounded down) gives way to as
+    many characters from the start of the next text, or all it has.  Returns
+    doc_id, n_chars, edited, the fingerprints of the text and of the edited
+    text, and the text's likeness to the edited (near_edited) and to the next
+    text (near_next).  Null texts count as empty.
+    """
+    text, third = F.coalesce("text", F.lit("")), F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
+    rows = with_next_text(docs.select("doc_id", text.alias("text"))).withColumn("n_chars", F.length("text"))
+    rows = rows.withColumn("edited", edited)
+    prints = F.transform(F.array("text", "edited", "next_text"), lambda version: fingerprint(version))
+    return rows.withColumn("prints", prints).select(
+        "doc_id",
+        F.col("n_chars").cast("long").alias("n_chars"),
+        "edited",
+        F.get("prints", F.lit(0)).alias("fingerprint"),
+        F.get("prints", F.lit(1)).alias("edited_fingerprint"),
+        likeness(F.get("prints", F.lit(0)), F.get("prints", F.lit(1))).alias("near_edited"),
+        likeness(F.get("prints", F.lit(0)), F.get("prints", F.lit(2))).alias("near_next"),
+    )

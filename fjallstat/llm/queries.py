@@ -1,6 +1,6 @@
-"""Corpus jobs over a data folder with the tables documents, labels and benchmark.
+"""Corpus jobs over a data folder with the tables documents, labels, benchmark and embeddings.
 
-Each function takes (spark, data_dir) and works on the whole of `documents`.
+Each function takes (spark, data_dir) and works on the whole of its table.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjallstat.llm import decontamination, language, mixing, near_duplicates, personal_data, quality_classifier
-from fjallstat.llm import quality_rules, secret_scan, sharding, token_files
+from fjallstat.llm import decontamination, fingerprints, language, mixing, near_duplicates, personal_data, quality_classifier
+from fjallstat.llm import quality_rules, secret_scan, sharding, target_sampling, token_files, vector_codes
 from fjallstat.llm.spans import by_kind, by_start, count_kind, described
 from fjallstat.session import new_folder
 from fjallstat.sources.tables import table_path
@@ -112,3 +112,31 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(described(by_kind(base, forms)), 256).alias("base_sha256"),
         described(F.col("personal")).alias("spans"),
     )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of the embeddings: vec_id, code, error, label_error, codebooks_sha256."""
+    coded, books = vector_codes.compress_vectors(_read(spark, data_dir, "embeddings"))
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
+    return vector_codes.with_label_error(coded).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of the documents, those most like the benchmark first: doc_id, n_features, weight, score, rank."""
+    return target_sampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint beside those of its edited and its next text, with their likeness."""
+    compared = fingerprints.compare_with_edited(_read(spark, data_dir, "documents"))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.described(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.described(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 16
-_DIGIT_BITS = 12
+#: 8,192 rows a block and at most 1,024 counts for them.
+_BLOCK_BITS = 13
+_DIGIT_BITS = 10
 _AT, _BLOCK, _DIGIT = "sorted_at", "sorted_block", "sorted_digit"
 
 
@@ -66,7 +67,7 @@ def _moved(state: DataFrame, digit: Column) -> DataFrame:
     state = state.withColumns({_BLOCK: F.shiftright(_AT, _BLOCK_BITS), _DIGIT: digit})
     counts = state.groupBy(_BLOCK, _DIGIT).agg(F.count("*").alias("rows"))
     before = Window.orderBy(_DIGIT).rowsBetween(Window.unboundedPreceding, -1)
-    # At most 4,096 digits, however many rows there are.
+    # At most 1,024 digits, however many rows there are.
     first = counts.groupBy(_DIGIT).agg(F.sum("rows").alias("rows")).select(_DIGIT, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
     earlier = Window.partitionBy(_DIGIT).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("earlier", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).join(F.broadcast(first), _DIGIT)

@@ -13,6 +13,7 @@ tasks and sends one row per entry and task to the shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,6 +47,10 @@ class Codebooks:
         parts = [own[codes[:, i]] for i, own in enumerate(self.entries)]
         return (np.concatenate(parts, axis=1) + 0.5) / self.scale
 
+    def sha256(self) -> str:
+        """A digest of all components as decimal numbers, comma-joined in order."""
+        return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
+
 
 def usable_vector(vector: Column) -> Column:
     """Whether a vector is there and all its components are finite numbers below GREATEST."""
