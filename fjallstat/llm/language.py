@@ -68,7 +68,8 @@ def learn_profiles(docs: DataFrame, length: int = 300, documents: int = 2_000) -
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     shares = known.groupBy("lang").agg((F.lit(documents) / F.count("*")).alias("share"))
-    chosen = known.join(shares, "lang").where(F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # One row for each language, like the profiles that this returns.  So no text is shuffled.
+    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     counted = chosen.select("lang", "text").mapInArrow(_count_texts, "lang string, run long, n long")
     in_lang = Window.partitionBy("lang").orderBy(F.desc("n"), "run")
     top = (
