@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fjallstat.llm.near_duplicates import near_duplicate_classes
 from fjallstat.llm.spans import by_kind, find_spans, no_spans
+from fjallstat.llm.term_groups import groups_of_alike
 from fjallstat.session import new_folder
 
 KINDS = ["email", "ip", "card", "phone", "term"]
@@ -56,49 +56,47 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.75, least_contexts: in
 
     Copies and near copies of one text prove nothing about a term.  So the
     documents that hold it with the entity must belong to `least_contexts`
-    different groups of near duplicates.  These are formed by pairs of
-    adjacent terms, so that a changed word weighs little in short texts too.
+    different groups of texts alike (see term_groups).
+
+    Only terms that can reach the threshold are paired with an entity: even a
+    term that stands in all its documents can't when too many others hold it.
     """
     spark = docs.sparkSession
     worded = docs.select("text", entity_spans(F.col("text")).alias("spans")).select(
         F.array_distinct(F.transform("spans", lambda s: s["hit"])).alias("entities"),
-        _terms(F.col("text"), F.col("spans")).alias("words"),
+        _terms(F.col("text"), F.col("spans")).alias("terms"),
     )
     folder = new_folder(spark, "entity-documents")
-    held = worded.where(F.size("entities") > 0).withColumn("words", F.array_join("words", " "))
-    held.withColumn("words_key", F.xxhash64("words")).write.parquet(folder)
+    worded.where(F.size("entities") > 0).withColumn("text_key", F.xxhash64("terms")).write.parquet(folder)
     held = spark.read.parquet(folder)
+    documents = F.lit(docs.count())
 
-    holders = held.select("words_key", F.explode("entities").alias("entity")).groupBy("entity", "words_key").agg(F.count("*").alias("documents"))
+    holders = held.select("text_key", F.explode("entities").alias("entity")).groupBy("entity", "text_key").agg(F.count("*").alias("documents"))
     entities = holders.groupBy("entity").agg(F.sum("documents").alias("with_entity"), F.count("*").alias("texts"))
-    entities = entities.where(F.col("texts") >= least_contexts).drop("texts")
-    holders = holders.join(entities.select("entity"), "entity").checkpoint()
-    texts = held.join(holders.select("words_key").distinct(), "words_key", "left_semi").select("words_key", "words")
-    texts = texts.dropDuplicates(["words_key"]).checkpoint()
-    worded_texts = texts.select(F.col("words_key").alias("doc_id"), F.col("words").alias("text"))
-    groups = near_duplicate_classes(worded_texts, size=2, threshold=0.65, recall=0.99)
-    holders = holders.join(groups.select(F.col("doc_id").alias("words_key"), F.col("class_id").alias("context")), "words_key").checkpoint()
+    holders = holders.join(entities.where(F.col("texts") >= least_contexts).drop("texts"), "entity").checkpoint()
+    texts = held.join(holders.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "terms")
+    texts = texts.dropDuplicates(["text_key"]).checkpoint()
+    holders = holders.join(groups_of_alike(texts), "text_key").checkpoint()
     spread = holders.groupBy("entity").agg(F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= least_contexts)
+    # Beyond this number of documents a term misses the threshold; a little is added for rounding.
+    most = F.col("with_entity") * F.pow(documents / F.col("with_entity"), F.lit(1 - threshold)) * (1 + 1e-9)
+    holders = holders.join(spread.select("entity"), "entity").withColumn("most", most)
+
+    counted = worded.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    in_texts = texts.select("text_key", F.explode(F.array_distinct("terms")).alias("term")).join(counted, "term")
+    in_texts = in_texts.withColumnRenamed("text_key", "in_text")
     together = (
-        holders.join(spread.select("entity"), "entity")
-        .join(texts, "words_key")
-        .select("entity", "context", "documents", F.explode(F.array_distinct(F.split("words", " "))).alias("term"))
-        .groupBy("entity", "term", "context")
+        holders.join(in_texts, (F.col("text_key") == F.col("in_text")) & (F.col("with_term") <= F.col("most")))
+        .groupBy("entity", "with_entity", "term", "with_term", "context")
         .agg(F.sum("documents").alias("documents"))
-        .groupBy("entity", "term")
+        .groupBy("entity", "with_entity", "term", "with_term")
         .agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
         .where(F.col("contexts") >= least_contexts)
     )
-    counted = worded.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     # An entity in every document has no information that a term could reveal.
-    information = F.nullif(F.log(F.lit(docs.count()) / F.col("with_entity")), F.lit(0.0))
+    information = F.nullif(F.log(documents / F.col("with_entity")), F.lit(0.0))
     mutual = information + F.log(F.col("together") / F.col("with_term"))
-    return (
-        together.join(counted, "term")
-        .join(entities, "entity")
-        .select("entity", "term", (mutual / information).alias("disclosure"))
-        .where(F.col("disclosure") >= threshold)
-    )
+    return together.select("entity", "term", (mutual / information).alias("disclosure")).where(F.col("disclosure") >= threshold)
 
 
 def _terms(text: Column, spans: Column) -> Column:
@@ -122,15 +120,16 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.75, least_contexts:
         F.concat_ws("|", F.sort_array(F.collect_set("term"))).alias("terms")
     ).write.parquet(f"{folder}/by-entity")
     terms = spark.read.parquet(f"{folder}/by-entity")
-    holders = docs.select("doc_id", F.explode(F.transform(entity_spans(F.col("text")), lambda s: s["hit"])).alias("entity"))
-    holders.join(terms, "entity").groupBy(F.col("doc_id").alias("holder")).agg(
-        F.concat_ws("|", F.collect_set("terms")).alias("terms")
-    ).write.parquet(f"{folder}/by-document")
-    holders = spark.read.parquet(f"{folder}/by-document")
+    hits = F.array_distinct(F.transform(entity_spans(F.col("text")), lambda s: s["hit"]))
+    holders = docs.select(F.xxhash64("text").alias("text_key"), F.explode(hits).alias("entity"))
+    holders.join(terms, "entity").groupBy("text_key").agg(F.concat_ws("|", F.collect_set("terms")).alias("terms")).write.parquet(
+        f"{folder}/by-text"
+    )
+    holders = spark.read.parquet(f"{folder}/by-text")
 
     kept = [c for c in docs.columns if c.lower() != "personal"]
-    rows = docs.select(F.struct(*kept).alias("document"), "doc_id", "text")
-    rows = rows.join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left").withColumn("entities", entity_spans(F.col("text")))
+    rows = docs.select(F.struct(*kept).alias("document"), F.xxhash64("text").alias("text_key"), "text")
+    rows = rows.join(holders, "text_key", "left").withColumn("entities", entity_spans(F.col("text")))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "terms", F.lit(r")(?!\p{L})"))
     held = F.col("terms").isNotNull() & (F.size("entities") > 0)
     marked = F.when(held, find_spans(F.col("text"), "term", pattern)).otherwise(no_spans())
