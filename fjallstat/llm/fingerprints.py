@@ -89,27 +89,29 @@ def described(kept: Column) -> Column:
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
-    """The documents with next_text, the text of the one after them by descending doc_id.
+    """Each text beside that of the next smaller doc_id: (doc_id, text, next_text).
 
     After the smallest doc_id comes the greatest; null counts as the smallest
-    number.  Rows that share a doc_id share their next text; where the next
-    doc_id has several rows, their least text counts.  A column called
-    next_text is replaced.
+    number, and null texts count as empty.  Rows that share a doc_id share
+    their next text; where the next doc_id has several rows, their least text
+    counts.
 
     Only ids are sorted.  Each range of ids finds its neighbours by itself,
-    and a table with one row for each range links the ranges.
+    and a table with one row for each range links the ranges.  Both joins read
+    the texts with the same columns and keys, so Spark shuffles them once for both.
     """
-    kept = [c for c in docs.columns if c.lower() != "next_text"]
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id"), F.struct(*kept).alias("document"))
-    ids = rows.select("id").distinct().repartitionByRange(F.desc("id")).withColumn("range", F.spark_partition_id()).checkpoint()
+    least = F.lit(-(2**63))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), least).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    ids = rows.select("doc_id").distinct().repartitionByRange(F.desc("doc_id"))
+    ids = ids.withColumn("range", F.spark_partition_id()).checkpoint()
     in_order = Window.orderBy("range")
-    first = ids.groupBy("range").agg(F.max("id").alias("first"))
+    first = ids.groupBy("range").agg(F.max("doc_id").alias("first"))
     after = first.select("range", F.coalesce(F.lead("first").over(in_order), F.first("first").over(in_order)).alias("after"))
-    next_id = F.coalesce(F.lead("id").over(Window.partitionBy("range").orderBy(F.desc("id"))), F.col("after"))
-    links = ids.join(F.broadcast(after), "range").select(F.col("id").alias("before"), next_id.alias("id"))
-    texts = rows.select("id", F.coalesce("document.text", F.lit("")).alias("text")).join(links, "id")
-    texts = texts.groupBy(F.col("before").alias("id")).agg(F.min("text").alias("next_text"))
-    return rows.join(texts, "id").select("document.*", "next_text")
+    in_range = Window.partitionBy("range").orderBy(F.desc("doc_id"))
+    next_id = F.coalesce(F.lead("doc_id").over(in_range), F.col("after"))
+    links = ids.join(F.broadcast(after), "range").select(F.col("doc_id").alias("before"), next_id.alias("doc_id"))
+    texts = rows.join(links, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(F.min("text").alias("next_text"))
+    return rows.join(texts, "doc_id").select(F.nullif("doc_id", least).alias("doc_id"), "text", "next_text")
 
 
 def compare_with_edited(docs: DataFrame) -> DataFrame:
@@ -121,10 +123,9 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     text, and the text's likeness to the edited (near_edited) and to the next
     text (near_next).  Null texts count as empty.
     """
-    text, third = F.coalesce("text", F.lit("")), F.floor(F.col("n_chars") / 3).cast("int")
+    third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - third), F.substring("next_text", F.lit(1), third))
-    rows = with_next_text(docs.select("doc_id", text.alias("text"))).withColumn("n_chars", F.length("text"))
-    rows = rows.withColumn("edited", edited)
+    rows = with_next_text(docs).withColumn("n_chars", F.length("text")).withColumn("edited", edited)
     prints = F.transform(F.array("text", "edited", "next_text"), lambda version: fingerprint(version))
     return rows.withColumn("prints", prints).select(
         "doc_id",

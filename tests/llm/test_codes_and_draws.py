@@ -55,9 +55,7 @@ def test_documents_beside_their_edited_text(spark):
 
 def test_rows_with_one_doc_id_share_their_next_text(spark):
     docs = spark.createDataFrame([(2, "a", "x"), (2, "b", "x"), (1, "d", "x"), (1, "c", "x")], "doc_id long, text string, next_text string")
-    found = fingerprints.with_next_text(docs)
-    assert found.columns == docs.columns
-    assert sorted(map(tuple, found.collect())) == [(1, "c", "a"), (1, "d", "a"), (2, "a", "c"), (2, "b", "c")]
+    assert sorted(map(tuple, fingerprints.with_next_text(docs).collect())) == [(1, "c", "a"), (1, "d", "a"), (2, "a", "c"), (2, "b", "c")]
 
 
 def nearest(points, entries):
