@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fjallstat.jobs.common import export_text
 from fjallstat.plans import climate
 from fjallstat.plans.regions import clean_region_lists
+from fjallstat.plans.return_levels import precipitation_return_levels as return_levels
 from fjallstat.session import new_folder
 from fjallstat.sources.sinks import read_text_result, write_text
 from fjallstat.sources.tables import Tables
@@ -273,3 +274,8 @@ def regional_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest and highest reading per region and day, with the stations holding them."""
     t = Tables(spark, data_dir)
     return climate.regional_daily_extremes(t.temperature, t.region_stations)
+
+
+def precipitation_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily precipitation that each station should expect once in 10, 50 and 100 years."""
+    return return_levels(Tables(spark, data_dir).precipitation)

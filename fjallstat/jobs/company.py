@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjallstat.plans import company as co
 from fjallstat.plans import tables as tb
+from fjallstat.plans.teams import team_payroll
 from fjallstat.session import new_folder
 from fjallstat.sources.tables import Tables
 
@@ -156,6 +157,11 @@ def department_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.department_stock_value(t.items, t.depts)
 
 
+def manager_team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and total salary of everyone below each manager."""
+    return team_payroll(Tables(spark, data_dir).employees)
+
+
 def run_company_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreates the cheap-item table and answers the fourteen questions in order.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fjallstat.functions.geo import haversine_km
 from fjallstat.operators.positions import nearest_neighbors, pairs_within, position_summary, positioned_stations
 from fjallstat.operators.sampling import sample_by_key
+from fjallstat.plans import neighbours
 from fjallstat.plans.forecast import DEFAULT_TARGET
+from fjallstat.plans.register import readings_by_period
 from fjallstat.sources.tables import Tables
 
 # Open-ended periods (null active_to) compare as this far-future date.
@@ -83,3 +85,21 @@ def audit_reading_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 10% sample of (station, date, time) slots with all their rows (seed 0)."""
     return sample_by_key(Tables(spark, data_dir).temperature, ["station", "date", "time"], 0.1, seed=0)
+
+
+def temperature_by_register_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature readings of each station before and after its moves."""
+    t = Tables(spark, data_dir)
+    return readings_by_period(t.temperature, t.stations)
+
+
+def estimate_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily midranges for days without readings, estimated from the three nearest stations."""
+    t = Tables(spark, data_dir)
+    return neighbours.estimate_missing_days(t.temperature, t.stations)
+
+
+def station_step_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a station's annual mean jumps by a degree or more against its five nearest stations."""
+    t = Tables(spark, data_dir)
+    return neighbours.step_changes(t.temperature, t.stations)

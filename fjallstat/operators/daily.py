@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Exact decimal type for summing measurements: nine decimals, and up to nine digits before them.
-EXACT_SUM_TYPE = "decimal(18,9)"
+# Exact decimal type for summing measurements: nine decimals, and 19 digits before them.
+EXACT_SUM_TYPE = "decimal(28,9)"
+# Values from here on, NaN and infinities are summed as doubles.
+_BEYOND_EXACT = 1e18
+
+
+def _sums(c: str | Column) -> tuple[Column, Column]:
+    """The exact sum of the values that fit, and the double sum of the others; null where there are none."""
+    col = F.col(c) if isinstance(c, str) else c
+    exact = F.abs(col) < _BEYOND_EXACT
+    return F.sum(F.when(exact, col).cast(EXACT_SUM_TYPE)), F.sum(F.when(~exact, col))
 
 
 def exact_sum(c: str | Column) -> Column:
@@ -19,20 +28,23 @@ def exact_sum(c: str | Column) -> Column:
 
     A double sum depends on the order rows arrive in, so a daily total on a
     band edge could flip between runs; a decimal sum is the same in any
-    order and partitioning.
+    order and partitioning.  As in a double sum, one NaN makes the sum NaN.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(EXACT_SUM_TYPE)).cast("double")
+    exact, others = _sums(c)
+    total = exact.cast("double")
+    return F.when(others.isNull(), total).otherwise(others + F.coalesce(total, F.lit(0.0)))
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of a double column from an exact decimal sum, returned as double.
+    """Mean of a double column from its exact sum, returned as double.
 
-    Equal means come out as equal doubles whatever the summation order, so
-    rows tied on a mean sort by their keys as intended.
+    Equal means come out as equal doubles whatever the summation order and
+    the number of values, so rows tied on a mean sort by their keys as intended.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return (F.sum(col.cast(EXACT_SUM_TYPE)) / F.count(col)).cast("double")
+    exact, others = _sums(c)
+    # A sum of this type leaves room for the decimals of the quotient.
+    fits = others.isNull() & (F.abs(exact) < _BEYOND_EXACT)
+    return F.when(fits, (exact.cast(EXACT_SUM_TYPE) / F.count(c)).cast("double")).otherwise(exact_sum(c) / F.count(c))
 
 
 def valued(readings: DataFrame) -> DataFrame:

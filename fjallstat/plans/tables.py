@@ -92,12 +92,12 @@ def materialize_valid_cheap_items(
     """Fills a new item table with the valid cheap items and quarantines the rest.
 
     A candidate is rejected for any broken rule (all rows of a repeated id
-    are rejected); its reasons are joined with commas in the quarantine
+    are rejected), but its id may be negative; its reasons are joined with commas in the quarantine
     table.  Recreating both tables makes a rerun give the same result.
     """
     candidates = items_below_average_price(items)
     flagged, rules = constraint_rules(candidates, **item_constraints(depts, suppliers))
-    rules = [r for r in rules if r[0] in TABLE_RULES]
+    rules = [r for r in rules if r[0] in TABLE_RULES and r[0] != "negative_id"]
     names = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(r)) for r, cond in rules])
     judged = flagged.select(*ITEM_COLS, F.array_join(F.filter(names, lambda x: x.isNotNull()), ",").alias("reason"))
     recreate_table(spark, name, ITEM_TABLE_COLUMNS, location)

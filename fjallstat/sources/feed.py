@@ -22,11 +22,12 @@ TEMPERATURE_FILE = "temperature-readings.csv"
 PRECIPITATION_FILE = "precipitation-readings.csv"
 STATIONS_FILE = "stations.csv"
 
-STATION_PATTERN = r"^[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-QUALITY_PATTERN = r"^[A-Za-z]?$"
+# Each ends with the end of the text; a line break after it doesn't pass.
+STATION_PATTERN = r"^[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+QUALITY_PATTERN = r"^[A-Za-z]?\z"
 EDGE_SPACE = r"^\s+|\s+$"
 BYTE_ORDER_MARK = "^\ufeff"
 

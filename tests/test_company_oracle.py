@@ -31,6 +31,7 @@ JOBS = [
     "materialize_cheap_items",
     "materialize_valid_cheap_items",
     "employee_reporting_depth",
+    "manager_team_payroll",
     "department_stock_value",
 ]
 

@@ -11,6 +11,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from fjallstat.functions.timeparse import is_valid_time, seconds_of_day
 from fjallstat.sources.feed import parse_reading_lines, parse_station_lines
 
 DIGITS = re.compile(r"[0-9]+")
@@ -118,3 +119,17 @@ def test_station_parser_matches_rules(spark, lines):
             assert r.reason is not None, ln
         else:
             assert r.reason is None and (r.station, r.latitude, r.longitude) == want, ln
+
+
+def test_nothing_may_follow_a_field(spark):
+    # Fields followed by characters that count as line ends but not as blanks.
+    lines = [f"123{end};2015-01-01;06:00:00;1.0;G" for end in ("\u0085", "\u2028")] + ["123;2015-01-01;06:00:00\u0085;1.0;G"]
+    table = spark.createDataFrame([(i, None, None, line) for i, line in enumerate(lines)], "line_id long, file string, received timestamp_ntz, line string")
+    assert [r["reason"] for r in parse_reading_lines(table).orderBy("line_id").collect()] == ["bad_station", "bad_station", "bad_time"]
+    station = spark.createDataFrame([(1, "123\u0085;a;1;60.0;15.0")], "line_id long, line string")
+    assert parse_station_lines(station).first()["reason"] == "bad_station"
+
+
+def test_a_time_with_a_line_break_is_invalid(spark):
+    times = spark.createDataFrame([("06:00:00\n",), ("6:00:00",)], "time string")
+    assert [tuple(r) for r in times.select(is_valid_time("time"), seconds_of_day("time")).collect()] == [(False, None), (True, 21600)]

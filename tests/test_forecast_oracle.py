@@ -23,6 +23,7 @@ STATION_JOBS = [
     "audit_station_register",
     "audit_reading_stations",
 ]
+SERIES_JOBS = ["temperature_by_register_period", "estimate_missing_days", "station_step_changes"]
 
 
 @pytest.mark.parametrize("name", FORECAST_JOBS)
@@ -39,3 +40,10 @@ def test_station_job_matches_sql(spark, data_root, name, scale):
     data_dir = f"{data_root}/{scale}"
     df = getattr(stations, name)(spark, data_dir)
     assert_matches_sql(df, data_dir, job_sql(name), tol=1e-9)
+
+
+@pytest.mark.parametrize("name", SERIES_JOBS)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_series_job_matches_sql(spark, data_root, name, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_matches_sql(getattr(stations, name)(spark, data_dir), data_dir, job_sql(name), tol=1e-9)

@@ -47,6 +47,15 @@ def test_cheap_items_insert_nothing_on_violation(spark):
     assert {r.rule for r in out.violations.collect()} == {"duplicate_id", "name_too_long", "unknown_supplier"}
 
 
+def test_valid_cheap_items_may_have_negative_ids(spark):
+    depts, suppliers = _shop(spark)
+    items = spark.createDataFrame([(-1, "ball", 1, 100, 5, 10), (2, "book", 2, -5, 1, 11), (3, "kite", 1, 9000, 0, None)], ITEMS)
+    folders = new_folder(spark, "t_valid"), new_folder(spark, "t_rejected")
+    out = tb.materialize_valid_cheap_items(spark, items, depts, suppliers, "test_valid", folders[0], "test_rejected", folders[1])
+    assert rows(out) == [(-1, "ball", 1, 100, 5, 10)]
+    assert [r.reason for r in spark.table("test_rejected").collect()] == ["negative_price"]
+
+
 def test_valid_cheap_items_rerun_gives_same_table(spark, data_root):
     data_dir = f"{data_root}/odd"
     first = rows(company_jobs.materialize_valid_cheap_items(spark, data_dir))
