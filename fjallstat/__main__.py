@@ -18,7 +18,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ("climate", "forecast", "stations", "company", "ingest", "streams")
+JOB_MODULES = ("climate", "forecast", "stations", "company", "ingest", "deliveries", "streams")
 
 
 def available_jobs() -> dict:

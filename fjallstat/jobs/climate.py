@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjallstat.jobs.common import export_text
-from fjallstat.plans import climate
+from fjallstat.plans import climate, maps
 from fjallstat.plans.regions import clean_region_lists
 from fjallstat.plans.return_levels import precipitation_return_levels as return_levels
+from fjallstat.plans.trends import robust_trend
 from fjallstat.session import new_folder
 from fjallstat.sources.sinks import read_text_result, write_text
 from fjallstat.sources.tables import Tables
@@ -279,3 +280,21 @@ def regional_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def precipitation_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily precipitation that each station should expect once in 10, 50 and 100 years."""
     return return_levels(Tables(spark, data_dir).precipitation)
+
+
+def robust_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median trend of annual means with a rank test, for stations with ten or more years."""
+    return robust_trend(Tables(spark, data_dir).temperature, 10)
+
+
+def monthly_temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean temperatures at whole degrees of latitude 55-69 and longitude 11-24."""
+    t = Tables(spark, data_dir)
+    return maps.monthly_temperature_grid(t.temperature, t.stations)
+
+
+def regional_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly temperature, anomaly and precipitation of every region, exported as text."""
+    t = Tables(spark, data_dir)
+    report = maps.regional_climate_report(t.temperature, t.precipitation, t.region_stations)
+    return export_text(spark, report, "regional_climate_report", ["region", "year"])

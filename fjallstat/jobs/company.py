@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjallstat.plans import company as co
 from fjallstat.plans import tables as tb
+from fjallstat.plans.dropout import dropout_cover
 from fjallstat.plans.teams import team_payroll
 from fjallstat.session import new_folder
 from fjallstat.sources.tables import Tables
@@ -162,6 +163,11 @@ def manager_team_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_payroll(Tables(spark, data_dir).employees)
 
 
+def supplier_dropout_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts lost if a supplier drops out, and the supplier that could take over most others."""
+    return dropout_cover(Tables(spark, data_dir).supply)
+
+
 def run_company_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreates the cheap-item table and answers the fourteen questions in order.
 

@@ -240,6 +240,7 @@ def multi_target_forecasts(
     km_widths=(480.0,),
     day_widths=(6.0,),
     hour_widths=(3.0,),
+    least_weight: float = 0.0,
 ) -> DataFrame:
     """Both kernel forecasts for many targets, dates, hours and width combinations.
 
@@ -252,7 +253,8 @@ def multi_target_forecasts(
     :func:`_dates_ahead`).  The sums per (station, date, hour, widths) are
     register-sized and checkpointed, so both of their consumers read them
     instead of rescanning the readings.  Every (target, hour, widths)
-    combination gets a row.  Columns: target_id, date, hour, width_km,
+    combination gets a row; a prediction is null when the weights add up to 0
+    or less than ``least_weight``.  Columns: target_id, date, hour, width_km,
     width_days, width_hours, sum_prediction, product_prediction.
     """
     spark = temps.sparkSession
@@ -358,6 +360,10 @@ def multi_target_forecasts(
     joined = grid.join(near, keys, "left").join(global_terms, ["no", "hour", "wh", "wd"], "left")
     zero = F.lit(0.0)
     has_data = F.col("GD").isNotNull()
+
+    def ratio(weighted: Column, weights: Column) -> Column:
+        return F.when(weights >= least_weight, F.try_divide(weighted, weights))
+
     return joined.select(
         "target_id",
         F.col("td").alias("date"),
@@ -365,12 +371,8 @@ def multi_target_forecasts(
         F.col("wkm").alias("width_km"),
         F.col("wd").alias("width_days"),
         F.col("wh").alias("width_hours"),
-        F.try_divide(F.coalesce(F.col("PN"), zero) + F.col("GN"), F.coalesce(F.col("PD"), zero) + F.col("GD")).alias(
-            "sum_prediction"
-        ),
-        F.try_divide(
-            F.when(has_data, F.coalesce(F.col("Q1"), zero)), F.when(has_data, F.coalesce(F.col("Q2"), zero))
-        ).alias("product_prediction"),
+        ratio(F.coalesce(F.col("PN"), zero) + F.col("GN"), F.coalesce(F.col("PD"), zero) + F.col("GD")).alias("sum_prediction"),
+        F.when(has_data, ratio(F.coalesce(F.col("Q1"), zero), F.coalesce(F.col("Q2"), zero))).alias("product_prediction"),
     )
 
 

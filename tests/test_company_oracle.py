@@ -32,6 +32,7 @@ JOBS = [
     "materialize_valid_cheap_items",
     "employee_reporting_depth",
     "manager_team_payroll",
+    "supplier_dropout_cover",
     "department_stock_value",
 ]
 

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from fjallstat.operators.daily import exact_mean, exact_sum
 from fjallstat.plans import neighbours
+from fjallstat.plans.dropout import dropout_cover
 from fjallstat.plans.register import readings_by_period, register_periods
 from fjallstat.plans.return_levels import precipitation_return_levels
+from fjallstat.plans.station_sketches import MonthlyStationCounts
 from fjallstat.plans.teams import team_payroll
-from fjallstat.schemas import EMPLOYEES, READINGS, STATIONS
+from fjallstat.plans.trends import robust_trend
+from fjallstat.schemas import EMPLOYEES, READINGS, STATIONS, SUPPLY
+from fjallstat.session import new_folder
 
 
 def day(text):
@@ -139,3 +143,46 @@ def test_days_with_nan_stay_out_of_no_sum(spark):
     days = readings(spark, [("1", "2001-01-01", 1.5), ("1", "2001-01-01", float("nan")), ("1", "2001-01-02", 1e10)])
     totals = dict(days.groupBy("date").agg(exact_sum(F.col("value")).alias("total")).collect())
     assert totals[day("2001-01-02")] == 1e10 and totals[day("2001-01-01")] != totals[day("2001-01-01")]
+
+
+def test_one_wild_year_hardly_moves_the_robust_trend(spark):
+    def trend(values):
+        rows = [("1", dt.date(1990 + i, 1, 1), v) for i, v in enumerate(values)]
+        return robust_trend(readings(spark, rows)).first()
+
+    steady = [0.1 * i for i in range(20)]
+    wild = [*steady[:10], 60.0, *steady[11:]]
+    assert trend(steady)["slope"] == pytest.approx(0.1) and trend(wild)["slope"] == pytest.approx(0.1, abs=0.01)
+    assert trend(steady)["significant"] and trend(wild)["significant"]
+    # 20 rising years: S is 190 and its variance 950.
+    assert trend(steady)["z"] == pytest.approx(189 / 950**0.5)
+    level = trend([3.0] * 12)
+    assert (level["slope"], level["z"], level["significant"]) == (0.0, 0.0, False)
+    assert trend([1.0] * 9) is None
+
+
+@pytest.mark.parametrize("large", [0, 1, 3])
+def test_substitutes_equal_a_plain_comparison(spark, large):
+    pick = random.Random(large)
+    parts = {s: {int(pick.paretovariate(0.7)) % 60 for _ in range(pick.randrange(1, 30))} for s in range(25)} | {90: {1000}, 91: {1001, 1002}}
+    rows = [(s, p, None, None) for s, own in parts.items() for p in own for _ in range(pick.randrange(1, 3))] + [(92, None, None, 1), (None, 5, None, 1)]
+    found = {r["supplier"]: tuple(r)[1:] for r in dropout_cover(spark.createDataFrame(rows, SUPPLY), large).collect()}
+    expected = {92: (0, 0, None, 0)}
+    for s, own in parts.items():
+        shared = max((len(own & theirs), -o) for o, theirs in parts.items() if o != s)
+        sole = sum(all(p not in theirs for o, theirs in parts.items() if o != s) for p in own)
+        expected[s] = (len(own), sole, -shared[1] if shared[0] else None, shared[0])
+    assert found == expected
+
+
+def test_sketches_of_batches_merge(spark):
+    def batch(first, last, value=12.0):
+        return spark.range(first, last).selectExpr("cast(id AS string) AS station", "date'2001-07-01' AS date", f"{value} AS value")
+
+    once, twice = (MonthlyStationCounts(spark, new_folder(spark, "counts")) for _ in range(2))
+    assert once.apply(batch(0, 20_000), "all")
+    assert twice.apply(batch(0, 12_000), "1") and twice.apply(batch(8_000, 20_000), "2") and not twice.apply(batch(0, 9), "2")
+    assert twice.apply(batch(30_000, 40_000, 10.0), "cold")
+    counts = twice.monthly().collect()
+    assert counts == once.monthly().collect() and [tuple(r)[:2] for r in counts] == [(2001, 7)]
+    assert abs(counts[0]["n_stations"] - 20_000) <= 1_000
