@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fjallstat.plans.regions import clean_region_lists
-from fjallstat.schemas import PARSED_READINGS, RAW_LINES, READINGS
+from fjallstat.schemas import PARSED_READINGS, PRECIPITATION_FEED, RAW_LINES, READINGS
 from fjallstat.session import new_folder
 from fjallstat.sources.store import is_folder, read_or_empty
 from fjallstat.sources.tables import Tables, table_path
+from fjallstat.streaming import rain
 from fjallstat.streaming import readings as sr
 from fjallstat.streaming.sources import parquet_stream
 
@@ -51,6 +52,23 @@ HOURLY_REGIONAL = T.StructType(
         T.StructField("n_readings", T.LongType()),
     ]
 )
+RAIN_EVENTS = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("event_start", T.TimestampNTZType()),
+        T.StructField("event_end", T.TimestampNTZType()),
+        T.StructField("n_readings", T.LongType()),
+        T.StructField("total_mm", T.DoubleType()),
+    ]
+)
+RAIN_ALERTS = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("rain_time", T.TimestampNTZType()),
+        T.StructField("rain_mm", T.DoubleType()),
+        T.StructField("min_temp", T.DoubleType()),
+    ]
+)
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str, schema=READINGS) -> DataFrame:
@@ -115,6 +133,21 @@ def stream_hourly_precipitation_with_watermark(spark: SparkSession, data_dir: st
     return out.select(*HOURLY_REGIONAL.fieldNames()).orderBy("region", "window_start")
 
 
+def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain events per station from the live feed, ended by six dry hours."""
+    base = new_folder(spark, "stream_rain_events")
+    _run(rain.rain_events(_stream(spark, data_dir, "precipitation_feed", PRECIPITATION_FEED), f"{base}/table", f"{base}/checkpoint"))
+    return read_or_empty(spark, f"{base}/table", RAIN_EVENTS).select(*RAIN_EVENTS.fieldNames())
+
+
+def stream_freezing_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain within an hour of -5 to 0 degrees at the same station, from both streams of readings."""
+    base = new_folder(spark, "stream_freezing_rain")
+    temps, precip = (_stream(spark, data_dir, f"{name}_readings") for name in ("temperature", "precipitation"))
+    _run(rain.freezing_rain_alerts(temps, precip, f"{base}/table", f"{base}/checkpoint"))
+    return read_or_empty(spark, f"{base}/table", RAIN_ALERTS).select(*RAIN_ALERTS.fieldNames())
+
+
 def listed_region_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned (region, station) lists the hourly regional stream joins with."""
     return clean_region_lists(Tables(spark, data_dir).region_stations).select("region", F.col("station"))

@@ -17,6 +17,11 @@ READINGS = T.StructType(
     ]
 )
 
+# Live deliveries of readings, in order of arrival.
+PRECIPITATION_FEED = T.StructType(
+    [T.StructField("delivery_id", T.LongType()), T.StructField("received", T.TimestampNTZType()), *READINGS.fields]
+)
+
 # Readings stored with a partition for each year.
 READINGS_BY_YEAR = T.StructType([*READINGS.fields, T.StructField("year", T.IntegerType())])
 
@@ -145,6 +150,7 @@ QUARANTINE = T.StructType(
 TABLES = {
     "temperature_readings": READINGS,
     "precipitation_readings": READINGS,
+    "precipitation_feed": PRECIPITATION_FEED,
     "stations": STATIONS,
     "region_stations": REGION_STATIONS,
     "raw_lines": RAW_LINES,

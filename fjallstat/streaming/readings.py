@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fjallstat.functions.timeparse import in_years, is_valid_time, seconds_of_day
-from fjallstat.operators.daily import EXACT_SUM_TYPE
+from fjallstat.operators.daily import exact_sum
 from fjallstat.schemas import PARSED_READINGS, QUARANTINE
 from fjallstat.sources.feed import TEMPERATURE_FILE, parse_reading_lines
 from fjallstat.streaming.sinks import append_new_by_key, overwrite_epoch, upsert_by_key
 
 
-def _start(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, trigger: dict | None, name: str) -> StreamingQuery:
+def start_stream(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, trigger: dict | None, name: str) -> StreamingQuery:
+    """Starts a query that hands each batch to ``batch_fn``; without a trigger it stops once all that is there is done."""
     writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.queryName(name).start()
@@ -37,7 +38,7 @@ def monthly_warm_counts(
         .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_readings"))
     )
-    return _start(counts, upsert_by_key(table, ["year", "month"], "year"), checkpoint, "update", trigger, "monthly_warm_counts")
+    return start_stream(counts, upsert_by_key(table, ["year", "month"], "year"), checkpoint, "update", trigger, "monthly_warm_counts")
 
 
 def daily_precipitation_totals(readings: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -45,10 +46,10 @@ def daily_precipitation_totals(readings: DataFrame, table: str, checkpoint: str,
     totals = (
         readings.where(F.col("value").isNotNull())
         .groupBy("station", "date")
-        .agg(F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("value").cast(EXACT_SUM_TYPE)).alias("_total"))
-        .select("station", "date", "n_readings", F.col("_total").cast("double").alias("total_mm"), F.year("date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n_readings"), exact_sum("value").alias("total_mm"))
+        .select("station", "date", "n_readings", "total_mm", F.year("date").alias("year"))
     )
-    return _start(totals, upsert_by_key(table, ["station", "date"], "year"), checkpoint, "update", trigger, "daily_precipitation")
+    return start_stream(totals, upsert_by_key(table, ["station", "date"], "year"), checkpoint, "update", trigger, "daily_precipitation")
 
 
 def daily_temperature_range(readings: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -67,7 +68,7 @@ def daily_temperature_range(readings: DataFrame, table: str, checkpoint: str, tr
             F.year("date").alias("year"),
         )
     )
-    return _start(days, upsert_by_key(table, ["station", "date"], "year"), checkpoint, "update", trigger, "daily_temperature_range")
+    return start_stream(days, upsert_by_key(table, ["station", "date"], "year"), checkpoint, "update", trigger, "daily_temperature_range")
 
 
 def dedupe_readings(readings: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -77,7 +78,7 @@ def dedupe_readings(readings: DataFrame, table: str, checkpoint: str, trigger=No
     spread over the shuffle partitions of the five-column key.
     """
     first_seen = readings.dropDuplicates(["station", "date", "time", "value", "quality"])
-    return _start(first_seen, overwrite_epoch(table), checkpoint, "append", trigger, "dedupe_readings")
+    return start_stream(first_seen, overwrite_epoch(table), checkpoint, "append", trigger, "dedupe_readings")
 
 
 def ingest_temperature_lines(raw_lines: DataFrame, table: str, quarantine: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -98,7 +99,7 @@ def ingest_temperature_lines(raw_lines: DataFrame, table: str, quarantine: str,
         finally:
             batch.unpersist()
 
-    return _start(parsed, write, checkpoint, "append", trigger, "ingest_temperature_lines")
+    return start_stream(parsed, write, checkpoint, "append", trigger, "ingest_temperature_lines")
 
 
 def hourly_regional_precipitation(
@@ -125,13 +126,13 @@ def hourly_regional_precipitation(
         .withWatermark("event_time", lateness)
         .join(regions, "station")
         .groupBy("region", F.window("event_time", "1 hour").alias("w"))
-        .agg(F.sum(F.col("value").cast(EXACT_SUM_TYPE)).alias("_total"), F.count(F.lit(1)).alias("n_readings"))
+        .agg(exact_sum("value").alias("total_mm"), F.count(F.lit(1)).alias("n_readings"))
         .select(
             "region",
             local("w.start").alias("window_start"),
             local("w.end").alias("window_end"),
-            F.col("_total").cast("double").alias("total_mm"),
+            "total_mm",
             "n_readings",
         )
     )
-    return _start(hourly, overwrite_epoch(table), checkpoint, "append", trigger, "hourly_regional_precipitation")
+    return start_stream(hourly, overwrite_epoch(table), checkpoint, "append", trigger, "hourly_regional_precipitation")

@@ -6,6 +6,8 @@ twice:
 
 * :func:`upsert_by_key` replaces rows by key with the current values a
   stateful aggregation emits in update mode;
+* :func:`merge_by_key` merges rows with the stored ones by smallest and
+  largest values;
 * :func:`append_new_by_key` appends only rows whose key is not stored yet;
 * :func:`overwrite_epoch` writes each epoch into its own folder, replacing
   that folder on replay.
@@ -54,6 +56,34 @@ def upsert_by_key(path: str, keys: list[str], partition_col: str) -> Callable[[D
     return write
 
 
+def merge_by_key(path: str, keys: list[str], merges: dict[str, Callable], partition_col: str) -> Callable[[DataFrame, int], None]:
+    """A batch function that merges rows with those stored under the same key, column by column.
+
+    ``merges`` names an aggregate for each column.  They must be ones that a
+    repeated row doesn't change, such as the largest value, since Spark can
+    repeat a batch.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        work_root(spark)
+        merged = _merged(batch, [*keys, partition_col], merges).checkpoint()
+        finish_replacement(spark, path, partition_col)
+        if merged.isEmpty():
+            return
+        if path_exists(spark, path):
+            touched = [r[0] for r in merged.select(partition_col).distinct().collect()]
+            stored = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+            merged = _merged(stored.unionByName(merged), [*keys, partition_col], merges)
+        replace_partitions(merged, path, partition_col)
+
+    return write
+
+
+def _merged(rows: DataFrame, keys: list[str], merges: dict[str, Callable]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[merge(c).alias(c) for c, merge in merges.items()])
+
+
 def append_new_by_key(path: str, key: str, schema: T.StructType) -> Callable[[DataFrame, int], None]:
     """A batch function that appends rows whose ``key`` the table lacks."""
 
