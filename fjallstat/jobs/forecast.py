@@ -8,14 +8,21 @@ place take another one as ``target``.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjallstat.functions.timeparse import in_years
 from fjallstat.plans import forecast as fc
+from fjallstat.plans import temperature_model as tm
 from fjallstat.session import new_folder
 from fjallstat.sources.sinks import format_lines, write_lines
 from fjallstat.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Width grid scored by the bandwidth selection.
 KM_WIDTHS = (240.0, 480.0, 960.0)
 DAY_WIDTHS = (3.0, 6.0, 12.0)
@@ -141,3 +148,23 @@ def forecast_bandwidth_selection_over_dates(spark: SparkSession, data_dir: str)
     """The width grid scored over every (station, date, hour) of 2014-11-01 to 2014-11-07."""
     week = [fc.DEFAULT_TARGET[2].replace(day=d) for d in range(1, 8)]
     return _width_grid_scores(spark, data_dir, week)
+
+
+def learn_temperature_model(spark: SparkSession, data_dir: str, *, year: int = 2014, folder: str = "") -> DataFrame:
+    """Learns the usual temperature from all earlier years and predicts the readings of ``year``.
+
+    The model is stored in ``folder``/model, and the mean absolute errors of
+    the model and of a monthly mean in ``folder``/judgement; a new folder is
+    made where it is left out.  Columns: station, date, seconds, value, prediction.
+    """
+    folder = folder or new_folder(spark, "temperature-model")
+    t = Tables(spark, data_dir)
+    past = tm.modelled_readings(t.temperature.where(F.col("date") < F.lit(dt.date(year, 1, 1))), t.stations)
+    model = tm.train_temperature_model(past)
+    model.write().save(f"{folder}/model")
+    unseen = tm.modelled_readings(t.temperature.where(in_years(year, year)), t.stations)
+    predicted = tm.predict(model, unseen)
+    judged = tm.judge(predicted, past)
+    log.info("mean absolute error in %d: %s, of the monthly mean: %s", year, judged.model, judged.baseline)
+    spark.createDataFrame([(judged.model, judged.baseline)], "model double, baseline double").write.parquet(f"{folder}/judgement")
+    return predicted

@@ -22,6 +22,9 @@ from fjallstat.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from fjallstat.operators.ranking import top_k
 from fjallstat.session import work_root
 
+#: Probe points that one part of a cell pairs with the cell's stations.
+DENSE = 250
+
 
 def position_summary(stations: DataFrame) -> DataFrame:
     """Per station: distinct coordinate pairs, whether any has a null, and the position.
@@ -69,11 +72,10 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
 
     Both inputs have station, latitude, longitude.  Columns: station,
     neighbor, km.  The probe side is expanded to its 27 neighbouring cells
-    and equi-joined on the cell with the build side.  A dense cell is dealt
-    over as many tasks as the session runs at once: each probe row goes to
-    one of them, and the build side, a register, is repeated for each.
+    and equi-joined on the cell with the build side.  A cell that more than
+    ``DENSE`` probe points look into is split: each probe row goes to one of
+    its parts, and only this cell's build rows are repeated for each part.
     """
-    tasks = probe.sparkSession.sparkContext.defaultParallelism
     if radius_km >= math.pi * EARTH_RADIUS_KM:
         chord = 2.0
     else:
@@ -92,9 +94,7 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
             (F.col("_cx") + F.col("_dx")).alias("_kx"),
             (F.col("_cy") + F.col("_dy")).alias("_ky"),
             (F.col("_cz") + F.col("_dz")).alias("_kz"),
-            F.pmod(F.xxhash64("station"), F.lit(tasks)).cast("int").alias("_deal"),
         )
-        .repartition(tasks, "_kx", "_ky", "_kz", "_deal")
     )
     b = _cells(build, side).select(
         F.col("station").alias("neighbor"),
@@ -103,9 +103,18 @@ def pairs_within(probe: DataFrame, build: DataFrame, radius_km: float, include_s
         F.col("_cx").alias("_kx"),
         F.col("_cy").alias("_ky"),
         F.col("_cz").alias("_kz"),
-        F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("_deal"),
     )
-    joined = p.join(b, on=["_kx", "_ky", "_kz", "_deal"], how="inner")
+    cell = ["_kx", "_ky", "_kz"]
+    # A point looks into a cell once, so few points make no dense cell.
+    if probe.count() > DENSE:
+        counts = p.groupBy(*cell).agg(F.ceil(F.count("*") / F.lit(DENSE)).alias("_parts")).where("_parts > 1")
+        parts = F.coalesce(F.col("_parts"), F.lit(1))
+        p = p.join(counts, cell, "left").withColumn("_part", F.pmod(F.xxhash64("station"), parts)).drop("_parts")
+        b = b.join(counts, cell, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("_parts")
+        cell = [*cell, "_part"]
+        # Pairing takes long for so few bytes, so adaptive execution must not put the parts back into one task.
+        p = p.repartition(int(probe.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
+    joined = p.join(b, on=cell, how="inner")
     if not include_self:
         joined = joined.where(F.col("station") != F.col("neighbor"))
     km = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_blat"), F.col("_blon"))

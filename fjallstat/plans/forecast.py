@@ -34,7 +34,7 @@ from fjallstat.functions.kernels import gaussian, hour_distance
 from fjallstat.functions.timeparse import date_lit, is_valid_time, seconds_of_day
 from fjallstat.operators.positions import pairs_within, positioned_stations
 from fjallstat.operators.sampling import sample_by_key
-from fjallstat.session import new_folder, work_root
+from fjallstat.session import work_root
 
 # Forecast hours: 00:00, then 04:00 to 22:00 every two hours.
 DEFAULT_HOURS = (0, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22)
@@ -42,6 +42,8 @@ DEFAULT_HOURS = (0, 4, 6, 8, 10, 12, 14, 16, 18, 20, 22)
 DEFAULT_TARGET = (58.4274, 14.826, dt.date(2014, 11, 4))
 # exp(-x) is exactly 0.0 in double precision for every x above this.
 UNDERFLOW_EXPONENT = 746.0
+# Pairs of a reading's day and a target date that are sent to every task.
+MOST_BROADCAST_DAYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -281,7 +283,10 @@ def multi_target_forecasts(
     positions = positioned_stations(stations).checkpoint()
     rows = temps.where((F.col("date") < F.lit(last)) & F.col("value").isNotNull() & F.col("time").isNotNull())
     rows = rows.join(positions.select("station"), "station", "left_semi")
-    ahead = _dates_ahead(dates, math.ceil(max(day_widths) * math.sqrt(UNDERFLOW_EXPONENT)))
+    reach_days = math.ceil(max(day_widths) * math.sqrt(UNDERFLOW_EXPONENT))
+    ahead = _dates_ahead(dates, reach_days)
+    if n_dates * reach_days < MOST_BROADCAST_DAYS:
+        ahead = F.broadcast(ahead)
     only_first = F.array(F.struct(F.lit(1).alias("no"), F.lit(first).alias("td")))
     rows = rows.join(ahead, "date", "left").select(
         "station", "date", "time", "value", F.posexplode(F.coalesce("ahead", only_first)).alias("later", "target")
@@ -381,15 +386,12 @@ def _dates_ahead(dates: DataFrame, reach: int) -> DataFrame:
 
     These are the next target date and all others within ``reach`` days.
     ``dates`` has td, no (counted from 1 in order) and previous.  Days before
-    the first row's reach have no row.  The table is written and read again,
-    so that Spark knows its size when it joins it to the readings.
+    the first row's reach have no row.
     Columns: date, ahead (array of no and td, ascending).
     """
     since = F.least(F.date_sub("td", reach), "previous")
     days = dates.select(F.explode(F.sequence(since, F.date_sub("td", 1))).alias("date"), F.struct("no", "td").alias("target"))
-    folder = new_folder(dates.sparkSession, "target-dates")
-    days.groupBy("date").agg(F.sort_array(F.collect_list("target")).alias("ahead")).write.parquet(folder)
-    return dates.sparkSession.read.parquet(folder)
+    return days.groupBy("date").agg(F.sort_array(F.collect_list("target")).alias("ahead"))
 
 
 def _carried_on(sums: DataFrame, keys: list[str], running: list[str], own: list[str], n_dates: int) -> DataFrame:
@@ -448,7 +450,8 @@ def backtest(
     width_days, width_hours, n_obs, observed, predicted_sum,
     predicted_product, abs_error_sum, abs_error_product.
     """
-    obs = hourly_observations(temps, stations, on_date, hours)
+    work_root(temps.sparkSession)
+    obs = hourly_observations(temps, stations, on_date, hours).checkpoint()
     positions = station_targets(stations)
     targets = obs.select(F.col("station").alias("target_id"), "date").distinct().join(positions, "target_id")
     preds = multi_target_forecasts(temps, stations, targets, None, hours, km_widths, day_widths, hour_widths)
