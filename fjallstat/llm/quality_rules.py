@@ -106,13 +106,38 @@ def rule_order(docs: DataFrame, rules: Mapping[str, Column], sample_documents: i
     sample.count()
     ranks = {}
     for name, broken in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.avg(F.coalesce(broken, F.lit(False)).cast("int"))).first()[0] or 0.0
-        ranks[name] = rejected / (time.perf_counter() - began)
+        rejected = sample.agg(F.avg(_broken(broken))).first()[0] or 0.0
+        ranks[name] = rejected / _cost(sample, broken)
     sample.unpersist()
     return sorted(ranks, key=lambda name: -ranks[name])
 
 
+def _broken(rule: Column) -> Column:
+    return F.coalesce(rule, F.lit(False)).cast("int")
+
+
+def _cost(sample: DataFrame, rule: Column, most: int = 64) -> float:
+    """Seconds that a rule takes over the sample, without those that any query takes.
+
+    The sample is gone through again and again in one query, at most `most`
+    times, until the rule takes as long as a query without one.
+    """
+
+    def seconds(expression: Column, times: int) -> float:
+        again = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(times))).alias("time"))
+        began = time.perf_counter()
+        again.agg(F.sum(_broken(expression))).first()
+        return time.perf_counter() - began
+
+    times = 1
+    while True:
+        seconds(rule, times)
+        empty, own = seconds(F.col("time") < 0, times), seconds(rule, times)
+        if own >= 2 * empty or times >= most:
+            return max(own - empty, 1e-4) / times
+        times *= 8
+
+
 def cascade(rules: Mapping[str, Column], order: list[str]) -> Column:
     """The name of the first rule in the order that a document breaks, null if it keeps all."""
     return reduce(lambda rest, name: F.when(rules[name], name).otherwise(rest), reversed(order), F.lit(None).cast("string"))

@@ -201,3 +201,11 @@ def test_classifier_separates_held_out_texts(spark, empty):
     assert kept.columns == docs.columns and {r["score"] for r in kept.collect()} == {"old"}
     assert set(quality_classifier.score_quality(docs, quality_classifier.train_quality_model(docs, labels.limit(0))).toPandas()["score"]) == {0.5}
     assert quality_classifier.keep_good_quality(empty, labels).count() == 0
+
+
+def test_a_slow_rule_comes_after_a_quick_one_that_rejects_as_much(spark):
+    docs = spark.createDataFrame([(i, f"{'word ' * 300}{i}") for i in range(400)], "doc_id long, text string")
+    odd = F.col("doc_id") % 2 == 0
+    slow = F.aggregate(F.split("text", ""), F.lit(0), lambda total, letter: total + F.length(F.sha2(letter, 256)))
+    rules = {"slow": odd & (slow > 0), "quick": odd, "never": F.col("doc_id") < 0}
+    assert quality_rules.rule_order(docs, rules) == ["quick", "slow", "never"]
