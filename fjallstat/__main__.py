@@ -91,7 +91,8 @@ def main(argv: list[str] | None = None) -> int:
     from fjallstat.sources.text import tables_from_text
 
     spark = build_session(args.master or "local[*]")
-    region = {"region": arguments["region"]} if "region" in arguments else {}
+    settings = job_settings(jobs[args.job]) | arguments
+    region = {"region": settings["region"]} if "region" in settings else {}
     data_dir = args.data_dir or tables_from_text(spark, dict(args.text), **region)
     result = jobs[args.job](spark, data_dir, **arguments)
     if args.out:
