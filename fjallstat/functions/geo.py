@@ -1,7 +1,8 @@
-"""Great-circle distance as a native column expression."""
+"""Great-circle distances, as a native column expression and between arrays of points."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +26,13 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return F.lit(2.0 * radius) * F.asin(F.sqrt(a))
 
 
+def distance_matrix_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """:func:`haversine_km` from each of the first points (rows) to each of the second (columns)."""
+    dlat, dlon = np.radians(lat2 - lat1[:, None]), np.radians(lon2 - lon1[:, None])
+    a = np.sin(dlat / 2) ** 2 + np.cos(np.radians(lat1))[:, None] * np.cos(np.radians(lat2)) * np.sin(dlon / 2) ** 2
+    return 2.0 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+
+
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """Position on the unit sphere, used to bucket stations into 3-D grid cells."""
     rlat, rlon = F.radians(lat), F.radians(lon)

@@ -14,22 +14,26 @@ scan of the readings.
 
 For many targets at once (every station, or a grid of widths) readings are
 reduced to per-station sums; the target-independent parts of the additive
-kernel are summed once, and only (target, station) pairs whose place weight
-is not exactly zero in double precision are ever formed, through the
-cell-bucketed distance join.
+kernel are summed once.  Every target still meets every station near enough
+for a place weight above zero, but in blocks: a task multiplies the weights
+between a block of targets and a block of stations, a matrix, with the
+stations' sums, so no row is made for a pair.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fjallstat.functions.geo import haversine_km
+from fjallstat.functions.geo import distance_matrix_km, haversine_km
 from fjallstat.functions.kernels import gaussian, hour_distance
 from fjallstat.functions.timeparse import date_lit, is_valid_time, seconds_of_day
 from fjallstat.operators.positions import pairs_within, positioned_stations
@@ -44,6 +48,11 @@ DEFAULT_TARGET = (58.4274, 14.826, dt.date(2014, 11, 4))
 UNDERFLOW_EXPONENT = 746.0
 # Pairs of a reading's day and a target date that are sent to every task.
 MOST_BROADCAST_DAYS = 1_000_000
+# Targets and stations whose weights one matrix holds at most, on average.
+TARGET_BLOCK, STATION_BLOCK = 2048, 8192
+# Degrees of latitude and longitude that an area spans, and the km from its centre within which it lies.
+AREA_DEGREES = 30
+AREA_KM = AREA_DEGREES * 111.2
 
 
 @dataclass(frozen=True)
@@ -268,7 +277,8 @@ def multi_target_forecasts(
             raise ValueError("targets need a date column or a target_date")
         targets = targets.select("target_id", "latitude", "longitude", date_lit(target_date).alias("td"))
     targets = targets.checkpoint()
-    first, last, n_dates = targets.agg(F.min("td"), F.max("td"), F.count_distinct("td")).first()
+    by_day = targets.groupBy("td").agg(F.count("*").alias("n"))
+    first, last, n_dates, most_targets = by_day.agg(F.min("td"), F.max("td"), F.count("td"), F.max("n")).first()
     if not n_dates:
         id_type = targets.schema["target_id"].dataType
         fields = [T.StructField("target_id", id_type), T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType())]
@@ -311,58 +321,39 @@ def multi_target_forecasts(
             F.sum(kh * F.col(f"_ky{i}")).alias(f"_p1{i}"),
             F.sum(kh * F.col(f"_kn{i}")).alias(f"_p2{i}"),
         ]
-    per_width = F.array(
-        *[
-            F.struct(
-                F.lit(float(wd)).alias("wd"),
-                (F.col(f"_gy{i}") + F.col("_h1")).alias("G1"),
-                (F.col(f"_gn{i}") + F.col("_h2")).alias("G2"),
-                F.col(f"_p1{i}").alias("P1"),
-                F.col(f"_p2{i}").alias("P2"),
-            )
-            for i, wd in enumerate(day_widths)
-        ]
-    )
     by_date = expanded.groupBy("station", "no", "hour", "wh").agg(*sh_aggs)
     day_weighted = [c for c in by_date.columns if c.startswith(("_g", "_p"))]
-    station_hour = (
-        _carried_on(by_date, ["station", "hour", "wh"], ["Ys", "Ns", "_h1", "_h2"], day_weighted, n_dates)
-        .select("station", "no", "hour", "wh", "Ys", "Ns", F.explode(per_width).alias("w"))
-        .select("station", "no", "hour", "wh", "Ys", "Ns", "w.*")
-        .checkpoint()
-    )
-    global_terms = station_hour.groupBy("no", "hour", "wh", "wd").agg(F.sum("G1").alias("GN"), F.sum("G2").alias("GD"))
-
-    reach = max(km_widths) * math.sqrt(UNDERFLOW_EXPONENT)
-    probe = targets.select(F.col("target_id").alias("station"), "latitude", "longitude").distinct()
-    pairs = pairs_within(probe, positions, reach, include_self=True).select(
-        F.col("station").alias("target_id"), F.col("neighbor").alias("station"), "km"
-    )
-    pairs = pairs.join(targets.select("target_id", "no"), "target_id")
-    kms = F.array(*[F.lit(float(w)) for w in km_widths])
-    paired = pairs.withColumn("wkm", F.explode(kms)).withColumn("kp", gaussian(F.col("km"), F.col("wkm")))
-    near = (
-        paired.join(station_hour, ["station", "no"])
-        .groupBy("target_id", "no", "hour", "wh", "wd", "wkm")
-        .agg(
-            F.sum(F.col("kp") * F.col("Ys")).alias("PN"),
-            F.sum(F.col("kp") * F.col("Ns")).alias("PD"),
-            F.sum(F.col("kp") * F.col("P1")).alias("Q1"),
-            F.sum(F.col("kp") * F.col("P2")).alias("Q2"),
-        )
-    )
+    station_hour = _carried_on(by_date, ["station", "hour", "wh"], ["Ys", "Ns", "_h1", "_h2"], day_weighted, n_dates).checkpoint()
+    n_days = range(len(day_widths))
+    global_sums = [F.sum(F.col(f"_g{v}{i}") + F.col(h)).alias(f"G{v}{i}") for i in n_days for v, h in (("y", "_h1"), ("n", "_h2"))]
+    global_terms = station_hour.groupBy("no", "hour", "wh").agg(*global_sums)
+
+    weighted = ["Ys", "Ns", *[f"_p{k}{i}" for i in n_days for k in (1, 2)]]
+    placed = targets.select("target_id", "latitude", "longitude", "no").where("no IS NOT NULL").distinct()
+    near = _place_weighted(placed, positions, station_hour.select("station", "no", "hour", "wh", *weighted), km_widths, most_targets)
     grid_combos = F.array(
         *[
-            F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh"), F.lit(float(wd)).alias("wd"), F.lit(float(wk)).alias("wkm"))
+            F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh"), F.lit(float(wk)).alias("wkm"))
             for h in hours
             for wh in hour_widths
-            for wd in day_widths
             for wk in km_widths
         ]
     )
     grid = targets.select("target_id", "td", "no", F.explode(grid_combos).alias("c")).select("target_id", "td", "no", "c.*")
-    keys = ["target_id", "no", "hour", "wh", "wd", "wkm"]
-    joined = grid.join(near, keys, "left").join(global_terms, ["no", "hour", "wh", "wd"], "left")
+    joined = grid.join(near, ["target_id", "no", "hour", "wh", "wkm"], "left").join(global_terms, ["no", "hour", "wh"], "left")
+    per_width = F.array(
+        *[
+            F.struct(
+                F.lit(float(wd)).alias("wd"),
+                F.col(f"Gy{i}").alias("GN"),
+                F.col(f"Gn{i}").alias("GD"),
+                F.col(f"_p1{i}").alias("Q1"),
+                F.col(f"_p2{i}").alias("Q2"),
+            )
+            for i, wd in enumerate(day_widths)
+        ]
+    )
+    joined = joined.select("target_id", "td", "hour", "wh", "wkm", F.col("Ys").alias("PN"), F.col("Ns").alias("PD"), F.inline(per_width))
     zero = F.lit(0.0)
     has_data = F.col("GD").isNotNull()
 
@@ -381,6 +372,80 @@ def multi_target_forecasts(
     )
 
 
+def _place_weighted(targets: DataFrame, positions: DataFrame, sums: DataFrame, km_widths, most_targets: int) -> DataFrame:
+    """Stations' sums added up for each target and place width, weighted by the stations' distance to it.
+
+    ``targets`` has target_id, latitude, longitude and no; ``sums`` has
+    station, no, hour, wh and the columns to add up.  Targets and stations
+    meet in blocks of their areas; areas too far apart for a weight above 0
+    don't meet.  ``most_targets`` is the largest number of targets with one ``no``.
+    Columns: target_id, no, hour, wh, wkm and those of the sums.
+    """
+    spark = sums.sparkSession
+    reach = max(km_widths) * math.sqrt(UNDERFLOW_EXPONENT) + 2 * AREA_KM
+    areas = pairs_within(_area_centres(targets), _area_centres(positions), reach, include_self=True)
+    areas = F.broadcast(areas.select(F.col("station").alias("area"), F.col("neighbor").alias("other")).checkpoint())
+    parts = {"part": 1 + most_targets // TARGET_BLOCK, "other_part": 1 + positions.count() // STATION_BLOCK}
+
+    def part_of(key: str, name: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts[name])).cast("int").alias(name)
+
+    def every_part(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts[name] - 1))).alias(name)
+
+    block = ["no", "area", "other", "part", "other_part"]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A block takes long for its few bytes, so adaptive execution must not put many into one task.
+    probe = targets.withColumn("area", _area()).join(areas, "area").select("*", part_of("target_id", "part"), every_part("other_part"))
+    build = sums.join(positions.withColumn("other", _area()), "station").join(areas, "other")
+    build = build.select("*", part_of("station", "other_part"), every_part("part"))
+    values = [c for c in sums.columns if c not in ("station", "no", "hour", "wh")]
+    id_type = targets.schema["target_id"].dataType
+    fields = [T.StructField("target_id", id_type), T.StructField("no", T.IntegerType()), T.StructField("hour", T.IntegerType())]
+    fields += [T.StructField(c, T.DoubleType()) for c in ("wh", "wkm", *values)]
+    blocks = probe.repartition(n, *block).groupBy(*block).cogroup(build.repartition(n, *block).groupBy(*block))
+    added = blocks.applyInPandas(_block_adder(km_widths, values), T.StructType(fields))
+    return added.groupBy("target_id", "no", "hour", "wh", "wkm").agg(*[F.sum(c).alias(c) for c in values])
+
+
+def _area() -> Column:
+    """The area of a position, named by the latitude and longitude of its centre."""
+    centres = [(F.floor(F.col(c) / AREA_DEGREES) + 0.5) * AREA_DEGREES for c in ("latitude", "longitude")]
+    return F.concat_ws(" ", F.least(centres[0], F.lit(90.0 - AREA_DEGREES / 2)), centres[1])
+
+
+def _area_centres(points: DataFrame) -> DataFrame:
+    named = points.select(_area().alias("station")).distinct()
+    centre = F.split("station", " ")
+    return named.select("station", centre[0].cast("double").alias("latitude"), centre[1].cast("double").alias("longitude"))
+
+
+def _block_adder(km_widths, values: list[str]) -> Callable:
+    """Adds up one block's sums for each of its targets: the weights, as a matrix, times the sums."""
+
+    def add_up(targets: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        columns = ["target_id", "no", "hour", "wh", "wkm", *values]
+        if targets.empty or sums.empty:
+            return pd.DataFrame(columns=columns)
+        by_station = sums.pivot(index=["station", "latitude", "longitude"], columns=["hour", "wh"], values=values)
+        times = by_station[values[0]].columns
+        places = [by_station.index.get_level_values(c).to_numpy() for c in ("latitude", "longitude")]
+        km = distance_matrix_km(targets["latitude"].to_numpy(), targets["longitude"].to_numpy(), *places)
+        out = []
+        for width in km_widths:
+            added = np.exp(-np.square(km / width)) @ by_station.to_numpy()
+            by_time = added.reshape(len(targets), len(values), len(times)).transpose(0, 2, 1).reshape(-1, len(values))
+            rows = pd.DataFrame(by_time, columns=values)
+            for c in ("target_id", "no"):
+                rows[c] = targets[c].repeat(len(times)).to_numpy()
+            for c in ("hour", "wh"):
+                rows[c] = np.tile(times.get_level_values(c).to_numpy(), len(targets))
+            out.append(rows.assign(wkm=float(width))[columns])
+        return pd.concat(out)
+
+    return add_up
+
+
 def _dates_ahead(dates: DataFrame, reach: int) -> DataFrame:
     """For each calendar day, the target dates that readings of that day are added to.
 

@@ -138,6 +138,23 @@ def test_multi_target_engine_equals_single_target(spark, temps, stations):
         assert many[h].product_prediction == pytest.approx(one[h].product_prediction, rel=1e-12)
 
 
+def test_targets_meet_stations_in_blocks(spark, temps, stations, monkeypatch):
+    places = [("a", 58.4, 14.8), ("b", 61.0, 16.5), ("c", 59.9, 29.0), ("d", -40.0, 175.0), ("e", 90.0, 0.0)]
+    targets = spark.createDataFrame(places, "target_id string, latitude double, longitude double")
+    monkeypatch.setattr(fc, "TARGET_BLOCK", 2)
+    monkeypatch.setattr(fc, "STATION_BLOCK", 1)
+    many = fc.multi_target_forecasts(temps, stations, targets, dt.date(2014, 11, 4))
+    found = {(r.target_id, r.hour): r for r in many.collect()}
+    assert "FlatMapCoGroupsInPandas" in many._jdf.queryExecution().executedPlan().toString()
+    assert len(found) == len(places) * len(fc.DEFAULT_HOURS)
+    for name, latitude, longitude in places:
+        for one in fc.kernel_forecasts(fc.forecast_features(temps, stations, latitude, longitude)).collect():
+            row = found[name, one.hour]
+            assert row.sum_prediction == pytest.approx(one.sum_prediction, rel=1e-12)
+            product = one.product_prediction
+            assert row.product_prediction == (pytest.approx(product, rel=1e-9) if product is not None else None)
+
+
 def test_many_target_dates_equal_a_plain_sum(spark, stations):
     start, places = dt.date(2010, 1, 1), {r.station: (r.latitude, r.longitude) for r in stations.collect()}
     readings = [
