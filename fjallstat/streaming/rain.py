@@ -11,10 +11,12 @@ from fjallstat.operators.daily import exact_sum
 from fjallstat.session import work_root
 from fjallstat.sources.store import finish_replacement, path_exists, replace_partitions
 from fjallstat.streaming.readings import start_stream
-from fjallstat.streaming.sinks import merge_by_key
+from fjallstat.streaming.sinks import merge_by_key, overwrite_epoch
 
 # Parts of the event table; a batch rewrites those of its stations.
 _BUCKETS = 64
+# Rain and cold readings of earlier batches, each batch in its own folder.
+_KEPT = "station STRING, at TIMESTAMP, value DOUBLE, wet BOOLEAN, epoch LONG"
 _EVENT = ["station", "event_start", "event_end", "n_readings", "total_mm"]
 
 
@@ -83,23 +85,44 @@ def freezing_rain_alerts(
 
     With a ``lateness``, such as "2 days", readings older than that behind the
     latest ones of both streams are forgotten, and so is what the join keeps
-    of them.  Without one every reading can still match later, at the price
-    of state that grows with the streams.
+    of them.  Without one every reading can still match later.  Rain and cold
+    are then kept as files in the checkpoint folder, not in memory, and a
+    batch is joined with those of its time.
     """
     time = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + seconds_of_day("time"))
-    hour = F.floor(F.unix_seconds("at") / 3600)
-    cold = temps.where(F.col("value").between(coldest, 0.0) & is_valid_time("time")).select(
-        F.col("station").alias("cold_station"), time.alias("at"), F.col("value").alias("min_temp")
-    )
-    cold = cold.withColumn("cold_hour", hour).withColumnRenamed("at", "cold_at")
-    rain = precip.where((F.col("value") > 0) & is_valid_time("time")).select("station", time.alias("at"), F.col("value").alias("rain_mm"))
+    cold = temps.where(F.col("value").between(coldest, 0.0) & is_valid_time("time")).select("station", time.alias("at"), "value")
+    rain = precip.where((F.col("value") > 0) & is_valid_time("time")).select("station", time.alias("at"), "value")
+    merge = merge_by_key(table, ["station", "rain_time"], {"rain_mm": F.max, "min_temp": F.min}, "year")
     if lateness:
-        cold, rain = cold.withWatermark("cold_at", lateness), rain.withWatermark("at", lateness)
-    rain = rain.withColumn("hour", F.explode(F.array(hour - 1, hour)))
+        alerts = _alerts(rain.withWatermark("at", lateness), cold.withWatermark("at", lateness))
+        return start_stream(alerts, merge, checkpoint, "append", trigger, "freezing_rain_alerts")
+    kept = f"{checkpoint}/readings"
+    keep = overwrite_epoch(kept)
+
+    def write(batch: DataFrame, number: int) -> None:
+        keep(batch, number)
+        readings = batch.sparkSession.read.schema(_KEPT).parquet(kept)
+        new = readings.where(F.col("epoch") == number)
+        alerts = _alerts(new.where("wet"), new.where("NOT wet"))
+        first, last = new.agg(F.unix_seconds(F.min("at")), F.unix_seconds(F.max("at"))).first() if number else (None, None)
+        if first is not None:
+            near = F.col("at").between(F.timestamp_seconds(F.lit(first - 3600)), F.timestamp_seconds(F.lit(last + 3600)))
+            old = readings.where((F.col("epoch") < number) & near)
+            alerts = alerts.unionByName(_alerts(new.where("wet"), old.where("NOT wet")))
+            alerts = alerts.unionByName(_alerts(old.where("wet"), new.where("NOT wet")))
+        merge(alerts, number)
+
+    both = rain.withColumn("wet", F.lit(True)).unionByName(cold.withColumn("wet", F.lit(False)))
+    return start_stream(both, write, checkpoint, "append", trigger, "freezing_rain_alerts")
+
+
+def _alerts(rain: DataFrame, cold: DataFrame) -> DataFrame:
+    """Each rain reading with each cold one of the hour before it at its station."""
+    hour = F.floor(F.unix_seconds("at") / 3600)
+    cold = cold.select(F.col("station").alias("cold_station"), F.col("at").alias("cold_at"), F.col("value").alias("min_temp"), hour.alias("cold_hour"))
+    rain = rain.select("station", "at", F.col("value").alias("rain_mm"), F.explode(F.array(hour - 1, hour)).alias("hour"))
     within = (F.col("cold_at") > F.col("at") - F.expr("INTERVAL 1 HOUR")) & (F.col("cold_at") <= F.col("at"))
     same = (F.col("station") == F.col("cold_station")) & (F.col("hour") == F.col("cold_hour"))
     local = F.expr("TIMESTAMP_NTZ'1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(at))")
     alerts = rain.join(cold, same & within).select("station", local.alias("rain_time"), "rain_mm", "min_temp")
-    alerts = alerts.withColumn("year", F.year("rain_time"))
-    write = merge_by_key(table, ["station", "rain_time"], {"rain_mm": F.max, "min_temp": F.min}, "year")
-    return start_stream(alerts, write, checkpoint, "append", trigger, "freezing_rain_alerts")
+    return alerts.withColumn("year", F.year("rain_time"))

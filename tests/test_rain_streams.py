@@ -77,3 +77,28 @@ def test_alerts_wait_for_late_readings_and_forget_old_ones(spark, tmp_path):
     run([("c", day + 700 * hour, -1.0)], [("c", day + 700 * hour, 3.0)])
     found, kept = run([("b", day + 10 * hour, -1.0), ("c", day + 701 * hour, -1.0)], [("c", day + 701 * hour, 3.0)])
     assert [r[0] for r in found] == ["a", "a", "c", "c"] and kept <= 8
+
+
+def test_alerts_without_lateness_keep_no_readings_in_memory(spark, tmp_path):
+    cold, wet, table, checkpoint = (str(tmp_path / name) for name in ("cold", "wet", "table", "checkpoint"))
+    midnight, hour = dt.datetime(2001, 1, 10), dt.timedelta(hours=1)
+
+    def run(temps, precip):
+        deliver(spark, cold, temps)
+        deliver(spark, wet, precip)
+        sources = parquet_stream(spark, cold, READINGS), parquet_stream(spark, wet, READINGS)
+        query = rain.freezing_rain_alerts(*sources, table, checkpoint)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+        found = spark.read.parquet(table).select("station", "rain_time", "rain_mm", "min_temp").collect() if os.path.exists(table) else []
+        return sorted(map(tuple, found))
+
+    assert run([("a", midnight - 0.5 * hour, -1.0)], [("b", midnight, 2.0)]) == []
+    # Years later, rain for the first temperature and a temperature for the first rain.
+    run([("c", midnight + 90_000 * hour, -1.0)], [("c", midnight + 90_000 * hour, 1.0)])
+    found = run([("b", midnight, -3.0), ("b", midnight - hour, -4.0)], [("a", midnight, 0.5)])
+    assert found == [("a", midnight, 0.5, -1.0), ("b", midnight, 2.0, -3.0), ("c", midnight + 90_000 * hour, 1.0, -1.0)]
+    # A repeated batch changes nothing.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    assert run([("b", midnight, 3.0)], [("b", midnight, 1.0)]) == found
