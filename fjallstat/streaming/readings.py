@@ -17,9 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fjallstat.functions.timeparse import in_years, is_valid_time, seconds_of_day
 from fjallstat.operators.daily import exact_sum
-from fjallstat.schemas import PARSED_READINGS, QUARANTINE
+from fjallstat.schemas import PARSED_READINGS, QUARANTINE, READINGS
 from fjallstat.sources.feed import TEMPERATURE_FILE, parse_reading_lines
-from fjallstat.streaming.sinks import append_new_by_key, overwrite_epoch, upsert_by_key
+from fjallstat.streaming.sinks import append_new_by_key, append_unseen, overwrite_epoch, upsert_by_key
 
 
 def start_stream(df: DataFrame, batch_fn, checkpoint: str, output_mode: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -74,11 +74,10 @@ def daily_temperature_range(readings: DataFrame, table: str, checkpoint: str, tr
 def dedupe_readings(readings: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Passes each distinct reading (all five columns, nulls equal) on once, ever.
 
-    The set of rows already passed lives in the checkpointed state store,
-    spread over the shuffle partitions of the five-column key.
+    The table itself tells which rows were passed before, so nothing is kept
+    in memory.  A batch is compared with the stored rows of its dates.
     """
-    first_seen = readings.dropDuplicates(["station", "date", "time", "value", "quality"])
-    return start_stream(first_seen, overwrite_epoch(table), checkpoint, "append", trigger, "dedupe_readings")
+    return start_stream(readings, append_unseen(table, READINGS), checkpoint, "append", trigger, "dedupe_readings")
 
 
 def ingest_temperature_lines(raw_lines: DataFrame, table: str, quarantine: str, checkpoint: str, trigger=None) -> StreamingQuery:

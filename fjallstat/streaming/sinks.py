@@ -10,7 +10,8 @@ twice:
   largest values;
 * :func:`append_new_by_key` appends only rows whose key is not stored yet;
 * :func:`overwrite_epoch` writes each epoch into its own folder, replacing
-  that folder on replay.
+  that folder on replay;
+* :func:`append_unseen` does the same with the rows that no earlier epoch holds.
 """
 
 from __future__ import annotations
@@ -107,3 +108,26 @@ def overwrite_epoch(path: str) -> Callable[[DataFrame, int], None]:
         batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     return write
+
+
+def append_unseen(path: str, schema: T.StructType, date_col: str = "date") -> Callable[[DataFrame, int], None]:
+    """A batch function that writes each distinct row once, in the folder of the first epoch that brings it.
+
+    Rows are equal when all columns of ``schema`` are, nulls included.  Only
+    stored rows between the batch's first and last ``date_col`` are read.
+    """
+    write_epoch = overwrite_epoch(path)
+    columns = schema.fieldNames()
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*columns).distinct()
+        if epoch_id and path_exists(spark, path):
+            first, last = batch.agg(F.min(date_col), F.max(date_col)).first()
+            stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])).parquet(path)
+            in_reach = F.col(date_col).isNull() | F.col(date_col).between(F.lit(first), F.lit(last))
+            earlier = stored.where((F.col("epoch") < epoch_id) & in_reach).select(*[F.col(c).alias(f"_{c}") for c in columns])
+            rows = rows.join(earlier, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], "left_anti")
+        write_epoch(rows, epoch_id)
+
+    return write
