@@ -53,12 +53,11 @@ def validate_readings(readings: DataFrame, stations: DataFrame, low: float = -60
     rows with their multiplicity, then slots (a slot disagrees exactly when
     its smallest and largest value differ), then stations.  Each level
     carries the row counts up, so the table is scanned once and no level is
-    computed twice.  Every level is a hash aggregate with a map-side
-    partial step, so repeated copies of a row, or one slot delivered a
-    great many times, are combined before they are shuffled.
+    computed twice.  The readings are shuffled once, by station and day, which
+    serves both the rows and the slots; only sums per station follow.
     """
     v = F.col("value")
-    copies = readings.groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
+    copies = readings.select(*READING_COLS).repartition("station", "date").groupBy(*READING_COLS).agg(F.count(F.lit(1)).alias("_k"))
     copies = copies.withColumn("_tv", is_valid_time("time"))
     valid_slot = v.isNotNull() & F.col("_tv")
     k = F.col("_k")

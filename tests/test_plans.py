@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fjallstat.jobs import climate as climate_jobs
 from fjallstat.jobs import company as company_jobs
 from fjallstat.operators.positions import pairs_within
-from fjallstat.plans import climate, company
+from fjallstat.plans import climate, company, quality
 from fjallstat.plans import forecast as fc
 from fjallstat.sources.tables import Tables
 
@@ -106,6 +106,15 @@ def test_from_1950_means_equal_from_1960_means_after_1960(t):
     assert {k: v for k, v in a.items() if k[0] >= 1960} == b
 
 
+def shuffle_keys(df) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan(df).split("== Initial Plan ==")[0])
+
+
+def test_validation_shuffles_the_readings_once(t):
+    by_day = [keys for keys in shuffle_keys(quality.validate_readings(t.temperature, t.stations)) if "date#" in keys]
+    assert len(by_day) == 1
+
+
 def test_pairs_of_a_dense_register_come_from_many_tasks(spark):
     # Made-up register: 600 stations in one cell.
     rows = [(f"s{i}", 60 + i % 30 / 100, 15 + i // 30 / 100) for i in range(600)]
