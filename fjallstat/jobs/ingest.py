@@ -70,7 +70,7 @@ def merge_temperature_feed(spark: SparkSession, data_dir: str, *, table: str = "
         years = qc.merge_into_table(feed, path)
         log.info("merged_readings: rewrote %d years", len(years))
     else:
-        qc.write_by_year(qc.merge_readings(t.temperature, feed), path)
+        qc.write_merged(t.temperature, feed, path)
     return spark.read.schema(READINGS_BY_YEAR).parquet(path).drop("year")
 
 

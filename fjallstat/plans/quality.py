@@ -6,7 +6,7 @@ so '6:00:00' and '06:00:00' are the same observation time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjallstat.functions.timeparse import is_valid_time, normalized_time, padded_time
@@ -17,6 +17,8 @@ from fjallstat.sources.store import finish_replacement, replace_partitions
 
 READING_COLS = ["station", "date", "time", "value", "quality"]
 SLOT = ["station", "date", "time"]
+# Parts of each year that a merge deals out to tasks.
+YEAR_PARTS = 64
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
@@ -106,7 +108,26 @@ def merge_readings(stored: DataFrame, feed: DataFrame) -> DataFrame:
     as ``HH:mm:ss`` (null or invalid times stay as they are).  Merging the
     same feed again changes nothing.
     """
-    return _with_slots_replaced(_with_slot_times(stored), latest_per_slot(feed))
+    return _merged_by_year(stored, feed).select(*READING_COLS)
+
+
+def write_merged(stored: DataFrame, feed: DataFrame, path: str) -> None:
+    """Writes what :func:`merge_readings` gives as a new table like that of :func:`write_by_year`.
+
+    The merge leaves the readings gathered by year, so they aren't shuffled again.
+    """
+    merged = _merged_by_year(stored, feed).select(*READING_COLS, "year")
+    merged.write.mode("errorifexists").partitionBy("year").parquet(path)
+
+
+def _merged_by_year(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Merged readings with their year, shuffled once by parts of years, in which a slot's rows lie together."""
+    old = _with_slot_times(stored).select(*READING_COLS, F.lit(False).alias("delivered"))
+    rows = old.unionByName(latest_per_slot(feed).select(*READING_COLS, F.lit(True).alias("delivered")))
+    rows = rows.withColumn("year", F.year("date")).withColumn("part", F.pmod(F.xxhash64("station", "date"), F.lit(YEAR_PARTS)))
+    slot = Window.partitionBy("year", "part", *SLOT)
+    replaced = F.max("delivered").over(slot) & F.col("station").isNotNull() & F.col("date").isNotNull() & F.col("time").isNotNull()
+    return rows.repartition("year", "part").withColumn("replaced", replaced).where("delivered OR NOT replaced")
 
 
 def _with_slot_times(stored: DataFrame) -> DataFrame:

@@ -115,6 +115,13 @@ def test_validation_shuffles_the_readings_once(t):
     assert len(by_day) == 1
 
 
+def test_merge_shuffles_the_stored_readings_once_by_year(spark, t):
+    feed = t.temperature.limit(100).withColumn("line_id", F.monotonically_increasing_id())
+    merged = quality.merge_readings(t.temperature, feed)
+    assert "Join" not in plan(merged)
+    assert len([keys for keys in shuffle_keys(merged) if "year#" in keys]) == 1
+
+
 def test_pairs_of_a_dense_register_come_from_many_tasks(spark):
     # Made-up register: 600 stations in one cell.
     rows = [(f"s{i}", 60 + i % 30 / 100, 15 + i // 30 / 100) for i in range(600)]
