@@ -110,10 +110,11 @@ def overwrite_epoch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def append_unseen(path: str, schema: T.StructType, date_col: str = "date") -> Callable[[DataFrame, int], None]:
+def append_unseen(path: str, schema: T.StructType, date_col: str = "date", value_col: str = "value") -> Callable[[DataFrame, int], None]:
     """A batch function that writes each distinct row once, in the folder of the first epoch that brings it.
 
-    Rows are equal when all columns of ``schema`` are, nulls included.  Only
+    Rows are equal when all columns of ``schema`` are, nulls included;
+    ``value_col`` keeps the sign of a zero, which grouping drops.  Only
     stored rows between the batch's first and last ``date_col`` are read.
     """
     write_epoch = overwrite_epoch(path)
@@ -121,7 +122,7 @@ def append_unseen(path: str, schema: T.StructType, date_col: str = "date") -> Ca
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*columns).distinct()
+        rows = batch.groupBy(*columns).agg(F.min(value_col).alias("as_read")).withColumn(value_col, F.col("as_read")).select(*columns)
         if epoch_id and path_exists(spark, path):
             first, last = batch.agg(F.min(date_col), F.max(date_col)).first()
             stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])).parquet(path)

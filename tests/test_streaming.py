@@ -160,14 +160,15 @@ def test_dedupe_and_ingest_streams_survive_restart(spark, sf01, scratch):
 def test_dedupe_keeps_no_rows_in_memory_and_passes_none_twice(spark, scratch):
     # Made-up readings: repeats within and across batches, with nulls.
     day = dt.date(2001, 1, 1)
-    first = [("a", day, "06:00:00", 1.0, "G"), ("a", day, None, None, None), ("a", day, None, None, None)]
+    first = [("z", day, "06:00:00", -0.0, "G"), ("a", day, "06:00:00", 1.0, "G"), ("a", day, None, None, None), ("a", day, None, None, None)]
     second = [("a", day, None, None, None), ("a", day, "06:00:00", 1.0, None), ("b", day.replace(year=2002), "06:00:00", 1.0, "G"), first[0]]
     for batch in (first, second, first):
         spark.createDataFrame(batch, READINGS).write.mode("append").parquet(f"{scratch}/in")
         query = sr.dedupe_readings(parquet_stream(spark, f"{scratch}/in", READINGS), f"{scratch}/table", f"{scratch}/checkpoint")
         query.awaitTermination()
         assert query.lastProgress["stateOperators"] == []
-    assert_rows_match(_rows(spark.read.parquet(f"{scratch}/table").select(*READINGS.fieldNames())), sorted({*first, *second}, key=repr))
+    found = _rows(spark.read.parquet(f"{scratch}/table").select(*READINGS.fieldNames()))
+    assert sorted(map(repr, found)) == sorted(map(repr, {*first, *second}))
 
 
 def test_hourly_watermark_windows_match_batch_sums(spark, sf01):
