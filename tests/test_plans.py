@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fjallstat.jobs import climate as climate_jobs
 from fjallstat.jobs import company as company_jobs
+from fjallstat.jobs import forecast as forecast_jobs
 from fjallstat.operators.positions import pairs_within
 from fjallstat.plans import climate, company, quality
 from fjallstat.plans import forecast as fc
@@ -106,6 +107,12 @@ def test_from_1950_means_equal_from_1960_means_after_1960(t):
     assert {k: v for k, v in a.items() if k[0] >= 1960} == b
 
 
+@pytest.mark.parametrize("job", ["forecast_bandwidth_selection"])
+def test_backtests_make_no_row_for_a_pair_of_stations(spark, sf01, job):
+    text = plan(getattr(forecast_jobs, job)(spark, sf01))
+    assert "FlatMapCoGroupsInPandas" in text and "neighbor#" not in text
+
+
 def shuffle_keys(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan(df).split("== Initial Plan ==")[0])
 
