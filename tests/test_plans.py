@@ -107,7 +107,7 @@ def test_from_1950_means_equal_from_1960_means_after_1960(t):
     assert {k: v for k, v in a.items() if k[0] >= 1960} == b
 
 
-@pytest.mark.parametrize("job", ["forecast_bandwidth_selection"])
+@pytest.mark.parametrize("job", ["forecast_bandwidth_selection", "forecast_backtest_over_dates"])
 def test_backtests_make_no_row_for_a_pair_of_stations(spark, sf01, job):
     text = plan(getattr(forecast_jobs, job)(spark, sf01))
     assert "FlatMapCoGroupsInPandas" in text and "neighbor#" not in text
