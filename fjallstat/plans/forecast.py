@@ -291,23 +291,11 @@ def multi_target_forecasts(
     )
     targets = targets.join(dates.select("td", "no"), "td", "left")
     positions = positioned_stations(stations).checkpoint()
-    rows = temps.where((F.col("date") < F.lit(last)) & F.col("value").isNotNull() & F.col("time").isNotNull())
-    rows = rows.join(positions.select("station"), "station", "left_semi")
     reach_days = math.ceil(max(day_widths) * math.sqrt(UNDERFLOW_EXPONENT))
     ahead = _dates_ahead(dates, reach_days)
     if n_dates * reach_days < MOST_BROADCAST_DAYS:
         ahead = F.broadcast(ahead)
-    only_first = F.array(F.struct(F.lit(1).alias("no"), F.lit(first).alias("td")))
-    rows = rows.join(ahead, "date", "left").select(
-        "station", "date", "time", "value", F.posexplode(F.coalesce("ahead", only_first)).alias("later", "target")
-    )
-    days = F.datediff("target.td", "date")
-    is_next = F.col("later") == 0
-    aggs = [F.sum(F.when(is_next, 1.0).otherwise(0.0)).alias("N"), F.sum(F.when(is_next, F.col("value")).otherwise(0.0)).alias("Y")]
-    for i, wd in enumerate(day_widths):
-        kd = gaussian(days, wd)
-        aggs += [F.sum(kd).alias(f"_kn{i}"), F.sum(kd * F.col("value")).alias(f"_ky{i}")]
-    per_time = rows.groupBy("station", F.col("target.no").alias("no"), "time").agg(*aggs).where(is_valid_time("time"))
+    per_time = _station_time_sums(temps.where(F.col("date") < F.lit(last)), positions, ahead, first, day_widths)
     by_hour = F.array(*[F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh")) for h in hours for wh in hour_widths])
     expanded = per_time.select("*", seconds_of_day("time").alias("seconds"), F.explode(by_hour).alias("hw")).select(
         "*", "hw.*"
@@ -372,6 +360,30 @@ def multi_target_forecasts(
     )
 
 
+def _station_time_sums(temps: DataFrame, positions: DataFrame, ahead: DataFrame, first: dt.date, day_widths) -> DataFrame:
+    """Positioned stations' readings added up per time of day for the target dates they count for.
+
+    ``ahead`` is that of :func:`_dates_ahead`; days without a row there count
+    for the ``first`` target date.  Readings are added up before they meet
+    the register, so they are not shuffled by station however large it is.
+    Columns: station, no, time, N and Y (number and sum of readings new to
+    the date), and _kn and _ky (the same, weighted by day) for each day width.
+    """
+    rows = temps.where(F.col("value").isNotNull() & F.col("time").isNotNull())
+    only_first = F.array(F.struct(F.lit(1).alias("no"), F.lit(first).alias("td")))
+    rows = rows.join(ahead, "date", "left").select(
+        "station", "date", "time", "value", F.posexplode(F.coalesce("ahead", only_first)).alias("later", "target")
+    )
+    days = F.datediff("target.td", "date")
+    is_next = F.col("later") == 0
+    aggs = [F.sum(F.when(is_next, 1.0).otherwise(0.0)).alias("N"), F.sum(F.when(is_next, F.col("value")).otherwise(0.0)).alias("Y")]
+    for i, wd in enumerate(day_widths):
+        kd = gaussian(days, wd)
+        aggs += [F.sum(kd).alias(f"_kn{i}"), F.sum(kd * F.col("value")).alias(f"_ky{i}")]
+    sums = rows.groupBy("station", F.col("target.no").alias("no"), "time").agg(*aggs).where(is_valid_time("time"))
+    return sums.join(positions.select("station"), "station", "left_semi")
+
+
 def _place_weighted(targets: DataFrame, positions: DataFrame, sums: DataFrame, km_widths, most_targets: int) -> DataFrame:
     """Stations' sums added up for each target and place width, weighted by the stations' distance to it.
 

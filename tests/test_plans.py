@@ -1,5 +1,6 @@
 """Physical plans: pushdown, broadcasts, single scans, no Python evaluation, and equivalences."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fjallstat.jobs import climate as climate_jobs
 from fjallstat.jobs import company as company_jobs
 from fjallstat.jobs import forecast as forecast_jobs
-from fjallstat.operators.positions import pairs_within
+from fjallstat.operators.positions import pairs_within, positioned_stations
 from fjallstat.plans import climate, company, quality
 from fjallstat.plans import forecast as fc
 from fjallstat.sources.tables import Tables
@@ -113,6 +114,18 @@ def test_backtests_make_no_row_for_a_pair_of_stations(spark, sf01, job):
     assert "FlatMapCoGroupsInPandas" in text and "neighbor#" not in text
 
 
+def test_readings_are_added_up_before_they_meet_a_large_register(spark, t):
+    ahead = spark.createDataFrame([], "date date, ahead array<struct<no: int, td: date>>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # no register is small enough to send to every task
+    try:
+        sums = fc._station_time_sums(t.temperature, positioned_stations(t.stations), F.broadcast(ahead), dt.date(2014, 11, 4), (6.0,))
+        text = plan(sums)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.index("LeftSemi") < text.index("partial_sum")
+
+
 def shuffle_keys(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan(df).split("== Initial Plan ==")[0])
 
