@@ -28,9 +28,18 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
 
 def distance_matrix_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     """:func:`haversine_km` from each of the first points (rows) to each of the second (columns)."""
-    dlat, dlon = np.radians(lat2 - lat1[:, None]), np.radians(lon2 - lon1[:, None])
-    a = np.sin(dlat / 2) ** 2 + np.cos(np.radians(lat1))[:, None] * np.cos(np.radians(lat2)) * np.sin(dlon / 2) ** 2
-    return 2.0 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
+    km, apart = np.zeros((2, len(lat1), len(lat2)))
+    for a, b in zip(_on_unit_sphere(lat1, lon1), _on_unit_sphere(lat2, lon2)):
+        np.subtract(a[:, None], b, out=apart)
+        km += np.square(apart, out=apart)
+    # Half the chord is the sine of half the angle.
+    np.minimum(np.sqrt(np.divide(km, 4.0, out=km), out=km), 1.0, out=km)
+    return np.multiply(np.arcsin(km, out=km), 2.0 * EARTH_RADIUS_KM, out=km)
+
+
+def _on_unit_sphere(lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
 
 
 def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:

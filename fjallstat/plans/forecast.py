@@ -17,7 +17,8 @@ reduced to per-station sums; the target-independent parts of the additive
 kernel are summed once.  Every target still meets every station near enough
 for a place weight above zero, but in blocks: a task multiplies the weights
 between a block of targets and a block of stations, a matrix, with the
-stations' sums, so no row is made for a pair.
+stations' sums, so no row is made for a pair.  The weights don't depend on the
+date, so the dates of a week or so share them.
 """
 
 from __future__ import annotations
@@ -48,8 +49,12 @@ DEFAULT_TARGET = (58.4274, 14.826, dt.date(2014, 11, 4))
 UNDERFLOW_EXPONENT = 746.0
 # Pairs of a reading's day and a target date that are sent to every task.
 MOST_BROADCAST_DAYS = 1_000_000
-# Targets and stations whose weights one matrix holds at most, on average.
+# Targets of one date and stations whose weights one block holds at most, on average.
 TARGET_BLOCK, STATION_BLOCK = 2048, 8192
+# Target dates that share the weights of a block.
+DATE_BLOCK = 8
+# Weights that a task computes at a time.
+WEIGHTS_AT_ONCE = 1_000_000
 # Degrees of latitude and longitude that an area spans, and the km from its centre within which it lies.
 AREA_DEGREES = 30
 AREA_KM = AREA_DEGREES * 111.2
@@ -257,8 +262,8 @@ def multi_target_forecasts(
 
     ``targets`` has target_id, latitude, longitude and either a ``date``
     column or one shared ``target_date``; each target uses readings dated
-    strictly before its date.  Readings are scanned once, never paired with
-    targets, and collapse to sums per (station, time of day, target date).
+    strictly before its date.  Readings are never paired with targets, and
+    collapse to sums per (station, time of day, target date).
     A reading is added only to its next target date and to those near enough
     for a day weight above 0; running totals carry it on to later dates (see
     :func:`_dates_ahead`).  The sums per (station, date, hour, widths) are
@@ -291,7 +296,7 @@ def multi_target_forecasts(
     )
     targets = targets.join(dates.select("td", "no"), "td", "left")
     positions = positioned_stations(stations).checkpoint()
-    reach_days = math.ceil(max(day_widths) * math.sqrt(UNDERFLOW_EXPONENT))
+    reach_days = _reach_days(day_widths)
     ahead = _dates_ahead(dates, reach_days)
     if n_dates * reach_days < MOST_BROADCAST_DAYS:
         ahead = F.broadcast(ahead)
@@ -318,7 +323,9 @@ def multi_target_forecasts(
 
     weighted = ["Ys", "Ns", *[f"_p{k}{i}" for i in n_days for k in (1, 2)]]
     placed = targets.select("target_id", "latitude", "longitude", "no").where("no IS NOT NULL").distinct()
-    near = _place_weighted(placed, positions, station_hour.select("station", "no", "hour", "wh", *weighted), km_widths, most_targets)
+    times = sorted({(int(h), float(wh)) for h in hours for wh in hour_widths})
+    sums = station_hour.select("station", "no", "hour", "wh", *weighted)
+    near = _place_weighted(placed, positions, sums, times, km_widths, most_targets)
     grid_combos = F.array(
         *[
             F.struct(F.lit(int(h)).alias("hour"), F.lit(float(wh)).alias("wh"), F.lit(float(wk)).alias("wkm"))
@@ -363,40 +370,54 @@ def multi_target_forecasts(
 def _station_time_sums(temps: DataFrame, positions: DataFrame, ahead: DataFrame, first: dt.date, day_widths) -> DataFrame:
     """Positioned stations' readings added up per time of day for the target dates they count for.
 
-    ``ahead`` is that of :func:`_dates_ahead`; days without a row there count
-    for the ``first`` target date.  Readings are added up before they meet
-    the register, so they are not shuffled by station however large it is.
+    ``ahead`` is that of :func:`_dates_ahead`; days before it count for the
+    ``first`` target date alone, with a day weight of 0, so these readings,
+    mostly nearly all, are added up without being matched with any date.
+    Readings are added up before they meet the register, so they are not
+    shuffled by station however large it is.
     Columns: station, no, time, N and Y (number and sum of readings new to
     the date), and _kn and _ky (the same, weighted by day) for each day width.
+    The first date can have two rows for a time.
     """
     rows = temps.where(F.col("value").isNotNull() & F.col("time").isNotNull())
-    only_first = F.array(F.struct(F.lit(1).alias("no"), F.lit(first).alias("td")))
-    rows = rows.join(ahead, "date", "left").select(
-        "station", "date", "time", "value", F.posexplode(F.coalesce("ahead", only_first)).alias("later", "target")
-    )
-    days = F.datediff("target.td", "date")
-    is_next = F.col("later") == 0
-    aggs = [F.sum(F.when(is_next, 1.0).otherwise(0.0)).alias("N"), F.sum(F.when(is_next, F.col("value")).otherwise(0.0)).alias("Y")]
-    for i, wd in enumerate(day_widths):
-        kd = gaussian(days, wd)
-        aggs += [F.sum(kd).alias(f"_kn{i}"), F.sum(kd * F.col("value")).alias(f"_ky{i}")]
-    sums = rows.groupBy("station", F.col("target.no").alias("no"), "time").agg(*aggs).where(is_valid_time("time"))
-    return sums.join(positions.select("station"), "station", "left_semi")
+    since = F.date_sub(F.lit(first), _reach_days(day_widths))
+    early = rows.where(F.col("date") < since).groupBy("station", "time").agg(F.count("*").cast("double").alias("N"), F.sum("value").alias("Y"))
+    early = early.withColumn("no", F.lit(1))
+    later = ahead.select("date", F.posexplode("ahead").alias("later", "target"))
+    weights = [gaussian(F.datediff("target.td", "date"), wd).alias(f"_k{i}") for i, wd in enumerate(day_widths)]
+    later = later.select("date", F.col("target.no").alias("no"), (F.col("later") == 0).alias("is_next"), *weights)
+    aggs = [
+        F.sum(F.when(F.col("is_next"), 1.0).otherwise(0.0)).alias("N"),
+        F.sum(F.when(F.col("is_next"), F.col("value")).otherwise(0.0)).alias("Y"),
+    ]
+    for i in range(len(day_widths)):
+        # Not simply 0: an infinite reading leaves no forecast, however old it is.
+        early = early.withColumn(f"_kn{i}", F.lit(0.0)).withColumn(f"_ky{i}", F.col("Y") * 0.0)
+        aggs += [F.sum(f"_k{i}").alias(f"_kn{i}"), F.sum(F.col(f"_k{i}") * F.col("value")).alias(f"_ky{i}")]
+    late = rows.where(F.col("date") >= since).join(later, "date").groupBy("station", "no", "time").agg(*aggs)
+    # With N in the condition, times are checked once they are grouped, not reading by reading.
+    valid = F.when(F.col("N") >= 0, is_valid_time("time"))
+    return early.unionByName(late).where(valid).join(positions.select("station"), "station", "left_semi")
 
 
-def _place_weighted(targets: DataFrame, positions: DataFrame, sums: DataFrame, km_widths, most_targets: int) -> DataFrame:
+def _place_weighted(
+    targets: DataFrame, positions: DataFrame, sums: DataFrame, times: list[tuple[int, float]], km_widths, most_targets: int
+) -> DataFrame:
     """Stations' sums added up for each target and place width, weighted by the stations' distance to it.
 
     ``targets`` has target_id, latitude, longitude and no; ``sums`` has
-    station, no, hour, wh and the columns to add up.  Targets and stations
-    meet in blocks of their areas; areas too far apart for a weight above 0
-    don't meet.  ``most_targets`` is the largest number of targets with one ``no``.
+    station, no, hour, wh and the columns to add up, with a row for each of
+    the ``times`` (hour and wh, ascending).  Targets and stations meet in
+    blocks of their areas and of up to ``DATE_BLOCK`` dates; areas too far
+    apart for a weight above 0 don't meet.  ``most_targets`` is the largest
+    number of targets with one ``no``.
     Columns: target_id, no, hour, wh, wkm and those of the sums.
     """
     spark = sums.sparkSession
     reach = max(km_widths) * math.sqrt(UNDERFLOW_EXPONENT) + 2 * AREA_KM
     areas = pairs_within(_area_centres(targets), _area_centres(positions), reach, include_self=True)
     areas = F.broadcast(areas.select(F.col("station").alias("area"), F.col("neighbor").alias("other")).checkpoint())
+    values = [c for c in sums.columns if c not in ("station", "no", "hour", "wh")]
     parts = {"part": 1 + most_targets // TARGET_BLOCK, "other_part": 1 + positions.count() // STATION_BLOCK}
 
     def part_of(key: str, name: str) -> Column:
@@ -405,18 +426,20 @@ def _place_weighted(targets: DataFrame, positions: DataFrame, sums: DataFrame, k
     def every_part(name: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts[name] - 1))).alias(name)
 
-    block = ["no", "area", "other", "part", "other_part"]
+    dates = F.floor((F.col("no") - 1) / DATE_BLOCK).alias("dates")
+    block = ["dates", "area", "other", "part", "other_part"]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A block takes long for its few bytes, so adaptive execution must not put many into one task.
-    probe = targets.withColumn("area", _area()).join(areas, "area").select("*", part_of("target_id", "part"), every_part("other_part"))
-    build = sums.join(positions.withColumn("other", _area()), "station").join(areas, "other")
-    build = build.select("*", part_of("station", "other_part"), every_part("part"))
-    values = [c for c in sums.columns if c not in ("station", "no", "hour", "wh")]
+    probe = targets.withColumn("area", _area()).join(areas, "area").select("*", dates, part_of("target_id", "part"), every_part("other_part"))
+    by_time = F.sort_array(F.collect_list(F.struct("hour", "wh", F.array(*values).alias("sums"))))
+    build = sums.groupBy("station", "no").agg(F.flatten(by_time["sums"]).alias("sums"))
+    build = build.join(positions.withColumn("other", _area()), "station").join(areas, "other")
+    build = build.select("*", dates, part_of("station", "other_part"), every_part("part"))
     id_type = targets.schema["target_id"].dataType
     fields = [T.StructField("target_id", id_type), T.StructField("no", T.IntegerType()), T.StructField("hour", T.IntegerType())]
     fields += [T.StructField(c, T.DoubleType()) for c in ("wh", "wkm", *values)]
     blocks = probe.repartition(n, *block).groupBy(*block).cogroup(build.repartition(n, *block).groupBy(*block))
-    added = blocks.applyInPandas(_block_adder(km_widths, values), T.StructType(fields))
+    added = blocks.applyInPandas(_block_adder(times, km_widths, values), T.StructType(fields))
     return added.groupBy("target_id", "no", "hour", "wh", "wkm").agg(*[F.sum(c).alias(c) for c in values])
 
 
@@ -432,32 +455,44 @@ def _area_centres(points: DataFrame) -> DataFrame:
     return named.select("station", centre[0].cast("double").alias("latitude"), centre[1].cast("double").alias("longitude"))
 
 
-def _block_adder(km_widths, values: list[str]) -> Callable:
-    """Adds up one block's sums for each of its targets: the weights, as a matrix, times the sums."""
+def _block_adder(times: list[tuple[int, float]], km_widths, values: list[str]) -> Callable:
+    """Adds up one block's sums for each of its targets: the weights, as a matrix, times the sums of the target's date."""
+    columns = ["target_id", "no", "hour", "wh", "wkm", *values]
 
     def add_up(targets: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        columns = ["target_id", "no", "hour", "wh", "wkm", *values]
         if targets.empty or sums.empty:
             return pd.DataFrame(columns=columns)
-        by_station = sums.pivot(index=["station", "latitude", "longitude"], columns=["hour", "wh"], values=values)
-        times = by_station[values[0]].columns
-        places = [by_station.index.get_level_values(c).to_numpy() for c in ("latitude", "longitude")]
-        km = distance_matrix_km(targets["latitude"].to_numpy(), targets["longitude"].to_numpy(), *places)
+        row, stations = pd.factorize(sums["station"])
+        positions = sums.drop_duplicates("station")[["latitude", "longitude"]].to_numpy().T
+        by_date = {}
+        for no, at in sums.groupby("no").indices.items():
+            by_date[no] = np.zeros((len(stations), len(times) * len(values)))
+            by_date[no][row[at]] = np.stack(sums["sums"].to_numpy()[at])
+        places, place = np.unique(targets[["latitude", "longitude"]].to_numpy(), axis=0, return_inverse=True)
+        at_once = 1 + WEIGHTS_AT_ONCE // len(stations)
         out = []
-        for width in km_widths:
-            added = np.exp(-np.square(km / width)) @ by_station.to_numpy()
-            by_time = added.reshape(len(targets), len(values), len(times)).transpose(0, 2, 1).reshape(-1, len(values))
-            rows = pd.DataFrame(by_time, columns=values)
-            for c in ("target_id", "no"):
-                rows[c] = targets[c].repeat(len(times)).to_numpy()
-            for c in ("hour", "wh"):
-                rows[c] = np.tile(times.get_level_values(c).to_numpy(), len(targets))
-            out.append(rows.assign(wkm=float(width))[columns])
-        return pd.concat(out)
+        for start in range(0, len(places), at_once):
+            km = distance_matrix_km(*places[start : start + at_once].T, *positions)
+            here = (place >= start) & (place < start + at_once) & targets["no"].isin(list(by_date))
+            dates = targets[here].assign(place=place[here] - start).groupby("no")
+            for width in km_widths:
+                weights = np.exp(-np.square(km / width))
+                for no, some in dates:
+                    added = weights[some["place"]] @ by_date[no]
+                    rows = pd.DataFrame(added.reshape(-1, len(values)), columns=values)
+                    rows["target_id"] = some["target_id"].repeat(len(times)).to_numpy()
+                    rows["hour"], rows["wh"] = np.tile(np.array(times).T, len(some))
+                    out.append(rows.assign(no=no, wkm=float(width))[columns])
+        return pd.concat(out) if out else pd.DataFrame(columns=columns)
 
     return add_up
 
 
+def _reach_days(day_widths) -> int:
+    """Days after which a reading's day weight is 0 for every width."""
+    return math.ceil(max(day_widths) * math.sqrt(UNDERFLOW_EXPONENT))
+
+
 def _dates_ahead(dates: DataFrame, reach: int) -> DataFrame:
     """For each calendar day, the target dates that readings of that day are added to.
 

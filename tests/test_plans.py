@@ -3,9 +3,11 @@
 import datetime as dt
 import re
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fjallstat.functions.geo import distance_matrix_km
 from fjallstat.jobs import climate as climate_jobs
 from fjallstat.jobs import company as company_jobs
 from fjallstat.jobs import forecast as forecast_jobs
@@ -126,6 +128,25 @@ def test_readings_are_added_up_before_they_meet_a_large_register(spark, t):
     assert text.index("LeftSemi") < text.index("partial_sum")
 
 
+def test_old_readings_are_added_up_without_matching_dates(spark, t):
+    ahead = spark.createDataFrame([(dt.date(2014, 11, 3), [(1, dt.date(2014, 11, 4))])], "date date, ahead array<struct<no: int, td: date>>")
+    sums = fc._station_time_sums(t.temperature, positioned_stations(t.stations), F.broadcast(ahead), dt.date(2014, 11, 4), (6.0,))
+    text = plan(sums)
+    by_reading = text.split("partial_count")[1].split("Scan parquet")[0]
+    assert "BroadcastHashJoin [date#" not in by_reading and "RLIKE" not in by_reading
+    assert text.count("BroadcastHashJoin [date#") == 1
+
+
+def test_dates_share_the_weights_between_targets_and_stations(monkeypatch):
+    measured = []
+    monkeypatch.setattr(fc, "distance_matrix_km", lambda *places: measured.append(1) or distance_matrix_km(*places))
+    targets = pd.DataFrame([("a", 60.0, 15.0, no) for no in (1, 2, 3)], columns=["target_id", "latitude", "longitude", "no"])
+    sums = pd.DataFrame([("s", 60.0, 15.0, no, [no * 1.0, no * 2.0]) for no in (1, 2, 3)], columns=["station", "latitude", "longitude", "no", "sums"])
+    added = fc._block_adder([(12, 3.0)], (480.0,), ["Ys", "Ns"])(targets, sums)
+    assert added[["no", "hour", "Ys", "Ns"]].to_numpy().tolist() == [[1, 12, 1, 2], [2, 12, 2, 4], [3, 12, 3, 6]]
+    assert len(measured) == 1
+
+
 def shuffle_keys(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan(df).split("== Initial Plan ==")[0])
 
