conflicting_temperature_readings: shuffle the readings once

Symptom: Finding conflicting readings shuffled about eleven times the size of the table, nearly every row twice.
Evidence: Over 23.3 million readings (0.07 GB), counting by slot and value wrote 321 MB, and counting by slot wrote 431 MB more, though fewer than one slot in a hundred disagrees.
Fix: Readings are shuffled once, by station and day. Only slots whose smallest and largest value differ are counted, in the same tasks. Times are checked once per row instead of twice.
Effect: at 1 GB of input CPU 1529 -> 472 s, shuffle 8.58 -> 2.62 GB, spill 0.09 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 940 -> 578 MB; at 6 GB of input CPU 10060 -> 2577 s, shuffle 51.16 -> 15.73 GB, spill 56.24 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1879 -> 856 MB; with hot keys, at 1 GB of input CPU 1206 -> 624 s, shuffle 8.58 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 940 -> 578 MB.

@@ -29,22 +29,23 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Slots whose valued readings disagree: n_rows, n_values, min_value, max_value.
 
-    Counts per (slot, value) first, then per slot, so the distinct count
-    needs no separate expansion of the input; both levels combine rows
-    map-side before shuffling, so repeated deliveries of one slot never
-    gather in one task.
+    A slot disagrees exactly when its smallest and largest value differ, so
+    only the rows of such slots are counted, by value and then by slot.  The
+    readings are shuffled once, by station and day, which serves every step.
+    All rows of a slot meet in one task; that is one station's second, so they
+    are as many as its deliveries, however many stations and days there are.
     """
-    r = readings.where(F.col("value").isNotNull() & is_valid_time("time")).withColumn("time", normalized_time("time"))
-    per_value = r.groupBy(*SLOT, "value").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_value.groupBy(*SLOT)
-        .agg(
-            F.sum("_n").alias("n_rows"),
-            F.count(F.lit(1)).alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .where(F.col("n_values") >= 2)
+    r = readings.where(F.col("value").isNotNull() & is_valid_time("time"))
+    # With time first and value last, the two lie side by side in a row, and shuffled rows compress better.
+    r = r.select(padded_time("time").alias("time"), "station", "date", "value").repartition("station", "date")
+    slot = Window.partitionBy(*SLOT)
+    disputed = r.withColumn("_lo", F.min("value").over(slot)).withColumn("_hi", F.max("value").over(slot)).where("_lo < _hi")
+    per_value = disputed.groupBy(*SLOT, "value").agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.groupBy(*SLOT).agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 

@@ -156,6 +156,10 @@ def test_validation_shuffles_the_readings_once(t):
     assert len(by_day) == 1
 
 
+def test_conflicts_are_found_with_one_shuffle(t):
+    assert len(shuffle_keys(quality.conflicting_readings(t.temperature))) == 1
+
+
 def test_merge_shuffles_the_stored_readings_once_by_year(spark, t):
     feed = t.temperature.limit(100).withColumn("line_id", F.monotonically_increasing_id())
     merged = quality.merge_readings(t.temperature, feed)

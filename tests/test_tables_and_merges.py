@@ -69,6 +69,24 @@ def test_valid_cheap_items_rerun_gives_same_table(spark, data_root):
     assert len(first) + rejected.count() == cands
 
 
+def test_conflicts_in_repeated_and_odd_readings(spark):
+    # Made-up readings, some deliberately invalid.
+    day, nan = dt.date(2000, 1, 1), float("nan")
+    readings = [
+        *[("a", day, "6:00:00", 1.0), ("a", day, "06:00:00", 2.0), ("a", day, "06:00:00", 2.0), ("a", day, "06:00:00", None)],
+        *[("b", day, "06:00:00", 1.0), ("b", day, "6:00:00", 1.0), ("b", day, "07:00:00", 2.0)],
+        *[("c", day, "06:00:00", 0.0), ("c", day, "06:00:00", -0.0), ("c", day, "07:00:00", nan), ("c", day, "07:00:00", nan)],
+        *[("d", day, "06:00:00", 3.0), ("d", day, "06:00:00", 1.0), ("d", day, "06:00:00", nan), ("d", day, "06:00:00", nan)],
+        *[("e", day, "24:00:00", 1.0), ("e", day, "24:00:00", 2.0), ("e", day, None, 1.0), ("e", day, None, 2.0)],
+        *[(None, None, "06:00:00", 1.0), (None, None, "06:00:00", 2.0)],
+    ]
+    table = spark.createDataFrame([(*r, "G") for r in readings], "station string, date date, time string, value double, quality string")
+    found = qc.conflicting_readings(table).select("station", "time", "n_rows", "n_values", "min_value", F.col("max_value").cast("string"))
+    expected = [("a", "06:00:00", 3, 2, 1.0, "2.0"), ("d", "06:00:00", 4, 3, 1.0, "NaN"), (None, "06:00:00", 2, 2, 1.0, "2.0")]
+    assert_rows_match(rows(found), expected)
+    assert qc.conflicting_readings(table.limit(0)).count() == 0
+
+
 def test_position_upsert_twice_changes_nothing(spark, sf01):
     t = Tables(spark, sf01)
     feed = valid_rows(parse_station_lines(lines_of(t.raw_lines, STATIONS_FILE)), PARSED_STATIONS.fieldNames())
