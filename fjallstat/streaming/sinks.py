stream_dedupe_temperature_readings: split a batch by its size

Symptom: Making a large batch distinct spilled to disk, and each task held more rows the larger the batch was.
Evidence: A batch was grouped in a fixed number of parts. Over 23.3 million readings with about 210 MB of memory for a task, it spilled 480 MB.
Fix: A batch is dealt out by station, date, time and quality before it is grouped, in two parts for each part of the input. The tasks that read it no longer hold rows, which were nearly all distinct.
Effect: at 1 GB of input CPU 1484 -> 1166 s, shuffle 4.67 -> 3.69 GB, spill 3.47 -> 0.00 GB, read 2.15 -> 2.18 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 1040 -> 403 MB; at 6 GB of input CPU 7929 -> 6784 s, shuffle 28.09 -> 22.81 GB, spill 52.32 -> 0.00 GB, read 12.62 -> 13.33 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 1261 -> 1166 s, shuffle 4.67 -> 3.69 GB, spill 3.47 -> 0.00 GB, read 2.16 -> 2.18 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 1007 -> 403 MB.

@@ -116,13 +116,18 @@ def append_unseen(path: str, schema: T.StructType, date_col: str = "date", value
     Rows are equal when all columns of ``schema`` are, nulls included;
     ``value_col`` keeps the sign of a zero, which grouping drops.  Only
     stored rows between the batch's first and last ``date_col`` are read.
+    A batch is compared in parts, as many as its size asks for.
     """
     write_epoch = overwrite_epoch(path)
     columns = schema.fieldNames()
+    others = [c for c in columns if c != value_col]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.groupBy(*columns).agg(F.min(value_col).alias("as_read")).withColumn(value_col, F.col("as_read")).select(*columns)
+        # Grouping holds the rows of a part twice, so there are two parts for each one that is read.
+        parts = max(2 * batch.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        spread = batch.repartition(parts, *others)
+        rows = spread.groupBy(*columns).agg(F.min(value_col).alias("as_read")).withColumn(value_col, F.col("as_read")).select(*columns)
         if epoch_id and path_exists(spark, path):
             first, last = batch.agg(F.min(date_col), F.max(date_col)).first()
             stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])).parquet(path)

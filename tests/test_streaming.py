@@ -171,6 +171,17 @@ def test_dedupe_keeps_no_rows_in_memory_and_passes_none_twice(spark, scratch):
     assert sorted(map(repr, found)) == sorted(map(repr, {*first, *second}))
 
 
+def test_a_larger_batch_is_made_distinct_in_more_parts(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(sinks, "overwrite_epoch", lambda path: lambda rows, epoch_id: written.append(rows))
+    for parts in (1, 8):
+        batch = spark.range(0, 100, 1, parts).selectExpr("id % 10 AS id", "date_from_unix_date(id % 10) AS date", "id % 10 / 2D AS value")
+        sinks.append_unseen(f"{scratch}/table", batch.schema)(batch, 0)
+    small, large = written
+    assert small.count() == large.count() == 10
+    assert large.rdd.getNumPartitions() == 16 > small.rdd.getNumPartitions()
+
+
 def test_hourly_watermark_windows_match_batch_sums(spark, sf01):
     """Every closed window equals the batch hourly sum of the region's readings."""
     got = streams.stream_hourly_precipitation_with_watermark(spark, sf01)
